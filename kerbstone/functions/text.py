@@ -1,5 +1,6 @@
 """Expressions over text and bytes."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -46,6 +47,15 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
+def split_fields(line: Column, separator: str) -> Column:
+    """The line cut at every ``separator``, as a column to be added on its own.
+
+    It is a one-row generator, because Spark would copy a plain ``split`` into every later filter
+    on a field and so split each line many times.
+    """
+    return F.explode(F.array(F.split(line, re.escape(separator))))
+
+
 def pad_right(text: Column, width: int) -> Column:
     """Pad with spaces to at least ``width`` code points. Longer text is not cut; null is empty."""
     text = F.coalesce(text, F.lit(""))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.text import matches
 
+EPOCH = dt.date(1970, 1, 1)
 TIME_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
@@ -24,6 +25,12 @@ def parse_date_key(digits: Column) -> Column:
     return F.when(year != "0000", F.concat_ws("-", year, month, day).try_cast("date"))
 
 
+def utc_time(instant: Column) -> Column:
+    """An instant, such as a file's modification time, as a wall-clock time in UTC."""
+    microseconds = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return day_start(F.lit(EPOCH)) + microseconds
+
+
 def date_key(date: Column) -> Column:
     """A date as the ``yyyyMMdd`` used in file names."""
     return F.date_format(date, "yyyyMMdd")
@@ -72,6 +79,6 @@ def duration_hours(start: Column, end: Column) -> Column:
 
 def _epoch_seconds(time: Column) -> Column:
     # Spark cuts toward zero, which before 1970 would move a time with a fraction forward.
-    before_epoch = time < day_start(F.lit(dt.date(1970, 1, 1)))
+    before_epoch = time < day_start(F.lit(EPOCH))
     has_fraction = F.date_part(F.lit("SECOND"), time) != F.second(time)
     return F.unix_timestamp(time) - (before_epoch & has_fraction).cast("bigint")

@@ -1,0 +1,136 @@
+"""Following the releases of the housing archives: what each holds, and what it changes."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbstone.operators.ordering import SlicedGroups
+from kerbstone.plans.housing.datasets import archive_period, is_dataset_file
+from kerbstone.plans.housing.lines import SEPARATOR
+from kerbstone.schemas import LONG, TEXT, TIME, schema
+from kerbstone.sources.archives import RELEASE_KEY, block_lines, inspect_releases, read_blocks
+from kerbstone.sources.lake import Dataset
+from kerbstone.sources.ledger import Ledger
+from kerbstone.workspace import checkpointed
+
+LANDED_LINES = schema(archive_name=TEXT, member_name=TEXT, source_row=LONG, line_text=TEXT)
+RELEASE_LOG = schema(
+    archive_name=TEXT,
+    published_at=TIME,
+    action=TEXT,
+    lines_before=LONG,
+    lines_after=LONG,
+    sha256=TEXT,
+)
+
+
+def member_report(releases: DataFrame) -> DataFrame:
+    """One row per member of every release, or one ``unreadable`` row for a broken release.
+
+    Dataset files have status ``read`` and the size of their header and body; others are
+    ``skipped``.
+    """
+    unreadable = F.col("sha256").isNull()
+    members = (
+        inspect_releases(releases)
+        .select(*RELEASE_KEY, "sha256", F.inline_outer("members"))
+        .where(unreadable | F.col("member_name").isNotNull())
+    )
+    wanted = is_dataset_file(F.col("member_name"))
+    return members.select(
+        *RELEASE_KEY,
+        "member_name",
+        F.when(unreadable, "unreadable").when(wanted, "read").otherwise("skipped").alias("status"),
+        "size_bytes",
+        F.when(wanted, F.size(F.split("header", SEPARATOR))).alias("header_fields"),
+        F.when(wanted, F.col("data_lines")).alias("data_lines"),
+    )
+
+
+class LandingTable:
+    """The raw lines of each archive's latest intact release, with a log of every release applied.
+
+    Archives lie on *shelves*: partitions named for the archive's kind, its quarter and a hash of
+    its name. A new quarter only adds shelves, and a corrected archive rewrites only its own.
+    Choose ``shelves_per_period`` to keep a shelf at a few gigabytes, and never change it for an
+    existing table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, shelves_per_period: int = 4) -> None:
+        self.lines = Dataset(spark, f"{path}/lines", schema(LANDED_LINES, shelf=TEXT), ["shelf"])
+        self._log = Ledger(spark, f"{path}/log", RELEASE_LOG, RELEASE_KEY)
+        self._shelves_per_period = shelves_per_period
+
+    def log(self) -> DataFrame:
+        """Each release with its ``action`` and its archive's number of lines before and after."""
+        return self._log.finished().drop("sha256")
+
+    def apply(self, releases: DataFrame) -> None:
+        """Apply the releases that are not logged yet, in ``published_at`` order.
+
+        A release is ``rejected`` if it is no intact ZIP, ``inserted`` if it is its archive's first
+        intact one, ``unchanged`` if it equals the intact one before, and else ``replaced``. Only
+        the outcome is stored, so an archive is unpacked once however many releases are waiting.
+        """
+        unlogged = self._log.pending(releases)
+        if unlogged.isEmpty():
+            return
+        new = checkpointed(inspect_releases(unlogged))
+        history = checkpointed(self._decide(new))
+        self._replace_archives(releases, new.join(_to_store(history), RELEASE_KEY, "left_semi"))
+        self._log.record(history.where("is_new"))
+
+    def _decide(self, new: DataFrame) -> DataFrame:
+        """The log rows of the logged and the new releases together."""
+        counted = F.filter("members", lambda member: is_dataset_file(member.member_name))
+        line_count = F.aggregate(counted, F.lit(0).cast(LONG), lambda n, one: n + one.data_lines)
+        known = [*RELEASE_KEY, "sha256"]
+        history = new.select(*known, line_count.alias("lines"), F.lit(True).alias("is_new")).union(
+            self._log.finished().select(*known, "lines_after", F.lit(False))
+        )
+        intact = F.col("sha256").isNotNull()
+        history = SlicedGroups(history, ["archive_name"], ["published_at"]).with_max_before(
+            F.when(intact, F.struct("published_at", "sha256", "lines")), "previous"
+        )
+        action = (
+            F.when(~intact, "rejected")
+            .when(F.col("previous").isNull(), "inserted")
+            .when(F.col("previous.sha256") == F.col("sha256"), "unchanged")
+            .otherwise("replaced")
+        )
+        before = F.coalesce("previous.lines", F.lit(0))
+        after = F.when(intact, F.col("lines")).otherwise(before)
+        decided = history.withColumns({"action": action, "lines_before": before, "lines_after": after})
+        return decided.select(*RELEASE_LOG.names, "is_new")
+
+    def _replace_archives(self, releases: DataFrame, winners: DataFrame) -> None:
+        members = winners.select(*RELEASE_KEY, F.inline("members"))
+        blocks = read_blocks(releases, members.where(is_dataset_file(F.col("member_name"))))
+        # Inflate once, and even out archives of very different size.
+        blocks = checkpointed(blocks.repartition("archive_name", "member_name", "first_row"))
+        lines = block_lines(blocks).select(*LANDED_LINES.names, self._shelf())
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            others = stored.join(winners.select("archive_name"), "archive_name", "left_anti")
+            return others.unionByName(lines)
+
+        order = ["archive_name", "member_name", "source_row"]
+        self.lines.rewrite(winners.select(self._shelf()), replaced, order)
+
+    def _shelf(self) -> Column:
+        name = F.col("archive_name")
+        number = F.pmod(F.xxhash64(name), F.lit(self._shelves_per_period))
+        return F.concat_ws("_", *archive_period(name).values(), number).alias("shelf")
+
+
+def _to_store(history: DataFrame) -> DataFrame:
+    """The key of each latest intact release that is new and leaves its archive changed."""
+    archives = (
+        history.where(F.col("action") != "rejected")
+        .groupBy("archive_name")
+        .agg(
+            F.max("published_at").alias("published_at"),
+            F.max_by("is_new", "published_at").alias("latest_is_new"),
+            F.bool_or(F.col("is_new") & (F.col("action") != "unchanged")).alias("has_changed"),
+        )
+    )
+    return archives.where(F.col("latest_is_new") & F.col("has_changed")).select(RELEASE_KEY)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.schemas import LONG, TEXT, schema
+from kerbstone.schemas import BINARY, LONG, TEXT, schema
 from kerbstone.workspace import unique_name
 
 LISTING = schema(path=TEXT, modificationTime=T.TimestampType(), length=LONG)
@@ -77,7 +77,8 @@ def staging_folder(spark: SparkSession, parent: str, marker: str) -> Iterator[st
 
 def list_files(spark: SparkSession, path: str, partitions: T.StructType = schema()) -> DataFrame:
     """Path, modification time, length and partition values of the data files; none is opened."""
-    return spark.read.format("binaryFile").schema(schema(LISTING, partitions)).load(path)
+    columns = schema(LISTING, schema(content=BINARY), partitions)
+    return spark.read.format("binaryFile").schema(columns).load(path).drop("content")
 
 
 def listing_version() -> Column:

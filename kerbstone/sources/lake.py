@@ -16,6 +16,7 @@ from kerbstone.sources.inputs import local_frame
 GZIP = {"compression": "gzip"}
 MAX_ROWS_PER_FILE = 20_000_000
 
+STREAM_LOG = "_spark_metadata"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -61,6 +62,8 @@ class Dataset:
         ``scope`` lists partitions, by all or just their leading values, that ``rows`` describe in
         full. Those of them that get no rows are emptied. All other partitions stay untouched.
         """
+        if files.exists(self.spark, f"{self.path}/{STREAM_LOG}"):
+            raise ValueError(f"{self.path} belongs to a stream, whose log would hide other writes")
         old_files = {folder: self._any_file(folder) for folder in self._folders(scope)}
         writer = self._writer(rows.select(self.columns.names), "dynamic")
         writer.partitionBy(*self.partition_by).save(self.path)

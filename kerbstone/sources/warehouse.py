@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from kerbstone.operators.ordering import spread
 from kerbstone.schemas import schema
 from kerbstone.sources import files
+from kerbstone.sources.inputs import local_frame
 from kerbstone.sources.lake import MAX_ROWS_PER_FILE, Dataset
 from kerbstone.workspace import shared_folder, unique_name
 
@@ -58,19 +59,27 @@ class Warehouse:
         """Whether a table or view of this name exists."""
         return self._in_catalog(name) or files.exists(self.spark, self.folder(name))
 
+    def attach(self, name: str) -> str:
+        """Make sure that the catalog knows a table stored by an earlier session; return its full name."""
+        folder = self.folder(name)
+        if not self._in_catalog(name) and files.exists(self.spark, folder):
+            listing = self.spark.read.format("binaryFile").load(folder)
+            partition_by = listing.drop("content", *files.LISTING.names).columns
+            self._register(name, self.spark.read.parquet(folder).schema, partition_by)
+        return self.identifier(name)
+
     def table(self, name: str) -> DataFrame:
         """Read a table or view by name."""
-        self._attach(name)
-        return self.spark.table(self.identifier(name))
+        return self.spark.table(self.attach(name))
 
-    def stack(self, names: Iterable[str], empty: DataFrame) -> DataFrame:
-        """The rows of those named tables that exist, or ``empty`` if none does."""
-        tables = [self.table(name) for name in names if self.has(name)]
-        return reduce(DataFrame.unionByName, tables) if tables else empty
+    def stack(self, names: Iterable[str], columns: T.StructType) -> DataFrame:
+        """The ``columns`` of those named tables that exist, as one frame."""
+        tables = [self.table(name).select(columns.names) for name in names if self.has(name)]
+        return reduce(DataFrame.union, tables) if tables else local_frame(self.spark, [], columns)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, creating it if needed. Appending twice stores them twice."""
-        self._attach(name)
+        self.attach(name)
         writer = rows.write.format("parquet").mode("append")
         if self._in_catalog(name):
             columns = self.spark.catalog.listColumns(self.identifier(name))
@@ -105,16 +114,17 @@ class Warehouse:
     ) -> None:
         """Write to many tables in one job. Each row names its table in ``table_name``.
 
-        ``scope`` lists everything to replace as ``(table, *partition values)``. The rest of each
-        table stays, so a write that is repeated adds nothing twice. Without ``partition_by``,
-        whole tables are replaced.
+        ``scope`` lists what to replace in existing tables, as ``(table, *partition values)``. The
+        rest of each table stays, so a write that is repeated adds nothing twice. Without
+        ``partition_by``, whole tables are replaced.
         """
         rows = rows.withColumn(TABLE_COLUMN, F.lower(TABLE_COLUMN))
         scope = [(name.lower(), *values) for name, *values in scope]
         everything = Dataset(self.spark, self.location, rows.schema, [TABLE_COLUMN, *partition_by])
+        untouched = set(self.stored_tables()) - {name for name, *_ in scope}
         everything.replace_partitions(rows, scope)
         columns = rows.drop(TABLE_COLUMN).schema
-        for name in {name for name, *_ in scope} & set(self.stored_tables()):
+        for name in set(self.stored_tables()) - untouched:
             self._register(name, columns, partition_by)
 
     def replace_view(self, name: str, query: str) -> DataFrame:
@@ -143,14 +153,6 @@ class Warehouse:
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.identifier(name))
 
-    def _attach(self, name: str) -> None:
-        """Register a table that an earlier session stored."""
-        folder = self.folder(name)
-        if not self._in_catalog(name) and files.exists(self.spark, folder):
-            listing = self.spark.read.format("binaryFile").load(folder)
-            partition_by = listing.drop("content", *files.LISTING.names).columns
-            self._register(name, self.spark.read.parquet(folder).schema, partition_by)
-
     def _register(self, name: str, columns: T.StructType, partition_by: Sequence[str]) -> None:
         table = self.identifier(name)
         layout = f"PARTITIONED BY ({', '.join(map(_quote, partition_by))})" if partition_by else ""
