@@ -24,13 +24,12 @@ def base_id(text: Column) -> Column:
     ``B00021`` is ``s/015``. Text without a number after its first character is ``n/0``.
     """
     digits = F.trim(F.substr(text, F.lit(2)))
-    number = digits.try_cast("bigint")
+    number = F.when(matches(digits, BASE_DIGITS_PATTERN), digits.try_cast("bigint"))
     prefix = F.when(number % 7 == 0, "s/").when(number % 3 == 0, "a/").otherwise("e/")
     sign = F.when(number < 0, "-").otherwise("")
     magnitude = F.lower(F.hex(F.abs(number)))
     zeros = F.repeat(F.lit("0"), 3 - F.length(sign) - F.length(magnitude))
-    encoded = F.concat(prefix, sign, zeros, magnitude)
-    return F.when(matches(digits, BASE_DIGITS_PATTERN), encoded).otherwise(NO_BASE_ID)
+    return F.coalesce(F.concat(prefix, sign, zeros, magnitude), F.lit(NO_BASE_ID))
 
 
 def base_id_rule(text: str | None) -> str:

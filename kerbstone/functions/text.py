@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbstone.functions.evaluation import computed_once
+
 # Texts that the data providers write for a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
@@ -48,12 +50,8 @@ def is_blank(text: Column) -> Column:
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """The line cut at every ``separator``, as a column to be added on its own.
-
-    It is a one-row generator, because Spark would copy a plain ``split`` into every later filter
-    on a field and so split each line many times.
-    """
-    return F.explode(F.array(F.split(line, re.escape(separator))))
+    """The line cut at every ``separator``, once, as a column to be added on its own."""
+    return computed_once(F.split(line, re.escape(separator)))
 
 
 def pad_right(text: Column, width: int) -> Column:

@@ -19,10 +19,14 @@ def parse_time(text: Column) -> Column:
     return F.when(matches(text, TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def parse_date_key(digits: Column) -> Column:
-    """Eight digits ``yyyyMMdd`` as a date, or null where the calendar has no such day."""
-    year, month, day = digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)
-    return F.when(year != "0000", F.concat_ws("-", year, month, day).try_cast("date"))
+def date_in_name(name: Column, before: str, after: str) -> Column:
+    """The date in a name that is exactly ``<before>yyyyMMdd<after>``.
+
+    ``before`` and ``after`` are patterns without capturing groups. The result is null for any other
+    name, and for a day that the calendar lacks.
+    """
+    whole = rf"(?s)\A(?:{before}(?!0000)([0-9]{{4}})([0-9]{{2}})([0-9]{{2}}){after}|.*)\z"
+    return F.regexp_replace(name, whole, "$1-$2-$3").try_cast("date")
 
 
 def utc_time(instant: Column) -> Column:

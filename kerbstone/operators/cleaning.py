@@ -1,8 +1,6 @@
 """Missing values, casts, repeated rows and user-written rules."""
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +10,14 @@ from kerbstone.functions.numbers import without_zero_fraction
 from kerbstone.functions.text import is_missing_text
 
 
+def quote_name(name: str) -> str:
+    """``name`` as an identifier in Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quote_name(name))
 
 
 def fields(rows: DataFrame, columns: Sequence[str] | None = None) -> T.StructType:
@@ -25,23 +28,30 @@ def fields(rows: DataFrame, columns: Sequence[str] | None = None) -> T.StructTyp
 def is_missing(field: T.StructField, marks: Sequence[str] = ()) -> Column:
     """Whether the field is null, NaN or, for text, exactly one of ``marks``."""
     value = column(field.name)
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+    if _is_float(field):
         return value.isNull() | F.isnan(value)
-    if marks and isinstance(field.dataType, T.StringType):
+    if marks and _is_text(field):
         return is_missing_text(value, marks)
     return value.isNull()
 
 
-def is_complete(checked: T.StructType, marks: Sequence[str] = ()) -> Column:
-    """Whether none of the ``checked`` fields is missing."""
-    return reduce(operator.and_, (~is_missing(field, marks) for field in checked), F.lit(True))
+def is_complete(checked: T.StructType) -> Column:
+    """Whether no ``checked`` field is null or NaN. Unlike ``dropna``, this test reaches scans."""
+    tests = [f"{quote_name(field.name)} IS NOT NULL" for field in checked]
+    tests += [f"NOT isnan({quote_name(field.name)})" for field in checked if _is_float(field)]
+    return F.expr(" AND ".join(tests) or "true")
 
 
 def drop_incomplete(
     rows: DataFrame, columns: Sequence[str] | None = None, marks: Sequence[str] = ()
 ) -> DataFrame:
     """Keep the rows with no missing value in ``columns``, by default in any column."""
-    return rows.where(is_complete(fields(rows, columns), marks))
+    checked = fields(rows, columns)
+    complete = rows.where(is_complete(checked))
+    texts = [quote_name(field.name) for field in checked if _is_text(field)]
+    if not (marks and texts):
+        return complete
+    return complete.where(~F.arrays_overlap(F.array(texts), F.lit(list(marks))))
 
 
 def normalize_missing(
@@ -73,7 +83,7 @@ def cast_columns(rows: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
         target = wanted.get(field.name.lower(), field.dataType)
         if target != field.dataType:
             value = column(field.name)
-            if isinstance(field.dataType, T.StringType) and isinstance(target, T.IntegralType):
+            if _is_text(field) and isinstance(target, T.IntegralType):
                 value = without_zero_fraction(value)
             casts[field.name] = value.try_cast(target)
     return rows.withColumns(casts)
@@ -97,3 +107,11 @@ def apply_rule(
     that the rule runs once per distinct value.
     """
     return rows.withColumn(name, F.udf(rule, result_type, useArrow=True)(*map(column, inputs)))
+
+
+def _is_float(field: T.StructField) -> bool:
+    return isinstance(field.dataType, (T.DoubleType, T.FloatType))
+
+
+def _is_text(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.StringType)

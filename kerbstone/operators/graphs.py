@@ -48,12 +48,13 @@ def stationary_scores(
     moves = checkpointed(_moves(nodes, edges, damping))
     scores = nodes.select("node", F.lit(1.0).alias("score"))
     scores_are_small = fits_broadcast(scores)
+    if scores_are_small:
+        # The scores then travel to the edges, and a step needs no shuffle.
+        moves = moves.repartition("target")
     jump = 1 - damping
     change = F.col("score") - F.col("previous")
     while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            scores = _walk(moves, F.broadcast(scores) if scores_are_small else scores, jump)
-        scores = checkpointed(scores)
+        scores = checkpointed(_walk(moves, scores, jump, scores_are_small))
         total, largest, drift = scores.agg(
             F.sum("score"), F.max(F.abs(change)), F.avg(change)
         ).first()
@@ -95,12 +96,13 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return moves.union(nodes.select("node", "node", F.lit(0.0)))
 
 
-def _walk(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
-    return (
-        moves.join(scores, F.col("source") == F.col("node"))
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (jump + F.sum(F.col("share") * F.col("score"))).alias("score"),
-            F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("previous"),
-        )
-    )
+def _walk(moves: DataFrame, scores: DataFrame, jump: float, scores_are_small: bool) -> DataFrame:
+    """The scores some steps later, each with its ``previous`` value."""
+    leaves_node = F.col("source") == F.col("node")
+    score = (jump + F.sum(F.col("share") * F.col("score"))).alias("score")
+    previous = F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("previous")
+    target = F.col("target").alias("node")
+    for _ in range(STEPS_PER_CHECKPOINT):
+        flows = moves.join(F.broadcast(scores) if scores_are_small else scores, leaves_node)
+        scores = flows.groupBy(target).agg(score, previous)
+    return scores

@@ -39,9 +39,8 @@ def lookup_join(
     lookup = broadcast_if_small(lookup)
     attributes = [name for name in lookup.columns if name != key]
     for role, fact_key in roles.items():
-        named = lookup.select(
-            column(key).alias("_key"), *(column(name).alias(f"{role}_{name}") for name in attributes)
-        )
+        prefixed = (column(name).alias(f"{role}_{name}") for name in attributes)
+        named = lookup.select(column(key).alias("_key"), *prefixed)
         facts = facts.join(named, column(fact_key) == F.col("_key"), how).drop("_key")
     return facts
 

@@ -62,7 +62,7 @@ def fit_k_means(
 
 @dataclass(frozen=True)
 class GroupEffects:
-    """An additive model: a ``baseline`` plus one ``_effect`` per table, found by its other columns."""
+    """A ``baseline`` plus one ``_effect`` from each table, looked up by its other columns."""
 
     baseline: float
     tables: Sequence[DataFrame]

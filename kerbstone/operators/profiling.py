@@ -85,7 +85,7 @@ def describe_approximately(
 
 
 def column_profile(rows: DataFrame, fills: Mapping[str, float | str] | None = None) -> DataFrame:
-    """Each column's type and its null or NaN values, before and after filling them from ``fills``."""
+    """Each column's type and its nulls or NaN, before and after filling them from ``fills``."""
     twins = {name: f"_filled_{index}" for index, name in enumerate(fills or {})}
     both = rows.withColumns({twin: column(name) for name, twin in twins.items()})
     if twins:

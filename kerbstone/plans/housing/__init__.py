@@ -1 +1 @@
-"""The housing market: from quarterly archives of sales and lease figures to price-to-rent ratios."""
+"""The housing market: from quarterly archives of sales and leases to price-to-rent ratios."""

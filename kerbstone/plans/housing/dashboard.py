@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators.ranking import top_k
 from kerbstone.plans.housing.datasets import LEASES, SALES, Kind
 from kerbstone.plans.housing.lines import municipal, without_reloads
-from kerbstone.plans.housing.ratios import price_to_rent
+from kerbstone.plans.housing.ratios import municipal_price_to_rent
 
 # Ratios that agree to this many decimals tie, so that the order of summing never decides a rank.
 TIE_DECIMALS = 6
@@ -22,8 +22,7 @@ Areas = Sequence[str] | None
 
 def municipal_panel(sales: DataFrame, leases: DataFrame, areas: Areas = None) -> DataFrame:
     """``price``, ``rent``, ``ratio`` and deals of each municipality and quarter with both kinds."""
-    ratios = price_to_rent(municipal(sales, areas), municipal(leases, areas), with_names=False)
-    return ratios.drop("area_level").withColumnsRenamed(
+    return municipal_price_to_rent(sales, leases, areas).withColumnsRenamed(
         {"price_p50": "price", "rent_p50": "rent", "price_to_rent_ratio": "ratio"}
     )
 
@@ -44,7 +43,7 @@ def price_rent_trend(sales: DataFrame, leases: DataFrame, areas: Areas = None) -
 
 
 def ratio_extremes(sales: DataFrame, leases: DataFrame, areas: Areas = None) -> DataFrame:
-    """Each municipality's lowest and highest ratio, and the first quarter in which each occurred."""
+    """Each municipality's lowest and highest ratio, and the first quarter that had each."""
     return (
         _ratios(sales, leases, areas)
         .groupBy("nis_code")
@@ -70,8 +69,9 @@ def buy_or_rent_ranking(
     """Per quarter, the municipalities with the lowest ratios (``buy``) and highest (``rent``)."""
     advised = _ratios(sales, leases, areas).withColumn("advice", F.explode(F.lit(["buy", "rent"])))
     best_first = F.when(F.col("advice") == "buy", _tied_ratio()).otherwise(-_tied_ratio())
-    ranked = top_k(advised, [best_first, "nis_code"], length, "area_rank", ["quarter_end", "advice"])
-    return ranked.select("quarter_end", "advice", "area_rank", "nis_code", "ratio")
+    lists = ["quarter_end", "advice"]
+    ranked = top_k(advised, [best_first, "nis_code"], length, "area_rank", lists)
+    return ranked.select(*lists, "area_rank", "nis_code", "ratio")
 
 
 def yearly_growth(sales: DataFrame, leases: DataFrame, areas: Areas = None) -> DataFrame:

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbstone import schemas
-from kerbstone.functions.text import matches
-from kerbstone.functions.times import date_key, month_end, parse_date_key
+from kerbstone.functions.evaluation import computed_once
+from kerbstone.functions.times import date_in_name, date_key, month_end
 
 INFIX = "WideRealEstate"
-FILE_NAME_PATTERN = rf"[A-Za-z]+{INFIX}(?:Transactions|Rents)_[0-9]{{8}}\.csv"
-ARCHIVE_NAME_PATTERN = r"^(transactions|leases)_([0-9]{8})_"
+DATASET_PATTERN = f"[A-Za-z]+?{INFIX}(?:Transactions|Rents)"
+
+# An archive's name from its kind, date and territory, and the territory code of the whole country.
+ARCHIVE_NAME = "%s_%s_csv_NA_%s.zip"
+WHOLE_COUNTRY = "01000"
 
 MUNICIPALITY = "Municipality"
 SHARED_LEVELS = ("National", "Regional", "Provincial", "Arrondissement", MUNICIPALITY)
@@ -93,31 +96,35 @@ def stamp(rows: DataFrame) -> DataFrame:
     """Add ``dataset`` and ``quarter_end`` from ``source_file``, skipping files named otherwise."""
     name = F.col("source_file")
     return (
-        rows.where(matches(name, FILE_NAME_PATTERN))
-        .withColumns({"dataset": F.substring_index(name, "_", 1), "quarter_end": _file_date(name)})
+        rows.withColumn("quarter_end", computed_once(_file_date(name)))
+        .withColumn("dataset", F.substring_index(name, "_", 1))
         .where(F.col("quarter_end").isNotNull())
     )
 
 
 def is_dataset_file(name: Column) -> Column:
     """Whether the name is ``<dataset>_<yyyyMMdd>.csv`` with a real date."""
-    return matches(name, FILE_NAME_PATTERN) & _file_date(name).isNotNull()
+    return _file_date(name).isNotNull()
 
 
-def level_of(dataset: Column) -> Column:
-    """A dataset's geographic level."""
-    return F.left(dataset, F.length(dataset) - len(INFIX) - F.length(_suffix_of(dataset)))
+def level_of(name: Column) -> Column:
+    """The geographic level in the name of a dataset or of one of its files."""
+    infixes = (F.octet_length(name) - F.octet_length(F.replace(name, F.lit(INFIX)))) / len(INFIX)
+    level = F.call_function("substring_index", name, F.lit(INFIX), infixes.cast("int"))
+    # With no nulls to filter out ahead of a join, Spark evaluates this only once.
+    return F.coalesce(level, F.lit(""))
 
 
 def kind_of(dataset: Column) -> Column:
     """The name of a dataset's kind."""
-    return F.when(_suffix_of(dataset) == SALES.suffix, SALES.name).otherwise(LEASES.name)
+    return F.when(dataset.endswith(SALES.suffix), SALES.name).otherwise(LEASES.name)
 
 
 def archive_period(archive_name: Column) -> dict[str, Column]:
     """The ``kind`` and ``quarter_end`` that an archive's name announces; null if it has no date."""
-    kind, digits = (F.regexp_extract(archive_name, ARCHIVE_NAME_PATTERN, part) for part in (1, 2))
-    return {"kind": F.nullif(kind, F.lit("")), "quarter_end": parse_date_key(digits)}
+    date = date_in_name(archive_name, "(?:transactions|leases)_", "_.*")
+    kind = F.when(date.isNotNull(), F.substring_index(archive_name, "_", 1))
+    return {"kind": kind, "quarter_end": date}
 
 
 def with_expected_files(periods: DataFrame) -> DataFrame:
@@ -128,6 +135,16 @@ def with_expected_files(periods: DataFrame) -> DataFrame:
     return periods.withColumn("dataset", F.explode(datasets)).withColumn("source_file", name)
 
 
+def expected_archives(
+    spark: SparkSession, selection: Selection, territories: Sequence[str] = (WHOLE_COUNTRY,)
+) -> DataFrame:
+    """The ``name`` of every archive that holds the :func:`expected_files` for ``territories``."""
+    periods = expected_files(spark, selection).select("kind", "quarter_end").distinct()
+    name = F.format_string(ARCHIVE_NAME, "kind", date_key(F.col("quarter_end")), "territory")
+    archives = periods.withColumn("territory", F.explode(F.lit(list(territories))))
+    return archives.select(name.alias("name"))
+
+
 def expected_files(spark: SparkSession, selection: Selection) -> DataFrame:
     """Every file that the provider should publish for a selection that names its years."""
     if selection.years is None:
@@ -143,8 +160,4 @@ def expected_files(spark: SparkSession, selection: Selection) -> DataFrame:
 
 
 def _file_date(name: Column) -> Column:
-    return parse_date_key(F.substring_index(name, "_", -1).substr(1, 8))
-
-
-def _suffix_of(dataset: Column) -> Column:
-    return F.substring_index(dataset, INFIX, -1)
+    return date_in_name(name, f"{DATASET_PATTERN}_", r"\.csv")

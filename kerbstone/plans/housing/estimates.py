@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators.learning import fit_k_means, fit_least_squares
 from kerbstone.operators.ordering import SlicedGroups
 from kerbstone.plans.housing.datasets import LEASES, MUNICIPALITY, SALES, Kind
-from kerbstone.plans.housing.lines import municipal, without_reloads
+from kerbstone.plans.housing.lines import municipal, of_dataset, without_reloads
 from kerbstone.workspace import checkpointed
 
 DAYS_PER_YEAR = 365.25
@@ -22,7 +22,7 @@ def price_trend_fit(sales: DataFrame, min_quarters: int = 8) -> DataFrame:
     The logarithm of the positive quarterly prices is fitted to time by least squares.
     ``fitted_price`` is the trend at the municipality's ``last_quarter``.
     """
-    own_files = municipal(sales).where(F.col("dataset") == SALES.dataset(MUNICIPALITY))
+    own_files = sales.where(of_dataset(SALES.dataset(MUNICIPALITY)))
     prices = _mean_median(own_files, SALES, QUARTERLY, "price").where(F.col("price") > 0)
     fits = prices.groupBy("nis_code").agg(
         F.count("*").alias("quarters"),
@@ -74,7 +74,8 @@ def market_segments(sales: DataFrame, leases: DataFrame, segments: int = 4) -> D
 
 
 def _mean_median(lines: DataFrame, kind: Kind, per: list[str], name: str) -> DataFrame:
-    return without_reloads(lines, *per, kind.median).groupBy(per).agg(F.avg(kind.median).alias(name))
+    counted_once = without_reloads(lines, *per, kind.median)
+    return counted_once.groupBy(per).agg(F.avg(kind.median).alias(name))
 
 
 def _years(date: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.numbers import PLAIN_NUMBER_PATTERN
 from kerbstone.functions.text import MISSING_MARKS, matches, split_fields
 from kerbstone.operators.cleaning import drop_incomplete
-from kerbstone.plans.housing.datasets import INFIX, KINDS, MUNICIPALITY, SALES, Kind, stamp
+from kerbstone.plans.housing.datasets import KINDS, MUNICIPALITY, SALES, Kind, stamp
 from kerbstone.schemas import DOUBLE
 from kerbstone.sources.archives import block_lines
 
@@ -73,12 +73,15 @@ def usable_lines(lines: DataFrame, kind: Kind) -> DataFrame:
     return complete_lines(lines.where(is_comparable(kind)), kind)
 
 
+def of_dataset(dataset: str) -> Column:
+    """Whether a stamped line belongs to ``dataset``, as a test that lets scans skip row groups."""
+    return F.col("source_file").startswith(f"{dataset}_")
+
+
 def municipal(lines: DataFrame, areas: Sequence[str] | None = None) -> DataFrame:
     """The stamped lines of all municipalities, or of those with the area codes ``areas``."""
-    # The prefix adds nothing to the second test, but the scan can use it to skip row groups.
-    lines = lines.where(F.col("source_file").startswith(MUNICIPALITY + INFIX)).where(
-        F.col("dataset").isin([kind.dataset(MUNICIPALITY) for kind in KINDS])
-    )
+    of_sales, of_leases = (of_dataset(kind.dataset(MUNICIPALITY)) for kind in KINDS)
+    lines = lines.where(of_sales | of_leases)
     return lines if areas is None else lines.where(F.col("nis_code").isin(list(areas)))
 
 
@@ -88,8 +91,8 @@ def line_identity(lines: DataFrame) -> list[str]:
 
 
 def without_reloads(lines: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of each line once, however often its file was loaded.
+    """The identity and ``columns`` of each line once, however often its file was loaded.
 
-    Two equal lines of one file both stay. Only the named columns and the identity are shuffled.
+    Two equal lines of one file both stay. No other column is shuffled.
     """
-    return lines.select(*line_identity(lines), *columns).distinct().select(*columns)
+    return lines.select(*line_identity(lines), *columns).distinct()

@@ -74,7 +74,7 @@ def archive_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leases_to_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the municipal lease files to a CSV dataset, then all others, and return the dataset."""
+    """Append the municipal lease files to a CSV dataset, then all others, and return it."""
     leases, path = _parsed(spark, data_dir, LEASES), new_folder(spark, "clean_leases")
     is_municipal = F.col("source_file").startswith(MUNICIPALITY)
     append_clean_csv(leases.where(is_municipal), path)

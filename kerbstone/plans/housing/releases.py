@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.operators.joins import broadcast_if_small
 from kerbstone.operators.ordering import SlicedGroups
 from kerbstone.plans.housing.datasets import archive_period, is_dataset_file
 from kerbstone.plans.housing.lines import SEPARATOR
 from kerbstone.schemas import LONG, TEXT, TIME, schema
-from kerbstone.sources.archives import RELEASE_KEY, block_lines, inspect_releases, read_blocks
+from kerbstone.sources.archives import (
+    RELEASE_KEY,
+    block_lines,
+    inspect_releases,
+    pick_releases,
+    read_blocks,
+)
 from kerbstone.sources.lake import Dataset
 from kerbstone.sources.ledger import Ledger
 from kerbstone.workspace import checkpointed
@@ -71,12 +78,13 @@ class LandingTable:
         intact one, ``unchanged`` if it equals the intact one before, and else ``replaced``. Only
         the outcome is stored, so an archive is unpacked once however many releases are waiting.
         """
-        unlogged = self._log.pending(releases)
-        if unlogged.isEmpty():
+        unlogged = pick_releases(releases, self._log.pending(releases.select(RELEASE_KEY)))
+        if unlogged is None:
             return
         new = checkpointed(inspect_releases(unlogged))
         history = checkpointed(self._decide(new))
-        self._replace_archives(releases, new.join(_to_store(history), RELEASE_KEY, "left_semi"))
+        winners = checkpointed(new.join(_to_store(history), RELEASE_KEY, "left_semi"))
+        self._replace_archives(releases, winners)
         self._log.record(history.where("is_new"))
 
     def _decide(self, new: DataFrame) -> DataFrame:
@@ -99,27 +107,25 @@ class LandingTable:
         )
         before = F.coalesce("previous.lines", F.lit(0))
         after = F.when(intact, F.col("lines")).otherwise(before)
-        decided = history.withColumns({"action": action, "lines_before": before, "lines_after": after})
-        return decided.select(*RELEASE_LOG.names, "is_new")
+        decisions = {"action": action, "lines_before": before, "lines_after": after}
+        return history.withColumns(decisions).select(*RELEASE_LOG.names, "is_new")
 
     def _replace_archives(self, releases: DataFrame, winners: DataFrame) -> None:
         members = winners.select(*RELEASE_KEY, F.inline("members"))
-        blocks = read_blocks(releases, members.where(is_dataset_file(F.col("member_name"))))
-        # Inflate once, and even out archives of very different size.
-        blocks = checkpointed(blocks.repartition("archive_name", "member_name", "first_row"))
-        lines = block_lines(blocks).select(*LANDED_LINES.names, self._shelf())
+        wanted = members.where(is_dataset_file(F.col("member_name")))
+        blocks = read_blocks(releases, wanted, self._shelf()).withColumn("shelf", self._shelf())
+        lines = block_lines(blocks).select(self.lines.columns.names)
+        archives = broadcast_if_small(winners.select("archive_name"))
 
         def replaced(stored: DataFrame) -> DataFrame:
-            others = stored.join(winners.select("archive_name"), "archive_name", "left_anti")
-            return others.unionByName(lines)
+            return stored.join(archives, "archive_name", "left_anti").unionByName(lines)
 
-        order = ["archive_name", "member_name", "source_row"]
-        self.lines.rewrite(winners.select(self._shelf()), replaced, order)
+        self.lines.rewrite(winners.withColumn("shelf", self._shelf()), replaced)
 
     def _shelf(self) -> Column:
         name = F.col("archive_name")
         number = F.pmod(F.xxhash64(name), F.lit(self._shelves_per_period))
-        return F.concat_ws("_", *archive_period(name).values(), number).alias("shelf")
+        return F.concat_ws("_", *archive_period(name).values(), number)
 
 
 def _to_store(history: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Building the models in a warehouse, where each reads the earlier ones by name, and checking them."""
+"""Building and checking the models in a warehouse, where each reads the earlier ones by name."""
 
 from collections.abc import Sequence
 

@@ -26,7 +26,8 @@ def stage_trips(trips: DataFrame) -> DataFrame:
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
     """The zones, with the borough service class named after the green taxis that serve it."""
-    return zones.withColumn("service_zone", F.replace("service_zone", F.lit("Boro"), F.lit("Green")))
+    relabelled = F.replace("service_zone", F.lit("Boro"), F.lit("Green"))
+    return zones.withColumn("service_zone", relabelled)
 
 
 def trip_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:

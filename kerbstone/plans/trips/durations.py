@@ -65,15 +65,16 @@ class DurationModel:
 
 
 def backtest(trips: DataFrame, zones: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Learn from the trips before ``cutoff``; set actual and predicted minutes of the rest side by side."""
+    """Learn from the trips before ``cutoff``; give the later ones actual and predicted minutes."""
     is_earlier = F.col("pickup_datetime") < day_start(F.lit(cutoff))
-    later = timed_trips(trips.where(~is_earlier)).select("pickup_datetime", *ROUTE, "actual_minutes")
-    return DurationModel.fit(trips.where(is_earlier), zones).predict(later)
+    model = DurationModel.fit(trips.where(is_earlier), zones)
+    later = timed_trips(trips.where(~is_earlier))
+    return model.predict(later.select("pickup_datetime", *ROUTE, "actual_minutes"))
 
 
 def _located(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    boroughs = lookup_join(rows, zones.select("location_id", "borough"), "location_id", ENDS, "left")
-    return boroughs.fillna("", ["pickup_borough", "dropoff_borough"]).withColumns(
+    placed = lookup_join(rows, zones.select("location_id", "borough"), "location_id", ENDS, "left")
+    return placed.fillna("", ["pickup_borough", "dropoff_borough"]).withColumns(
         {
             "within_zone": F.col("pu_location_id") == F.col("do_location_id"),
             "lower_location_id": F.least(*ROUTE),

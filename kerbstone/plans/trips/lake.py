@@ -58,7 +58,7 @@ class TripLake:
         return quarantined(self.dataset.read())
 
     def prepare(self, trips: DataFrame, strict: bool = False) -> DataFrame:
-        """A batch or stream of raw trips, with ``source_file``, in the form that the lake stores."""
+        """A batch or stream of raw trips, with ``source_file``, as the lake stores them."""
         rows = screen(trips, self.service, strict)
         return rows.withColumn("lake_key", _lake_key()).select(self.dataset.columns.names)
 

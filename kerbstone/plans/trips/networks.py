@@ -34,7 +34,10 @@ def distinct_estimates(trips: DataFrame) -> DataFrame:
         sketch(has_route(), *ROUTE).alias("routes"),
     )
     overall = per_file.agg(
-        F.lit(None), F.zeroifnull(F.sum("trips")), F.hll_union_agg("bases"), F.hll_union_agg("routes")
+        F.lit(None),
+        F.zeroifnull(F.sum("trips")),
+        F.hll_union_agg("bases"),
+        F.hll_union_agg("routes"),
     )
     return per_file.union(overall).select(
         "source_file",
@@ -52,7 +55,7 @@ def frequent_routes(trips: DataFrame, share: float = 0.001) -> DataFrame:
     """
     routes = checkpointed(trips.where(has_route()).groupBy(*ROUTE).count())
     total = routes.agg(F.sum("count")).scalar()
-    counted = routes.select(*ROUTE, F.col("count").alias("trips_estimate"), total.alias("total_trips"))
+    counted = routes.withColumnRenamed("count", "trips_estimate").withColumn("total_trips", total)
     return counted.where(F.col("trips_estimate") / F.col("total_trips") >= share)
 
 

@@ -76,8 +76,9 @@ def trips_with_base_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def base_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """For-hire trips per affiliated base, encoded by a rule in plain Python."""
-    trips = _fhv(spark, data_dir)
-    return questions.count_by_rule(trips, "affiliated_base_number", base_id_rule, "string", "base_id")
+    return questions.count_by_rule(
+        _fhv(spark, data_dir), "affiliated_base_number", base_id_rule, "string", "base_id"
+    )
 
 
 def partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from kerbstone.operators.cleaning import apply_rule
 from kerbstone.operators.joins import lookup_join
 from kerbstone.operators.profiling import aggregate_to_rows
 from kerbstone.operators.ranking import rows_with_max, top_k
-from kerbstone.plans.trips.zones import ENDS, zone_names
+from kerbstone.plans.trips.zones import ENDS, PICKUP, zone_names
 from kerbstone.sources.warehouse import sql_over_views
 
 TRIPS_VIEW = "trips_data"
@@ -64,8 +64,8 @@ def count_by_passengers(trips: DataFrame, day: dt.date, passengers: Sequence[int
     """For each number of ``passengers``, how many such trips start on ``day``; possibly 0."""
     aboard = F.col("passenger_count")
     counts = [
-        F.struct(F.lit(number).alias("passenger_count"), F.count_if(aboard == number).alias("trips"))
-        for number in dict.fromkeys(passengers)
+        F.struct(F.lit(size).alias("passenger_count"), F.count_if(aboard == size).alias("trips"))
+        for size in dict.fromkeys(passengers)
     ]
     chosen = trips.where(aboard.isin(list(passengers)) & on_day(F.col("pickup_datetime"), day))
     return aggregate_to_rows(chosen, counts)
@@ -109,7 +109,7 @@ def longest_trips_each_day(trips: DataFrame) -> DataFrame:
 def busiest_pickup_zones(trips: DataFrame, zones: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` zone names with the most pickups. Locations that share a name add up."""
     pickups = trips.groupBy("pu_location_id").count()
-    named = lookup_join(pickups, zone_names(zones), "location_id", {"pickup": "pu_location_id"})
+    named = lookup_join(pickups, zone_names(zones), "location_id", PICKUP)
     totals = named.groupBy("pickup_zone").agg(F.sum("count").alias("trips"))
     busiest = top_k(totals, [F.desc("trips"), F.asc_nulls_last("pickup_zone")], count, "zone_rank")
     return busiest.select("zone_rank", "pickup_zone", "trips")
@@ -138,7 +138,9 @@ def count_by_rule(
     Trips are counted first, so Python sees each distinct value once instead of each trip.
     """
     ruled = apply_rule(trips.groupBy(source).count(), rule, result_type, [source], name)
-    return ruled.groupBy(name).agg(F.sum("count").alias("trips"), F.count(source).alias("spellings"))
+    return ruled.groupBy(name).agg(
+        F.sum("count").alias("trips"), F.count(source).alias("spellings")
+    )
 
 
 def _count(trips: DataFrame) -> DataFrame:

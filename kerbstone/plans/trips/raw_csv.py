@@ -42,9 +42,10 @@ def csv_to_parquet(spark: SparkSession, folder: str, output: str, file_count: in
 
 
 def month_report(spark: SparkSession, folder: str, zones_csv: str, output: str) -> DataFrame:
-    """Overwrite ``output`` with the typed trips as Parquet, and report on each day from that copy."""
+    """Overwrite ``output`` with the typed trips as Parquet, and report on each day from it."""
     read_trips(spark, folder).write.mode("overwrite").parquet(output)
-    return daily_report(spark.read.schema(FHV_TRIPS).parquet(output), read_csv(spark, zones_csv, ZONES))
+    trips = spark.read.schema(FHV_TRIPS).parquet(output)
+    return daily_report(trips, read_csv(spark, zones_csv, ZONES))
 
 
 def number_lines(lines: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -55,7 +56,7 @@ def number_lines(lines: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
-    """The data lines that do not fit the trip schema, each with the first ``reason`` that applies."""
+    """The data lines that do not fit the trip schema, each with its first ``reason``."""
 
     def any_unparsed(data_type: T.DataType) -> Column:
         places = [index for index, field in enumerate(FHV_TRIPS) if field.dataType == data_type]
@@ -93,9 +94,9 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     names = _cells(lines.where(is_header)).withColumnRenamed("cell", "column_name")
     cell = F.col("cell")
     cell_type = (
-        F.when(matches(cell, INTEGER_PATTERN), "bigint")
+        F.when(cell.contains(":") & parse_time(cell).isNotNull(), "timestamp")
+        .when(matches(cell, INTEGER_PATTERN), "bigint")
         .when(matches(cell, PLAIN_NUMBER_PATTERN), "double")
-        .when(parse_time(cell).isNotNull(), "timestamp")
         .otherwise("string")
     )
 

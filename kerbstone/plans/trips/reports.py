@@ -7,7 +7,7 @@ from kerbstone.functions.bases import canonical_base
 from kerbstone.functions.times import month_start
 from kerbstone.operators.joins import lookup_join
 from kerbstone.operators.profiling import summarize
-from kerbstone.plans.trips.zones import with_known_zones, zone_names
+from kerbstone.plans.trips.zones import PICKUP, with_known_zones, zone_names
 from kerbstone.plans.trips.questions import trip_hours, trip_seconds
 
 
@@ -20,7 +20,7 @@ def daily_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
     totals = [F.sum("trips").alias("trips"), F.max("longest_hours").alias("longest_hours")]
     names = (
-        lookup_join(locations, zone_names(zones), "location_id", {"pickup": "pu_location_id"}, "left")
+        lookup_join(locations, zone_names(zones), "location_id", PICKUP, "left")
         .groupBy("pickup_date", "pickup_zone")
         .agg(*totals)
     )
@@ -33,7 +33,7 @@ def daily_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def monthly_zone_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips, revenue, tips and mean distance of stacked trips per service, month and pickup zone."""
+    """Stacked trips, their revenue, tips and mean distance per service, month and pickup zone."""
     return (
         with_known_zones(_with_month(trips), zones)
         .groupBy("service_type", "pickup_month", "pickup_zone")
@@ -91,15 +91,18 @@ def load_audit(trips: DataFrame) -> DataFrame:
     ``outside_month`` counts the trips whose pickup month does not occur in their file's name.
     """
     month, rows = F.col("pickup_month"), F.col("count")
-    months = trips.groupBy(
-        "service_type", "source_file", month_start(F.col("pickup_datetime")).alias("pickup_month")
-    ).count()
+    file = ["service_type", "source_file"]
+    dated = trips.withColumn("pickup_month", month_start(F.col("pickup_datetime")))
+    months = dated.groupBy(*file, month).count()
     is_outside = ~F.col("source_file").contains(F.date_format(month, "yyyy-MM"))
-    return months.rollup("service_type", "source_file").agg(
-        F.sum(rows).alias("row_count"),
-        F.sum(F.when(month.isNull(), rows).otherwise(0)).alias("no_pickup_time"),
-        F.sum(F.when(is_outside, rows).otherwise(0)).alias("outside_month"),
-    )
+    totals = [
+        F.zeroifnull(F.sum(rows)).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(month.isNull(), rows))).alias("no_pickup_time"),
+        F.zeroifnull(F.sum(F.when(is_outside, rows))).alias("outside_month"),
+    ]
+    # A rollup would give no grand total when nothing is loaded. Both parts share the one scan.
+    parts = months.groupingSets([file, file[:1]], *file).agg(*totals)
+    return parts.unionByName(months.agg(*totals), allowMissingColumns=True)
 
 
 def _with_month(trips: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from kerbstone import schemas
 from kerbstone.functions.text import is_missing_text
 from kerbstone.functions.times import parse_time
-from kerbstone.operators.cleaning import normalize_missing
 from kerbstone.schemas import DOUBLE, TEXT, TIME, schema
 
 ACCEPTED = "accepted"
@@ -69,10 +68,10 @@ def stack_services(trips: Mapping[str, DataFrame]) -> DataFrame:
     service lacks is null for it.
     """
     aligned = (
-        _without_nan(with_common_times(rows, SERVICES[name])).withColumn("service_type", F.lit(name))
+        with_common_times(rows, SERVICES[name]).withColumn("service_type", F.lit(name))
         for name, rows in trips.items()
     )
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), aligned)
+    return _without_nan(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), aligned))
 
 
 def screen(trips: DataFrame, service: Service, strict: bool = False) -> DataFrame:
@@ -106,4 +105,4 @@ def quarantined(screened: DataFrame) -> DataFrame:
 
 def _without_nan(trips: DataFrame) -> DataFrame:
     doubles = [field.name for field in trips.schema if field.dataType == DOUBLE]
-    return normalize_missing(trips, doubles)
+    return trips.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})

@@ -8,7 +8,8 @@ from kerbstone.operators.joins import lookup_join
 # The borough that the lookup gives to locations that could not be placed.
 UNKNOWN_BOROUGH = "Unknown"
 
-ENDS = {"pickup": "pu_location_id", "dropoff": "do_location_id"}
+PICKUP = {"pickup": "pu_location_id"}
+ENDS = {**PICKUP, "dropoff": "do_location_id"}
 ROUTE = tuple(ENDS.values())
 
 

@@ -13,7 +13,7 @@ TIME = T.TimestampNTZType()
 
 
 def schema(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
-    """The fields of ``bases`` followed by ``columns``. A repeated name changes that field's type."""
+    """The fields of ``bases`` followed by ``columns``. A repeated name gets the later type."""
     types = {field.name: field.dataType for base in bases for field in base} | columns
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 

@@ -18,7 +18,7 @@ from kerbstone.sources.inputs import BYTES_PER_BATCH
 
 # Quoted as in RFC 4180. A value may hold line breaks, so each file is read by one task. With a
 # null mark that never occurs, an empty field is null while a quoted empty field is empty text.
-QUOTED = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "￿"}
+QUOTED = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\uffff"}
 
 # Quotes are ordinary characters and every line is a row, so large plain files are read in splits.
 UNQUOTED = {"header": "true", "quote": ""}
@@ -108,7 +108,9 @@ class CsvDrop:
         return _typed(self._named(reader.options(**QUOTED).schema(stored).csv(self.path)), columns)
 
     def _named(self, rows: DataFrame) -> DataFrame:
-        return rows if self._folder_columns else rows.withColumn("source_file", scanned_file_name())
+        if self._folder_columns:
+            return rows.fillna("", "source_file")
+        return rows.withColumn("source_file", scanned_file_name())
 
 
 def _integers_as_text(columns: T.StructType) -> T.StructType:

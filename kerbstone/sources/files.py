@@ -23,12 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file."""
-    system, location = _resolve(spark, path)
-    return system.isFile(location)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     system, location = _resolve(spark, path)
@@ -82,7 +76,7 @@ def list_files(spark: SparkSession, path: str, partitions: T.StructType = schema
 
 
 def listing_version() -> Column:
-    """An aggregate over :func:`list_files` that changes when a file is added, removed or changed."""
+    """An aggregate over :func:`list_files` that changes when a file comes, goes or changes."""
     name = F.substring_index("path", "/", -1)
     return F.bit_xor(F.xxhash64(name, "length", "modificationTime")).alias("version")
 

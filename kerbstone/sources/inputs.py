@@ -47,10 +47,9 @@ def stream_parquet(
     spark: SparkSession, path: str, columns: T.StructType, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, or of a single file."""
-    # The file source accepts folders and patterns only.
-    source = files.as_pattern(files.qualified(spark, path)) if files.is_file(spark, path) else path
     reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(source)
+    # Only as a pattern does the file source accept a single file, or a folder that is yet to come.
+    return reader.parquet(files.as_pattern(files.qualified(spark, path)))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: T.StructType) -> DataFrame:

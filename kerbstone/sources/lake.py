@@ -76,17 +76,16 @@ class Dataset:
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Store ``changes``, replacing rows with the same non-null ``key``.
 
-        The key must determine the partition. ``changes`` is read several times, so persist it.
+        The key must determine the partition. ``changes`` is read several times, so checkpoint it.
         """
 
         def merged(stored: DataFrame) -> DataFrame:
-            return stored.join(changes, list(key), "left_anti").unionByName(changes)
+            rows = stored.join(changes, list(key), "left_anti").unionByName(changes)
+            return spread(rows, [*self.partition_by, *key])
 
-        self.rewrite(changes, merged, key)
+        self.rewrite(changes, merged)
 
-    def rewrite(
-        self, touched: DataFrame, update: Callable[[DataFrame], DataFrame], order: Sequence[str]
-    ) -> None:
+    def rewrite(self, touched: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that occur in ``touched`` by ``update`` of their stored rows.
 
         Stored rows exist nowhere else, so their new state is staged in full before any partition
@@ -100,7 +99,6 @@ class Dataset:
         if not scope:
             return
         rows = update(self.read().where(among(self.partition_by, scope)))
-        rows = spread(rows, [*self.partition_by, *order])
         if not self._folders(scope):
             self.replace_partitions(rows)
             return

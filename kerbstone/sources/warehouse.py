@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kerbstone.operators.cleaning import quote_name
 from kerbstone.operators.ordering import spread
 from kerbstone.schemas import schema
 from kerbstone.sources import files
@@ -29,7 +30,8 @@ class Warehouse:
         self.database = database
         self.location = files.qualified(spark, location)
         spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION {_literal(self.location)}"
+            f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} "
+            f"LOCATION {_literal(self.location)}"
         )
 
     @classmethod
@@ -44,7 +46,7 @@ class Warehouse:
 
     def identifier(self, name: str) -> str:
         """The full name of a table or view, ready for SQL text."""
-        return f"{_quote(self.database)}.{_quote(name)}"
+        return f"{quote_name(self.database)}.{quote_name(name)}"
 
     def folder(self, name: str) -> str:
         """Where a table's files lie."""
@@ -60,7 +62,7 @@ class Warehouse:
         return self._in_catalog(name) or files.exists(self.spark, self.folder(name))
 
     def attach(self, name: str) -> str:
-        """Make sure that the catalog knows a table stored by an earlier session; return its full name."""
+        """Let the catalog know a table that an earlier session stored; return its full name."""
         folder = self.folder(name)
         if not self._in_catalog(name) and files.exists(self.spark, folder):
             listing = self.spark.read.format("binaryFile").load(folder)
@@ -155,7 +157,8 @@ class Warehouse:
 
     def _register(self, name: str, columns: T.StructType, partition_by: Sequence[str]) -> None:
         table = self.identifier(name)
-        layout = f"PARTITIONED BY ({', '.join(map(_quote, partition_by))})" if partition_by else ""
+        keys = ", ".join(map(quote_name, partition_by))
+        layout = f"PARTITIONED BY ({keys})" if keys else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({schema(columns).toDDL()}) USING parquet "
             f"{layout} LOCATION {_literal(self.folder(name))}"
@@ -175,9 +178,5 @@ def sql_over_views(
     return spark.sql(query, args=dict(args or {}))
 
 
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -35,7 +35,7 @@ class KafkaBroker:
         records.write.format("kafka").options(**self.producer_options(topic)).save()
 
     def subscribe(self, topic: str | None = None) -> DataFrame:
-        """A stream of one topic, or of all. Without a checkpoint it starts at the earliest message."""
+        """A stream of one topic, or of all, which starts at the earliest message."""
         reader = self.spark.readStream.format("kafka").options(**self.consumer_options(topic))
         return from_kafka_records(reader.load())
 
@@ -83,8 +83,9 @@ class FolderBroker:
         placed.select(MESSAGES.names).write.mode("append").parquet(self.path)
 
     def subscribe(self, topic: str | None = None) -> DataFrame:
-        """A stream of one topic, or of all. Without a checkpoint it starts at the earliest message."""
-        return _of_topic(stream_parquet(self.spark, self.path, MESSAGES, self.bytes_per_batch), topic)
+        """A stream of one topic, or of all, which starts at the earliest message."""
+        messages = stream_parquet(self.spark, self.path, MESSAGES, self.bytes_per_batch)
+        return _of_topic(messages, topic)
 
     def read(self, topic: str | None = None) -> DataFrame:
         """The messages that one topic, or all, hold now."""

@@ -1,7 +1,5 @@
 """Consuming keyed messages: decoding, resuming, replaying and auditing."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,7 @@ from kerbstone.streaming.jobs import StreamJob, append_to_folder, for_each_batch
 
 OK = "ok"
 
-# The line emitted for each message, and the least width of its key and value.
-LINE_FORMAT = "Consumed event from topic %s: key = %s value = %s"
+# The least width of key and value in a printed line.
 FIELD_WIDTH = 12
 
 
@@ -29,15 +26,25 @@ def message_status() -> Column:
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``status``, ``key_text``, ``value_text`` and, for good messages, ``printed_line``."""
-    texts = {"key_text": decode_utf8(F.col("msg_key")), "value_text": decode_utf8(F.col("msg_value"))}
-    padded = (pad_right(F.col(name), FIELD_WIDTH) for name in texts)
-    line = F.when(F.col("status") == OK, F.format_string(LINE_FORMAT, "topic", *padded))
-    return messages.withColumns({"status": message_status(), **texts}).withColumn("printed_line", line)
+    decoded = messages.withColumns(
+        {
+            "status": message_status(),
+            "key_text": decode_utf8(F.col("msg_key")),
+            "value_text": decode_utf8(F.col("msg_value")),
+        }
+    )
+    line = F.concat(
+        F.lit("Consumed event from topic "),
+        F.col("topic"),
+        F.lit(": key = "),
+        pad_right(F.col("key_text"), FIELD_WIDTH),
+        F.lit(" value = "),
+        pad_right(F.col("value_text"), FIELD_WIDTH),
+    )
+    return decoded.withColumn("printed_line", F.when(F.col("status") == OK, line))
 
 
-def consume(
-    messages: DataFrame, folder: str, reset: bool = False, partition_by: Sequence[str] = ()
-) -> StreamJob:
+def consume(messages: DataFrame, folder: str, reset: bool = False) -> StreamJob:
     """Store every delivery of a stream once, going on from the progress committed in ``folder``.
 
     ``reset`` begins a new *pass* from the earliest message. Each pass has its own progress and
@@ -45,39 +52,40 @@ def consume(
     """
     latest = max(files.numbered_children(messages.sparkSession, folder, "pass"), default=0)
     number = latest + 1 if reset or not latest else latest
-    return append_to_folder(messages, f"{folder}/pass={number}", partition_by)
+    return append_to_folder(messages, f"{folder}/pass={number}")
 
 
 def consume_decoded(messages: DataFrame, folder: str, reset: bool = False) -> StreamJob:
-    """:func:`consume` decoded messages. Undecodable ones stop nothing and are filed by ``status``."""
-    return consume(decode(messages), folder, reset, ["status"])
+    """:func:`consume` decoded messages. An undecodable one is stored with its status and bytes."""
+    return consume(decode(messages), folder, reset)
 
 
 def audit(messages: DataFrame, folder: str) -> StreamJob:
     """Count deliveries per topic and status, and keep each failed one; see :func:`failed_messages`.
 
-    Each batch is stored under its own number, so a batch that is tried again replaces itself.
+    In one pass over a batch, good messages collapse into counts while failed ones keep their
+    details. The outcome is stored under the batch's number, so a second try replaces the first.
     """
-    spark = messages.sparkSession
-    columns = schema(topic=TEXT, status=TEXT, count=LONG, batch=LONG)
-    counts = Dataset(spark, f"{folder}/counts", columns, ["batch"])
+    findings = _findings(messages.sparkSession, folder)
+    details = F.when(F.col("status") != OK, F.struct(MESSAGES.names)).alias("message")
 
     def store(batch: DataFrame, number: int) -> None:
-        batch = batch.withColumn("batch", F.lit(number))
-        _failures(spark, folder).replace_partitions(batch.where(F.col("status") != OK))
-        counts.replace_partitions(batch.groupBy("topic", "status", "batch").count())
+        counts = batch.groupBy("topic", "status", details).agg(F.count("*").alias("deliveries"))
+        findings.replace_partitions(counts.withColumn("batch", F.lit(number)))
 
     def totals() -> DataFrame:
-        return counts.read().groupBy("topic", "status").agg(F.sum("count").alias("deliveries"))
+        deliveries = F.sum("deliveries").alias("deliveries")
+        return findings.read().groupBy("topic", "status").agg(deliveries)
 
     return for_each_batch(messages.withColumn("status", message_status()), store, folder, totals)
 
 
 def failed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The deliveries that failed the :func:`audit` in ``folder``, with place and original bytes."""
-    return _failures(spark, folder).read().drop("batch")
+    """The messages that failed the :func:`audit` in ``folder``, with place and original bytes."""
+    failed = _findings(spark, folder).read().where(F.col("status") != OK)
+    return failed.select("message.*", "status", "batch", "deliveries")
 
 
-def _failures(spark: SparkSession, folder: str) -> Dataset:
-    columns = schema(MESSAGES, status=TEXT, batch=LONG)
-    return Dataset(spark, f"{folder}/failures", columns, ["batch"])
+def _findings(spark: SparkSession, folder: str) -> Dataset:
+    columns = schema(topic=TEXT, status=TEXT, message=MESSAGES, deliveries=LONG, batch=LONG)
+    return Dataset(spark, f"{folder}/findings", columns, ["batch"])

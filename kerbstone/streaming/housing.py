@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbstone.plans.housing.datasets import LEASES, SALES, Kind
 from kerbstone.plans.housing.lines import line_identity, municipal, usable_lines
+from kerbstone.plans.housing.ratios import AREA_QUARTER, with_ratio
 from kerbstone.streaming.jobs import StreamJob, first_sightings, upsert_to_folder
 
-KEY = ["nis_code", "quarter_end"]
-
 
 def price_to_rent(sales: DataFrame, leases: DataFrame, folder: str) -> StreamJob:
     """Upsert the ratio of each municipality and quarter whenever either stream adds a line to it.
@@ -16,17 +15,17 @@ def price_to_rent(sales: DataFrame, leases: DataFrame, folder: str) -> StreamJob
     The two streams feed one aggregate instead of a join. It keeps running means, so it does not
     matter which side comes first, and no quarter ever has to be closed.
     """
-    lines = _new_lines(sales, SALES).unionByName(_new_lines(leases, LEASES), allowMissingColumns=True)
-    ratios = (
-        lines.groupBy(KEY)
+    figures = (
+        _new_lines(sales, SALES)
+        .unionByName(_new_lines(leases, LEASES), allowMissingColumns=True)
+        .groupBy(AREA_QUARTER)
         .agg(F.avg("price_p50").alias("price_p50"), F.avg("rent_p50").alias("rent_p50"))
         .where(F.col("price_p50").isNotNull() & F.col("rent_p50").isNotNull())
-        .withColumn("price_to_rent_ratio", F.try_divide("price_p50", "rent_p50"))
     )
-    return upsert_to_folder(ratios, folder, KEY, ["quarter_end"])
+    return upsert_to_folder(with_ratio(figures), folder, AREA_QUARTER, ["quarter_end"])
 
 
 def _new_lines(lines: DataFrame, kind: Kind) -> DataFrame:
     identity = line_identity(lines)
-    usable = municipal(usable_lines(lines, kind)).select(*identity, *KEY, kind.median)
+    usable = municipal(usable_lines(lines, kind)).select(*identity, *AREA_QUARTER, kind.median)
     return first_sightings(usable, identity).drop(*identity)

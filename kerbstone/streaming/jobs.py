@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kerbstone.session import default_settings
 from kerbstone.sources import files
 from kerbstone.sources.lake import STREAM_LOG, Dataset
+from kerbstone.workspace import checkpointed
 
 # Without watermarks, state only grows, so it belongs on disk and not on the heap.
 STATE_SETTINGS = {
@@ -61,9 +62,9 @@ def append_to(stream: DataFrame, dataset: Dataset, checkpoint: str) -> StreamJob
     return StreamJob(dataset.spark, writer.option("path", dataset.path), checkpoint, dataset.read)
 
 
-def append_to_folder(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
-    """Append a stream to Parquet in ``<folder>/table``, with progress in ``<folder>/checkpoint``."""
-    table = Dataset(stream.sparkSession, f"{folder}/table", stream.schema, partition_by)
+def append_to_folder(stream: DataFrame, folder: str) -> StreamJob:
+    """Append a stream to ``<folder>/table``, with progress in ``<folder>/checkpoint``."""
+    table = Dataset(stream.sparkSession, f"{folder}/table", stream.schema, [])
     return append_to(stream, table, f"{folder}/checkpoint")
 
 
@@ -72,7 +73,11 @@ def upsert_to_folder(
 ) -> StreamJob:
     """Keep ``<folder>/table`` equal to a streaming aggregate, rewriting only changed partitions."""
     table = Dataset(updates.sparkSession, f"{folder}/table", updates.schema, partition_by)
-    return for_each_batch(updates, lambda batch, _: table.upsert(batch, key), folder, table.read)
+
+    def store(batch: DataFrame, _number: int) -> None:
+        table.upsert(checkpointed(batch), key)
+
+    return for_each_batch(updates, store, folder, table.read)
 
 
 def for_each_batch(
@@ -81,16 +86,8 @@ def for_each_batch(
     folder: str,
     result: Callable[[], DataFrame],
 ) -> StreamJob:
-    """Hand each batch, computed once, and its number to ``store``, which must be safe to repeat."""
-
-    def store_cached(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            store(batch, number)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(store_cached)
+    """Hand each batch and its number to ``store``, which must be safe to repeat."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(store)
     return StreamJob(stream.sparkSession, writer, f"{folder}/checkpoint", result)
 
 

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.text import decode_utf8
+from kerbstone.operators.ordering import spread
 from kerbstone.sources.lake import Dataset
 from kerbstone.streaming.brokers import Broker, publish_rows
 from kerbstone.streaming.jobs import StreamJob, first_sightings, for_each_batch, upsert_to_folder
+from kerbstone.workspace import checkpointed
 
 TOPIC = "topic_0_tutorial"
 PLACE = ["msg_partition", "msg_offset"]
+USER = ["bucket", "user_id"]
 
 
 def publish_purchases(purchases: DataFrame, broker: Broker, topic: str = TOPIC) -> None:
@@ -55,11 +58,12 @@ def latest_purchases(messages: DataFrame, folder: str, buckets: int = 16) -> Str
     table = Dataset(messages.sparkSession, f"{folder}/table", purchases.schema, ["bucket"])
 
     def store(batch: DataFrame, _number: int) -> None:
-        table.rewrite(batch, lambda stored: _latest(stored.unionByName(batch)), ["user_id"])
+        news = checkpointed(_latest(batch))
+        table.rewrite(news, lambda stored: spread(_latest(stored.unionByName(news)), USER))
 
     return for_each_batch(purchases, store, folder, lambda: table.read().drop("bucket"))
 
 
 def _latest(purchases: DataFrame) -> DataFrame:
     newest = F.max(F.struct("produced_at", *PLACE, "product")).alias("newest")
-    return purchases.groupBy("bucket", "user_id").agg(newest).select("bucket", "user_id", "newest.*")
+    return purchases.groupBy(USER).agg(newest).select(*USER, "newest.*")

@@ -28,9 +28,8 @@ def consume_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the purchase topic, and return the messages that could be decoded."""
     job = consumers.consume_decoded(_purchase_topic(spark, data_dir), new_folder(spark, "consumer"))
     decoded = job.drain().where(F.col("status") == consumers.OK)
-    return decoded.select(*purchases.PLACE, "key_text", "value_text", "printed_line").withColumnsRenamed(
-        {"key_text": "user_id", "value_text": "product"}
-    )
+    named = decoded.withColumnsRenamed({"key_text": "user_id", "value_text": "product"})
+    return named.select(*purchases.PLACE, "user_id", "product", "printed_line")
 
 
 def replay_consumer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(name)
     return connection
 
 
@@ -72,7 +73,7 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def data_files(folder: Path | str) -> dict[str, int]:
-    """The visible files below ``folder`` with their modification times, to tell what was rewritten."""
+    """The visible files below ``folder`` with their modification times."""
     root = Path(str(folder).removeprefix("file:"))
     return {
         str(path.relative_to(root)): path.stat().st_mtime_ns
