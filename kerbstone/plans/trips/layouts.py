@@ -7,11 +7,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from kerbstone import schemas
 from kerbstone.functions.times import within_days
+from kerbstone.operators.cleaning import cast_columns
 from kerbstone.plans.trips.questions import lacks_locations
-from kerbstone.schemas import DATE, schema
+from kerbstone.plans.trips.zones import ROUTE
+from kerbstone.schemas import DATE, FHV_TRIPS, LONG, schema
 from kerbstone.session import in_parallel
 from kerbstone.sources import files
 from kerbstone.sources.delimited import QUOTED
@@ -19,6 +21,9 @@ from kerbstone.sources.warehouse import Warehouse
 
 EXTERNAL_TABLE = "fhv_external"
 
+# Some files write ids like 264.0, which Spark reads as a decimal but not as an integer.
+CSV_COLUMNS = schema(FHV_TRIPS, **dict.fromkeys(ROUTE, T.DecimalType(19, 0)))
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -59,10 +64,8 @@ def load_from_lake(warehouse: Warehouse, pattern: str) -> DataFrame:
 
     Returns the same figures from each of the two tables, to show that they agree.
     """
-    external = warehouse.replace_external_table(
-        EXTERNAL_TABLE, pattern, schemas.FHV_TRIPS, "csv", QUOTED
-    )
-    plain = PLAIN.store(warehouse, external)
+    external = warehouse.replace_external_table(EXTERNAL_TABLE, pattern, CSV_COLUMNS, "csv", QUOTED)
+    plain = PLAIN.store(warehouse, cast_columns(external, dict.fromkeys(ROUTE, LONG)))
     figures = [
         F.count("*").alias("trips"),
         F.count_distinct(F.nullif("affiliated_base_number", F.lit(""))).alias("affiliated_bases"),

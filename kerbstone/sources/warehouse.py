@@ -1,5 +1,6 @@
 """Named tables and views in Spark's catalog, stored as Parquet."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -21,8 +22,8 @@ TABLE_COLUMN = "table_name"
 class Warehouse:
     """One catalog database whose tables lie in ``<location>/table_name=<name>``.
 
-    That layout lets a single job write many tables. It also lets a session without a lasting
-    metastore find the tables of earlier sessions again. Names ignore letter case.
+    That layout lets a single job write many tables. Table definitions are kept beside the data, so
+    that a later session finds the tables even without a lasting metastore. Names ignore case.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str) -> None:
@@ -59,15 +60,13 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether a table or view of this name exists."""
-        return self._in_catalog(name) or files.exists(self.spark, self.folder(name))
+        return self._in_catalog(name) or files.exists(self.spark, self._definition(name))
 
     def attach(self, name: str) -> str:
         """Let the catalog know a table that an earlier session stored; return its full name."""
-        folder = self.folder(name)
-        if not self._in_catalog(name) and files.exists(self.spark, folder):
-            listing = self.spark.read.format("binaryFile").load(folder)
-            partition_by = listing.drop("content", *files.LISTING.names).columns
-            self._register(name, self.spark.read.parquet(folder).schema, partition_by)
+        if not self._in_catalog(name) and files.exists(self.spark, self._definition(name)):
+            saved = json.loads(files.read_text(self.spark, self._definition(name)))
+            self._register(name, T.StructType.fromJson(saved["columns"]), saved["partition_by"])
         return self.identifier(name)
 
     def table(self, name: str) -> DataFrame:
@@ -81,12 +80,10 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, creating it if needed. Appending twice stores them twice."""
-        self.attach(name)
-        writer = rows.write.format("parquet").mode("append")
-        if self._in_catalog(name):
-            columns = self.spark.catalog.listColumns(self.identifier(name))
-            writer = writer.partitionBy([column.name for column in columns if column.isPartition])
-        writer.saveAsTable(self.identifier(name), path=self.folder(name))
+        if self.has(name):
+            rows.select(self.table(name).columns).write.insertInto(self.identifier(name))
+        else:
+            self.replace_table(name, rows)
 
     def replace_table(
         self,
@@ -109,6 +106,7 @@ class Warehouse:
             partitionOverwriteMode="static",
             maxRecordsPerFile=MAX_ROWS_PER_FILE,
         )
+        self._save_definition(name, rows.schema, partition_by)
         return self.table(name)
 
     def replace_partitions(
@@ -123,11 +121,13 @@ class Warehouse:
         rows = rows.withColumn(TABLE_COLUMN, F.lower(TABLE_COLUMN))
         scope = [(name.lower(), *values) for name, *values in scope]
         everything = Dataset(self.spark, self.location, rows.schema, [TABLE_COLUMN, *partition_by])
-        untouched = set(self.stored_tables()) - {name for name, *_ in scope}
         everything.replace_partitions(rows, scope)
         columns = rows.drop(TABLE_COLUMN).schema
-        for name in set(self.stored_tables()) - untouched:
-            self._register(name, columns, partition_by)
+        replaced = {name for name, *_ in scope}
+        for name in self.stored_tables():
+            if name in replaced or not self.has(name):
+                self._save_definition(name, columns, partition_by)
+                self._register(name, columns, partition_by)
 
     def replace_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a view from SQL text and return it."""
@@ -155,6 +155,13 @@ class Warehouse:
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.identifier(name))
 
+    def _definition(self, name: str) -> str:
+        return f"{self.location}/_definitions/{name.lower()}.json"
+
+    def _save_definition(self, name: str, columns: T.StructType, keys: Sequence[str]) -> None:
+        definition = {"columns": columns.jsonValue(), "partition_by": list(keys)}
+        files.write_text(self.spark, self._definition(name), json.dumps(definition))
+
     def _register(self, name: str, columns: T.StructType, partition_by: Sequence[str]) -> None:
         table = self.identifier(name)
         keys = ", ".join(map(quote_name, partition_by))

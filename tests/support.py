@@ -3,14 +3,48 @@
 import datetime as dt
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from kerbstone.sources.database import Database
 from kerbstone.sources.inputs import TABLES, local_frame
+from kerbstone.sources.warehouse import Warehouse
+from kerbstone.workspace import unique_name
+
+
+class Stopped(Exception):
+    """Stands for an application that ends in the middle of a job."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, when: Callable | None = None) -> Iterator[None]:
+    """Expect the block to be stopped by any call of ``method``, or one that ``when`` picks."""
+    original = getattr(owner, method)
+
+    def stop(*arguments):
+        if when is None or when(*arguments):
+            raise Stopped
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, method, stop)
+        yield
+
+
+def new_warehouse(spark: SparkSession, folder: Path) -> Warehouse:
+    """A warehouse in ``folder`` of which the catalog knows nothing yet."""
+    return Warehouse(spark, unique_name("test"), str(folder))
+
+
+def embedded_database(spark: SparkSession) -> Database:
+    """An empty database inside this process."""
+    return Database(spark, f"jdbc:derby:memory:{unique_name('test')};create=true", connections=4)
 
 
 def data_folder(name: str) -> str:
@@ -72,6 +106,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_metric(rows: DataFrame, name: str) -> int:
+    """Run a plain scan, and return what Spark measured for it."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply(name).value()
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """The visible files below ``folder`` with their modification times."""
     root = Path(str(folder).removeprefix("file:"))
