@@ -15,11 +15,13 @@ from kerbstone.plans.housing.monthly import run_month
 from kerbstone.plans.models import build
 from kerbstone.plans.trips.database import load_database
 from kerbstone.plans.trips.lake import TripLake, append_months
+from kerbstone.plans.trips.raw_csv import quarantine_bad_lines
 from kerbstone.plans.trips.services import SERVICES
 from kerbstone.schemas import FHV_TRIPS, PURCHASES
 from kerbstone.session import build_session
 from kerbstone.sources.archives import list_releases
 from kerbstone.sources.database import Database
+from kerbstone.sources.delimited import read_lines
 from kerbstone.sources.downloads import fetch_files
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming import consumers, purchases
@@ -43,7 +45,7 @@ OPTIONS = {
     "months": {"nargs": "+", "type": int, "choices": range(1, 13), "metavar": "MONTH"},
     "source": {"required": True, "help": "file or folder to read"},
     "zones": {"required": True, "help": "CSV file of the zone lookup"},
-    "quarantine": {"required": True, "help": "folder for trips with bad times"},
+    "quarantine": {"required": True, "help": "folder for the rows that are set aside"},
     "strict": {"action": "store_true", "help": "fail on a bad time instead of quarantining it"},
     "test-run": {"action": "store_true", "help": "build the models from 100 trips only"},
     "url": {"required": True, "help": "JDBC address"},
@@ -88,6 +90,12 @@ def trips_to_database(spark: SparkSession, args: Arguments) -> int:
     return _report(load_database(database, args.source, args.zones, args.quarantine, service))
 
 
+def check_csv(spark: SparkSession, args: Arguments) -> int:
+    """Quarantine the lines of raw for-hire CSV files that do not fit the trip schema."""
+    bad_lines = quarantine_bad_lines(read_lines(spark, args.source), args.quarantine)
+    return _report(bad_lines.groupBy("reason").count(), F.col("count") > 0)
+
+
 def build_models(spark: SparkSession, args: Arguments) -> int:
     """Build the dimensional model from for-hire trips in Parquet, and check it."""
     warehouse = _warehouse(spark, args)
@@ -121,6 +129,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     trips_to_lake: ("source", "lake", "service", "year", "months", "strict"),
     trips_to_table: ("lake", *WAREHOUSE, "service", "year", "months"),
     trips_to_database: ("source", "zones", "quarantine", "service", "url", "properties"),
+    check_csv: ("source", "quarantine"),
     build_models: ("source", "zones", *WAREHOUSE, "test-run"),
     publish: ("source", "topic", "topic-folder", "properties"),
     consume: ("output", "topic", "topic-folder", "properties", "reset", "follow"),

@@ -7,22 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbstone.functions.numbers import without_zero_fraction
+from kerbstone.functions.quoting import column, quote_name
 from kerbstone.functions.text import is_missing_text
 
 
-def quote_name(name: str) -> str:
-    """``name`` as an identifier in Spark SQL."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots."""
-    return F.col(quote_name(name))
-
-
 def fields(rows: DataFrame, columns: Sequence[str] | None = None) -> T.StructType:
-    """The fields of ``columns``, or of all columns."""
-    return rows.schema if columns is None else rows.select(*map(column, columns)).schema
+    """The fields of ``columns``, named in any letter case, or of all columns."""
+    if columns is None:
+        return rows.schema
+    by_name = {field.name.lower(): field for field in rows.schema}
+    return T.StructType([by_name[name.lower()] for name in columns])
 
 
 def is_missing(field: T.StructField, marks: Sequence[str] = ()) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.operators.cleaning import column
+from kerbstone.functions.quoting import column
 
 BROADCAST_LIMIT_SETTING = "spark.kerbstone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024

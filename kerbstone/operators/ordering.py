@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbstone.operators.cleaning import column
+from kerbstone.functions.quoting import column
 from kerbstone.session import shuffle_partitions
 from kerbstone.workspace import checkpointed
 

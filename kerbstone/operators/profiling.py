@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import finite_or_null, nan_to_null
-from kerbstone.operators.cleaning import column, is_missing
+from kerbstone.functions.quoting import column
+from kerbstone.operators.cleaning import is_missing
 from kerbstone.operators.ordering import SlicedGroups
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}

@@ -92,9 +92,9 @@ class Selection:
 EVERYTHING = Selection()
 
 
-def stamp(rows: DataFrame) -> DataFrame:
-    """Add ``dataset`` and ``quarter_end`` from ``source_file``, skipping files named otherwise."""
-    name = F.col("source_file")
+def stamp(rows: DataFrame, file_name: str = "source_file") -> DataFrame:
+    """Add ``dataset`` and ``quarter_end`` from the file's name, skipping files named otherwise."""
+    name = F.col(file_name)
     return (
         rows.withColumn("quarter_end", computed_once(_file_date(name)))
         .withColumn("dataset", F.substring_index(name, "_", 1))

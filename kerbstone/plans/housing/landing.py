@@ -1,4 +1,4 @@
-"""Following the releases of the housing archives: what each holds, and what it changes."""
+"""A landing table that follows the housing archives as they are released again."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators.joins import broadcast_if_small
 from kerbstone.operators.ordering import SlicedGroups
 from kerbstone.plans.housing.datasets import archive_period, is_dataset_file
-from kerbstone.plans.housing.lines import SEPARATOR
+from kerbstone.plans.housing.inventory import dataset_members
 from kerbstone.schemas import LONG, TEXT, TIME, schema
 from kerbstone.sources.archives import (
     RELEASE_KEY,
@@ -30,29 +30,6 @@ RELEASE_LOG = schema(
 )
 
 
-def member_report(releases: DataFrame) -> DataFrame:
-    """One row per member of every release, or one ``unreadable`` row for a broken release.
-
-    Dataset files have status ``read`` and the size of their header and body; others are
-    ``skipped``.
-    """
-    unreadable = F.col("sha256").isNull()
-    members = (
-        inspect_releases(releases)
-        .select(*RELEASE_KEY, "sha256", F.inline_outer("members"))
-        .where(unreadable | F.col("member_name").isNotNull())
-    )
-    wanted = is_dataset_file(F.col("member_name"))
-    return members.select(
-        *RELEASE_KEY,
-        "member_name",
-        F.when(unreadable, "unreadable").when(wanted, "read").otherwise("skipped").alias("status"),
-        "size_bytes",
-        F.when(wanted, F.size(F.split("header", SEPARATOR))).alias("header_fields"),
-        F.when(wanted, F.col("data_lines")).alias("data_lines"),
-    )
-
-
 class LandingTable:
     """The raw lines of each archive's latest intact release, with a log of every release applied.
 
@@ -111,16 +88,15 @@ class LandingTable:
         return history.withColumns(decisions).select(*RELEASE_LOG.names, "is_new")
 
     def _replace_archives(self, releases: DataFrame, winners: DataFrame) -> None:
-        members = winners.select(*RELEASE_KEY, F.inline("members"))
-        wanted = members.where(is_dataset_file(F.col("member_name")))
-        blocks = read_blocks(releases, wanted, self._shelf()).withColumn("shelf", self._shelf())
+        shelf = self._shelf()
+        blocks = read_blocks(releases, dataset_members(winners), shelf).withColumn("shelf", shelf)
         lines = block_lines(blocks).select(self.lines.columns.names)
         archives = broadcast_if_small(winners.select("archive_name"))
 
         def replaced(stored: DataFrame) -> DataFrame:
             return stored.join(archives, "archive_name", "left_anti").unionByName(lines)
 
-        self.lines.rewrite(winners.withColumn("shelf", self._shelf()), replaced)
+        self.lines.rewrite(winners.withColumn("shelf", shelf), replaced)
 
     def _shelf(self) -> Column:
         name = F.col("archive_name")

@@ -1,11 +1,12 @@
 """Which lines of the housing files count: parsing them, and keeping the usable ones."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kerbstone.functions.numbers import PLAIN_NUMBER_PATTERN
 from kerbstone.functions.text import MISSING_MARKS, matches, split_fields
@@ -24,35 +25,36 @@ PRIVATE_SALE = "VENTEIMMEUB"
 LINE_IDENTITY = ("archive_name", "source_file", "source_row")
 
 
-def parse_blocks(blocks: DataFrame, kind: Kind) -> DataFrame:
-    """The complete lines of archive members, with ``archive_name`` and the kind's typed columns.
+def judge_blocks(blocks: DataFrame, kind: Kind) -> DataFrame:
+    """The stamped lines of archive members, split into ``fields``, with a ``fault`` or null.
+
+    The first that applies of ``field_count`` (not that of the header), ``missing_field`` and
+    ``bad_figure`` (such as ``<5``) is the fault.
 
     A column goes by its header name, which is its own name in any case and without underscores:
-    ``NISCode`` is ``nis_code``. A text column that the header lacks is null. A line is dropped if
-    it has another number of fields than the header, a missing field, or a figure like ``<5``.
+    ``NISCode`` is ``nis_code``. Names and headers are looked at once per block, not per line.
     """
-    wanted = [field for field in kind.columns if field.name not in LINE_IDENTITY]
     header = F.split(F.lower("header"), SEPARATOR)
-    places = (F.array_position(header, field.name.replace("_", "")) - 1 for field in wanted)
-    layout = {"width": F.size(header), "places": F.array(*places).cast("array<int>")}
-    lines = block_lines(blocks.withColumns(layout)).withColumn(
-        "fields", split_fields(F.col("line_text"), SEPARATOR)
+    header_names = F.lit([field.name.replace("_", "") for field in _file_columns(kind)])
+    places = F.transform(header_names, lambda name: F.array_position(header, name).cast("int") - 1)
+    laid_out = stamp(blocks, "member_name").withColumns({"width": F.size(header), "places": places})
+    figures = (text for field, text in _texts(kind) if field.dataType == DOUBLE)
+    are_plain = reduce(operator.and_, (matches(text, PLAIN_NUMBER_PATTERN) for text in figures))
+    fault = (
+        F.when(F.size("fields") != F.col("width"), "field_count")
+        .when(F.arrays_overlap("fields", F.lit(list(MISSING_MARKS))), "missing_field")
+        .when(~F.coalesce(are_plain, F.lit(False)), "bad_figure")
     )
-    texts = [F.get("fields", F.col("places")[index]) for index in range(len(wanted))]
-    rules = [
-        F.size("fields") == F.col("width"),
-        ~F.arrays_overlap("fields", F.lit(list(MISSING_MARKS))),
-        *(
-            matches(text, PLAIN_NUMBER_PATTERN)
-            for text, field in zip(texts, wanted)
-            if field.dataType == DOUBLE
-        ),
-    ]
-    return lines.where(reduce(operator.and_, rules)).select(
-        "archive_name",
-        F.col("member_name").alias("source_file"),
-        "source_row",
-        *(text.try_cast(field.dataType).alias(field.name) for text, field in zip(texts, wanted)),
+    lines = block_lines(laid_out).withColumn("fields", split_fields(F.col("line_text"), SEPARATOR))
+    return lines.withColumn("fault", fault)
+
+
+def parse_blocks(blocks: DataFrame, kind: Kind) -> DataFrame:
+    """The lines that :func:`judge_blocks` finds faultless, typed. An absent column is null."""
+    typed = (text.try_cast(field.dataType).alias(field.name) for field, text in _texts(kind))
+    kept = judge_blocks(blocks, kind).where(F.col("fault").isNull())
+    return kept.withColumnRenamed("member_name", "source_file").select(
+        *LINE_IDENTITY, *typed, "dataset", "quarter_end"
     )
 
 
@@ -96,3 +98,13 @@ def without_reloads(lines: DataFrame, *columns: str) -> DataFrame:
     Two equal lines of one file both stay. No other column is shuffled.
     """
     return lines.select(*line_identity(lines), *columns).distinct()
+
+
+def _file_columns(kind: Kind) -> list[T.StructField]:
+    return [field for field in kind.columns if field.name not in LINE_IDENTITY]
+
+
+def _texts(kind: Kind) -> Iterator[tuple[T.StructField, Column]]:
+    """Each column of the files with its text in a judged line."""
+    for index, field in enumerate(_file_columns(kind)):
+        yield field, F.expr(f"get(fields, places[{index}])")

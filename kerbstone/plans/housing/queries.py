@@ -8,13 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.plans.housing import dashboard, estimates, quality
+from kerbstone.plans.housing import dashboard, estimates, inventory, quality
 from kerbstone.plans.housing.datasets import KINDS, LEASES, MUNICIPALITY, SALES, Kind, Selection
 from kerbstone.plans.housing.lake import HousingLake, append_clean_csv
+from kerbstone.plans.housing.landing import LandingTable
 from kerbstone.plans.housing.lines import usable_lines
 from kerbstone.plans.housing.monthly import run_month
 from kerbstone.plans.housing.ratios import build_ratio_tables
-from kerbstone.plans.housing.releases import LandingTable, member_report
 from kerbstone.plans.housing.tables import TABLE_SUFFIX, load_tables, read_tables, store_clustered
 from kerbstone.session import in_parallel
 from kerbstone.sources.delimited import read_csv
@@ -70,7 +70,17 @@ def release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every release holds."""
-    return member_report(_releases(spark, data_dir))
+    return inventory.member_report(_releases(spark, data_dir))
+
+
+def archive_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broken releases, and the members that the current ones lack."""
+    return inventory.release_problems(inventory.take_stock(_releases(spark, data_dir)))
+
+
+def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of the archives never reach the lake, and why."""
+    return inventory.cleaning_losses(_releases(spark, data_dir))
 
 
 def leases_to_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kerbstone.functions.numbers import nan_to_null
 from kerbstone.plans.trips.services import ACCEPTED, Service, accepted, quarantined, screen
 from kerbstone.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
+from kerbstone.session import local_frame
 from kerbstone.sources.delimited import CsvDrop
-from kerbstone.sources.inputs import local_frame
 from kerbstone.sources.lake import GZIP, Dataset
 from kerbstone.sources.ledger import Ledger
 from kerbstone.sources.warehouse import TABLE_COLUMN, Warehouse

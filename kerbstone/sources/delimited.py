@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from kerbstone.functions.text import scanned_file_name
 from kerbstone.operators.cleaning import cast_columns
 from kerbstone.operators.ordering import SlicedGroups
+from kerbstone.operators.profiling import column_profile
 from kerbstone.schemas import TEXT, schema
 from kerbstone.sources import files
 from kerbstone.sources.inputs import BYTES_PER_BATCH
@@ -52,6 +53,12 @@ def read_csv(
     return _typed(reader.schema(_integers_as_text(columns)).load(paths), columns)
 
 
+def profile_csv(spark: SparkSession, paths: str | Sequence[str], **options: str) -> DataFrame:
+    """A first look at unknown CSV files: each column's inferred type and its missing values."""
+    profile = column_profile(read_csv(spark, paths, **options)).drop("missing_after")
+    return profile.withColumnRenamed("missing_before", "missing")
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "append", **options: str) -> None:
     """Write UTF-8 CSV files, each with one header, that :func:`read_csv` reads without loss."""
     rows.write.mode(mode).options(**{**LOSSLESS, **options}).csv(path)

@@ -6,12 +6,14 @@ PySpark has no public file system API, so this is the only module that calls int
 import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbstone.schemas import BINARY, LONG, TEXT, schema
+from kerbstone.session import local_frame
 from kerbstone.workspace import unique_name
 
 LISTING = schema(path=TEXT, modificationTime=T.TimestampType(), length=LONG)
@@ -37,10 +39,24 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]:
-    """The numbers of the subfolders named ``<label>=<number>``."""
-    names = (name.partition("=") for name in children(spark, folder))
-    return sorted(int(number) for name, _, number in names if name == label)
+def labelled_children(spark: SparkSession, folder: str, label: str) -> dict[str, str]:
+    """The entries of ``folder`` named ``<label>=<value>``, as a map from value to path."""
+    return {
+        unquote(name.partition("=")[2]): f"{folder}/{name}"
+        for name in children(spark, folder)
+        if name.startswith(f"{label}=")
+    }
+
+
+def last_number(spark: SparkSession, folder: str, label: str) -> int:
+    """The highest number among the entries named ``<label>=<number>``, or 0."""
+    return max(map(int, labelled_children(spark, folder, label)), default=0)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes stored at or below ``path``."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -85,6 +101,8 @@ def staging_folder(spark: SparkSession, parent: str, marker: str) -> Iterator[st
 
 def list_files(spark: SparkSession, path: str, partitions: T.StructType = schema()) -> DataFrame:
     """Path, modification time, length and partition values of the data files; none is opened."""
+    if partitions and not labelled_children(spark, path, partitions.names[0]):
+        return local_frame(spark, [], schema(LISTING, partitions))
     columns = schema(LISTING, schema(content=BINARY), partitions)
     return spark.read.format("binaryFile").schema(columns).load(path).drop("content")
 

@@ -1,11 +1,7 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from kerbstone import schemas
 from kerbstone.schemas import TEXT, schema
@@ -50,9 +46,3 @@ def stream_parquet(
     reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", bytes_per_batch)
     # Only as a pattern does the file source accept a single file, or a folder that is yet to come.
     return reader.parquet(files.as_pattern(files.qualified(spark, path)))
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: T.StructType) -> DataFrame:
-    """A short list, such as job parameters, as a frame that needs no Python worker to read."""
-    records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

@@ -2,16 +2,15 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kerbstone.functions.quoting import quote_text
 from kerbstone.operators.ordering import spread
-from kerbstone.schemas import LONG, schema
+from kerbstone.session import local_frame
 from kerbstone.sources import files
-from kerbstone.sources.inputs import local_frame
 
 GZIP = {"compression": "gzip"}
 MAX_ROWS_PER_FILE = 20_000_000
@@ -21,9 +20,10 @@ _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
 
-def among(columns: Sequence[Column | str], combinations: Iterable[Sequence]) -> Column:
-    """Whether the columns hold one of the listed combinations. On partition columns it prunes."""
-    return F.concat_ws("/", *columns).isin(["/".join(map(str, values)) for values in combinations])
+def among(columns: Sequence[str], combinations: Iterable[Sequence]) -> Column:
+    """Whether ``columns``, given as SQL, hold one of the combinations. It prunes partitions."""
+    listed = ", ".join(quote_text("/".join(map(str, values))) for values in combinations)
+    return F.expr(f"concat_ws('/', {', '.join(columns)}) IN ({listed})" if listed else "false")
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,6 @@ class Dataset:
     def versions(self) -> DataFrame:
         """Each partition with a ``version`` that changes whenever the partition is written."""
         keys = T.StructType([self.columns[name] for name in self.partition_by])
-        if not files.exists(self.spark, self.path):
-            return local_frame(self.spark, [], schema(keys, version=LONG))
         listing = files.list_files(self.spark, self.path, keys)
         return listing.groupBy(*self.partition_by).agg(files.listing_version())
 
@@ -127,10 +125,9 @@ class Dataset:
         found = {(): self.path} if prefixes else {}
         for depth, name in enumerate(self.partition_by, start=1):
             below = {
-                (*values, unquote(child.partition("=")[2])): f"{folder}/{child}"
+                (*values, value): child
                 for values, folder in found.items()
-                for child in files.children(self.spark, folder)
-                if child.startswith(f"{name}=")
+                for value, child in files.labelled_children(self.spark, folder, name).items()
             }
             wanted = {prefix[:depth] for prefix in prefixes}
             found = {

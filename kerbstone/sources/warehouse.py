@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.operators.cleaning import quote_name
+from kerbstone.functions.quoting import quote_name, quote_text
 from kerbstone.operators.ordering import spread
 from kerbstone.schemas import schema
+from kerbstone.session import local_frame
 from kerbstone.sources import files
-from kerbstone.sources.inputs import local_frame
 from kerbstone.sources.lake import MAX_ROWS_PER_FILE, Dataset
 from kerbstone.workspace import shared_folder, unique_name
 
@@ -32,7 +32,7 @@ class Warehouse:
         self.location = files.qualified(spark, location)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} "
-            f"LOCATION {_literal(self.location)}"
+            f"LOCATION {quote_text(self.location)}"
         )
 
     @classmethod
@@ -55,8 +55,7 @@ class Warehouse:
 
     def stored_tables(self) -> list[str]:
         """The lower-case names of the tables stored here."""
-        folders = (name.partition("=") for name in files.children(self.spark, self.location))
-        return [name for label, _, name in folders if label == TABLE_COLUMN]
+        return list(files.labelled_children(self.spark, self.location, TABLE_COLUMN))
 
     def has(self, name: str) -> bool:
         """Whether a table or view of this name exists."""
@@ -168,7 +167,7 @@ class Warehouse:
         layout = f"PARTITIONED BY ({keys})" if keys else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({schema(columns).toDDL()}) USING parquet "
-            f"{layout} LOCATION {_literal(self.folder(name))}"
+            f"{layout} LOCATION {quote_text(self.folder(name))}"
         )
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
@@ -183,7 +182,3 @@ def sql_over_views(
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return spark.sql(query, args=dict(args or {}))
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

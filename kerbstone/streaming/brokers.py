@@ -101,6 +101,17 @@ def publish_rows(rows: DataFrame, broker: Broker, topic: str, key: str, value: s
     broker.publish(topic, rows.select(*encoded).toDF("msg_key", "msg_value"))
 
 
+def delivery_report(messages: DataFrame) -> DataFrame:
+    """Per topic and partition of stored deliveries: messages, redeliveries and skipped offsets."""
+    offsets = messages.groupBy("topic", "msg_partition", "msg_offset").count()
+    span = F.max("msg_offset") - F.min("msg_offset") + 1
+    return offsets.groupBy("topic", "msg_partition").agg(
+        F.count("*").alias("messages"),
+        (F.sum("count") - F.count("*")).alias("redeliveries"),
+        (span - F.count("*")).alias("skipped_offsets"),
+    )
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source as messages."""
     columns = ["topic", "partition", "offset", utc_time(F.col("timestamp")), "key", "value"]

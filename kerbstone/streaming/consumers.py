@@ -50,7 +50,7 @@ def consume(messages: DataFrame, folder: str, reset: bool = False) -> StreamJob:
     ``reset`` begins a new *pass* from the earliest message. Each pass has its own progress and
     output, so earlier output stays intact, and later starts go on from the newest pass.
     """
-    latest = max(files.numbered_children(messages.sparkSession, folder, "pass"), default=0)
+    latest = files.last_number(messages.sparkSession, folder, "pass")
     number = latest + 1 if reset or not latest else latest
     return append_to_folder(messages, f"{folder}/pass={number}")
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbstone.session import default_settings
+from kerbstone.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from kerbstone.sources import files
 from kerbstone.sources.lake import STREAM_LOG, Dataset
 from kerbstone.workspace import checkpointed
@@ -48,7 +48,8 @@ class StreamJob:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        with default_settings(self.spark, STATE_SETTINGS):
+        settings = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+        with default_settings(self.spark, settings):
             return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 

@@ -11,7 +11,7 @@ from kerbstone.plans.trips.lake import TripLake
 from kerbstone.plans.trips.services import GREEN
 from kerbstone.sources.inputs import read_table, stream_table, table_path
 from kerbstone.streaming import consumers, housing, purchases, trips
-from kerbstone.streaming.brokers import FolderBroker
+from kerbstone.streaming.brokers import FolderBroker, delivery_report
 from kerbstone.workspace import new_folder
 
 
@@ -56,6 +56,11 @@ def message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.audit(_broker(spark, data_dir).subscribe(), new_folder(spark, "audit")).drain()
 
 
+def topic_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redeliveries and gaps in every partition of every topic."""
+    return delivery_report(_broker(spark, data_dir).read())
+
+
 def product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and buyers per day and product."""
     folder = new_folder(spark, "product_counts")

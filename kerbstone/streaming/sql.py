@@ -43,6 +43,13 @@ MESSAGE_AUDIT = f"""{DELIVERIES}
 SELECT topic, status, count(*) AS deliveries FROM deliveries GROUP BY ALL
 """
 
+DELIVERY_REPORT = """
+SELECT topic, msg_partition, count(DISTINCT msg_offset) AS messages,
+       count(*) - messages AS redeliveries,
+       max(msg_offset) - min(msg_offset) + 1 - messages AS skipped_offsets
+FROM topic_messages GROUP BY topic, msg_partition
+"""
+
 PRODUCT_COUNTS = f"""{DELIVERIES}
 SELECT produced_at::DATE AS purchase_date, product,
        count(DISTINCT (msg_partition, msg_offset)) AS messages, count(DISTINCT msg_key) AS buyers

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from kerbstone.session import local_frame
 from kerbstone.sources.database import Database
-from kerbstone.sources.inputs import TABLES, local_frame
+from kerbstone.sources.inputs import TABLES
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.workspace import unique_name
 

@@ -49,6 +49,13 @@ def test_green_trips_to_a_table_and_a_database(run, spark, tmp_path):
     assert database.count("green_taxi_data") == 1
 
 
+def test_bad_csv_lines_are_quarantined(run, spark, tmp_path):
+    (tmp_path / "july.csv").write_text("header\n,,,,,,\nB1,cut\n")
+    assert run("check-csv --source @/july.csv --quarantine @/bad") == 1
+    quarantine = spark.read.parquet(f"{tmp_path}/bad")
+    assert tuples(quarantine) == [("july.csv", 14, "too_few_fields", "B1,cut")]
+
+
 def test_a_failed_model_check_sets_the_exit_code(run, spark, tmp_path):
     write_month(tmp_path / "csv", FHV, 1, [{"pu_location_id": 1, "do_location_id": 2}])
     assert run("trips-to-lake --source @/csv --lake @/lake --service fhv --year 2019") == 0

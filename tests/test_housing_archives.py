@@ -3,7 +3,7 @@
 import io
 import re
 import zipfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import fmean
 
 import pyarrow.parquet as pq
@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstone.plans.housing import queries
+from kerbstone.plans.housing.datasets import KINDS
 from kerbstone.schemas import ARCHIVE_RELEASES
 from kerbstone.sources import archives
 from tests.odd_rows import zip_of
@@ -39,20 +40,31 @@ def read_releases(data_dir):
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
-def kept_lines(releases):
-    current = {name: unzip(content) for name, _, content in releases if unzip(content) is not None}
-    for archive, members in current.items():
+def current_releases(releases):
+    opened = ((name, time, unzip(content)) for name, time, content in releases)
+    return {name: (time, members) for name, time, members in opened if members is not None}
+
+
+def outcome(header, values):
+    figures = [value for key, value in zip(header, values) if re.search(r"(Number|P\d\d)$", key)]
+    if len(values) != len(header):
+        return "field_count"
+    if {"", "NA", "N/A", "NaN", "null", "NULL"} & set(values):
+        return "missing_field"
+    return "kept" if all(re.fullmatch(r"-?\d+(\.\d+)?", text) for text in figures) else "bad_figure"
+
+
+def judged_lines(releases):
+    for archive, (_, members) in current_releases(releases).items():
         for name in filter(None, map(MEMBER.fullmatch, members)):
             header, lines = header_and_lines(members[name[0]])
-            for row, line in enumerate(lines):
-                fields = dict(zip(header, line.split(";")))
-                figures = [fields[key] for key in fields if re.search(r"(Number|P\d\d)$", key)]
-                if (
-                    line.count(";") + 1 == len(header)
-                    and not {"", "NA", "N/A", "NaN", "null", "NULL"} & set(fields.values())
-                    and all(re.fullmatch(r"-?\d+(\.\d+)?", figure) for figure in figures)
-                ):
-                    yield archive, name, day("-".join(name.groups()[3:])), row, fields
+            date = day("-".join(name.groups()[3:]))
+            for row, values in enumerate(line.split(";") for line in lines):
+                yield outcome(header, values), archive, name, date, row, dict(zip(header, values))
+
+
+def kept_lines(releases):
+    return [line for result, *line in judged_lines(releases) if result == "kept"]
 
 
 def deals_and_median(fields):
@@ -79,6 +91,24 @@ def test_member_report(spark, odd_tables, releases):
     assert_rows(queries.archive_member_report(spark, odd_tables), expected)
 
 
+def test_problems(spark, odd_tables, releases):
+    expected = [(*key, "unreadable", None) for *key, content in releases if unzip(content) is None]
+    for archive, (time, members) in current_releases(releases).items():
+        for kind in KINDS:
+            if archive.startswith(kind.name):
+                date = archive.split("_")[1]
+                names = {f"{kind.dataset(level)}_{date}.csv" for level in kind.levels}
+                expected += [(archive, time, "absent", name) for name in names - set(members)]
+    assert_rows(queries.archive_problems(spark, odd_tables), expected)
+
+
+def test_cleaning_losses(spark, odd_tables, releases):
+    lines = judged_lines(releases)
+    counts = Counter((name[1], date, result) for result, _, name, date, *_ in lines)
+    assert len({result for *_, result in counts}) == 4
+    assert_rows(queries.cleaning_losses(spark, odd_tables), [(*key, counts[key]) for key in counts])
+
+
 def test_lake_content(spark, odd_tables, releases):
     expected = [
         (archive, name[1], date, row, line["NISCode"], line["NameFre"], *deals_and_median(line))
@@ -124,7 +154,7 @@ def test_one_huge_member_is_numbered_throughout_and_shared_among_tasks(spark):
     text = "header\r\n" + "".join(f"{number:<999}é\r\n\r\n" for number in range(count))
     release = frame(spark, ARCHIVE_RELEASES, [("a.zip", at("2020-01-01"), zip_of({"a.csv": text}))])
     members = archives.inspect_releases(release).select(*archives.RELEASE_KEY, F.inline("members"))
-    lines = archives.block_lines(archives.read_blocks(release, members, F.col("member_name")))
+    lines = archives.block_lines(archives.read_blocks(release, members))
     is_right = F.col("line_text") == F.concat(F.rpad("source_row", 999, " "), F.lit("é"))
     sizes = tuples(lines.where(is_right).groupBy(F.spark_partition_id()).count(), "count")
     assert sum(size for (size,) in sizes) == count

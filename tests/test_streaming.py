@@ -24,6 +24,10 @@ def forget_last_commit(checkpoint):
         (checkpoint / "commits" / name).unlink(missing_ok=True)
 
 
+def purchase_topic(messages):
+    return messages.where(F.col("topic") == purchases.TOPIC)
+
+
 @pytest.fixture
 def run_in_pieces(spark, odd_tables, tmp_path):
     """Feed shuffled halves of tables to a job, restarting it in between and retrying a batch."""
@@ -57,12 +61,13 @@ def test_product_counts(run_in_pieces, odd_tables, tmp_path, spark):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_latest_purchases(run_in_pieces, odd_tables):
-    latest = run_in_pieces(
-        lambda messages, folder: purchases.latest_purchases(purchase_topic(messages), folder, 3),
-        "topic_messages",
-    )
-    assert_matches_sql(latest, sql.LATEST_PURCHASES, odd_tables)
+@pytest.mark.parametrize(("merge_share", "merges"), [(0.25, 3), (100, 1)])
+def test_latest_purchases(run_in_pieces, odd_tables, tmp_path, merge_share, merges):
+    def job(messages, folder):
+        return purchases.latest_purchases(purchase_topic(messages), folder, merge_share)
+
+    assert_matches_sql(run_in_pieces(job, "topic_messages"), sql.LATEST_PURCHASES, odd_tables)
+    assert len(data_files(tmp_path / "job" / "merges")) == merges
 
 
 def test_price_to_rent(run_in_pieces, odd_tables):
@@ -91,10 +96,6 @@ def test_audit(run_in_pieces, odd_tables, spark, tmp_path):
     assert_matches_sql(failed.distinct(), expected, odd_tables)
 
 
-def purchase_topic(messages):
-    return messages.where(F.col("topic") == purchases.TOPIC)
-
-
 def test_arriving_csv_files_reach_the_lake_or_quarantine_once(spark, tmp_path):
     source, lake = tmp_path / "source", TripLake(spark, f"{tmp_path}/lake", GREEN)
 
