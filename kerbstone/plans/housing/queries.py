@@ -55,9 +55,8 @@ def price_to_rent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three stages on the archives and return the ratios."""
-    lake = HousingLake(spark, new_folder(spark, "housing_lake"))
-    warehouse = Warehouse.scratch(spark, "housing")
-    ratios = run_month(_releases(spark, data_dir), lake, warehouse, csv_copy=False)
+    lake = HousingLake(spark, new_folder(spark, "housing_lake"), csv_copy=False)
+    ratios = run_month(_releases(spark, data_dir), lake, Warehouse.scratch(spark, "housing"))
     return ratios.drop("name_fre", "name_dut", "name_ger")
 
 

@@ -14,21 +14,19 @@ WITH all_sales AS (
     SELECT *, {STAMP},
            (nis_code || fictious || name_fre || name_dut || name_ger || transaction_type
             || parcel_nature) IS NOT NULL
-           AND coalesce(NOT (isnan(parcels_number) OR isnan(price_p25) OR isnan(price_p50)
-                             OR isnan(price_p75) OR isnan(parcels_area_p25)
-                             OR isnan(parcels_area_p50) OR isnan(parcels_area_p75)), false)
-               AS complete,
+           AND NOT regexp_matches([parcels_number, price_p25, price_p50, price_p75,
+                                   parcels_area_p25, parcels_area_p50, parcels_area_p75]::VARCHAR,
+                                  'nan|NULL') AS complete,
            coalesce(parcel_nature = '200' AND transaction_type = 'VENTEIMMEUB', false) AS house_sale
     FROM housing_transactions
 ), all_leases AS (
     SELECT *, {STAMP},
            (nis_code || name_fre || name_dut || name_ger || registration_type || lessor_type
             || taker_type) IS NOT NULL
-           AND coalesce(NOT (isnan(rents_number) OR isnan(rent_p25) OR isnan(rent_p50)
-                             OR isnan(rent_p75) OR isnan(charges_p25) OR isnan(charges_p50)
-                             OR isnan(charges_p75) OR isnan(total_rent_p25)
-                             OR isnan(total_rent_p50) OR isnan(total_rent_p75)), false)
-               AS complete
+           AND NOT regexp_matches([rents_number, rent_p25, rent_p50, rent_p75,
+                                   charges_p25, charges_p50, charges_p75,
+                                   total_rent_p25, total_rent_p50, total_rent_p75]::VARCHAR,
+                                  'nan|NULL') AS complete
     FROM housing_leases
 ), sales AS (
     SELECT DISTINCT * FROM all_sales WHERE quarter_end IS NOT NULL AND complete AND house_sale

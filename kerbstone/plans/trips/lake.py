@@ -1,21 +1,22 @@
 """From monthly trip CSV files to the lake, and from the lake to a warehouse table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import nan_to_null
 from kerbstone.plans.trips.services import ACCEPTED, Service, accepted, quarantined, screen
 from kerbstone.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
-from kerbstone.session import local_frame
+from kerbstone.session import local_frame, shuffle_partitions
 from kerbstone.sources.delimited import CsvDrop
-from kerbstone.sources.lake import GZIP, Dataset
+from kerbstone.sources.lake import GZIP, Dataset, among
 from kerbstone.sources.ledger import Ledger
 from kerbstone.sources.warehouse import TABLE_COLUMN, Warehouse
 
 PARTITION = ["lake_key", "status"]
 PASSENGER_FILL = {"passenger_count": 0}
+HUGE_FILE_BYTES = 256 * 1024 * 1024
 
 FILE_REPORT = schema(
     source_file=TEXT,
@@ -96,7 +97,7 @@ class TripLake:
         pending = self._published.pending(on_offer).collect()
         if pending:
             keys = [file.lake_key for file in pending]
-            trips = _only(drop.read(self.service.columns), [file.source_file for file in pending])
+            trips = self._read_evenly(drop, pending)
             self.dataset.replace_partitions(self.prepare(trips, strict), [(key,) for key in keys])
             types = F.lit(self.trips().drop("lake_key").schema.toDDL())
             self._published.record(
@@ -111,7 +112,7 @@ class TripLake:
         """Per source file, the rows in the lake and in quarantine, and the pickup times written."""
         rows = self.dataset.read()
         if lake_keys is not None:
-            rows = rows.where(F.col("lake_key").isin(list(lake_keys)))
+            rows = rows.where(among(["lake_key"], zip(lake_keys)))
         written = F.col("status") == ACCEPTED
         pickup = F.when(written, F.col(self.service.pickup))
         return rows.groupBy("source_file").agg(
@@ -121,6 +122,14 @@ class TripLake:
             F.max(pickup).alias("last_pickup"),
         )
 
+    def _read_evenly(self, drop: CsvDrop, deliveries: Sequence[Row]) -> DataFrame:
+        """One task has to inflate a gzip file, but the rows of a huge one then go to all tasks."""
+        trips = drop.read(self.service.columns)
+        huge = {file.source_file for file in deliveries if file.largest_piece > HUGE_FILE_BYTES}
+        others = {file.source_file for file in deliveries} - huge
+        shared = _only(trips, huge).repartition(shuffle_partitions(self.spark))
+        return _only(trips, others).union(shared)
+
     def _report(self, names: Sequence[str] | None) -> DataFrame:
         return _only(self._published.finished(), names).drop("version")
 
@@ -171,8 +180,8 @@ def _lake_key() -> Column:
     return F.concat(F.regexp_replace("source_file", r"\.csv(\.gz)?\z", ""), F.lit(".parquet"))
 
 
-def _only(rows: DataFrame, names: Sequence[str] | None) -> DataFrame:
-    return rows if names is None else rows.where(F.col("source_file").isin(list(names)))
+def _only(rows: DataFrame, names: Iterable[str] | None) -> DataFrame:
+    return rows if names is None else rows.where(among(["source_file"], zip(names)))
 
 
 def _lacks_passengers() -> Column:

@@ -14,8 +14,11 @@ def parsed_id(text: str) -> str:
 
 
 def without_nan(number: str) -> str:
-    """SQL for ``number`` with NaN as null. ``nullif`` would trust file statistics that omit NaN."""
-    return f"if(isnan({number}), NULL, {number})"
+    """SQL for ``number`` with NaN as null.
+
+    It looks at the text, because DuckDB drops ``isnan`` where file statistics omit NaN.
+    """
+    return f"if({number}::VARCHAR LIKE '%nan', NULL, {number})"
 
 
 def canonical_base(text: str) -> str:
@@ -74,7 +77,8 @@ WHERE pickup_datetime::DATE = '2019-01-15' AND dropoff_datetime::DATE = '2019-01
 
 LONGEST_DISTANCE_DAY = f"""{TRIPS}
 SELECT pickup_datetime::DATE::TIMESTAMP AS pickup_day, trip_distance
-FROM green WHERE NOT isnan(trip_distance) QUALIFY rank() OVER (ORDER BY trip_distance DESC) = 1
+FROM green WHERE {without_nan("trip_distance")} IS NOT NULL
+QUALIFY rank() OVER (ORDER BY trip_distance DESC) = 1
 """
 
 TRIPS_BY_PASSENGERS = f"""{TRIPS}
@@ -85,12 +89,12 @@ LEFT JOIN green
 GROUP BY ALL
 """
 
-LARGEST_TIP_ZONE = """
+LARGEST_TIP_ZONE = f"""
 SELECT dropoff.zone_name AS dropoff_zone, tip_amount
 FROM green_trips
 JOIN taxi_zones pickup ON pickup.location_id = pu_location_id
 JOIN taxi_zones dropoff ON dropoff.location_id = do_location_id
-WHERE pickup.zone_name = 'Orlavik' AND NOT isnan(tip_amount)
+WHERE pickup.zone_name = 'Orlavik' AND {without_nan("tip_amount")} IS NOT NULL
 QUALIFY rank() OVER (ORDER BY tip_amount DESC) = 1
 """
 
@@ -212,7 +216,7 @@ FROM stacked GROUP BY ROLLUP (service_type, source_file)
 
 GREEN_NUMERIC_PROFILE = """
 WITH cells AS (
-    SELECT column_name, CASE WHEN isfinite(cell) THEN cell END AS cell
+    SELECT column_name, if(regexp_matches(cell::VARCHAR, 'nan|inf'), NULL, cell) AS cell
     FROM green_trips UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
         ehail_fee, improvement_surcharge, total_amount, congestion_surcharge))

@@ -91,9 +91,10 @@ class CsvDrop:
     path: str
 
     def versions(self) -> DataFrame:
-        """Each ``source_file`` with a ``version`` that changes when it is delivered again."""
+        """Each ``source_file``, its ``largest_piece`` and a ``version`` that redelivery changes."""
         listing = self._named(files.list_files(self.spark, self.path, self._folder_columns))
-        return listing.groupBy("source_file").agg(files.listing_version())
+        largest = F.max("length").alias("largest_piece")
+        return listing.groupBy("source_file").agg(files.listing_version(), largest)
 
     def read(self, columns: T.StructType) -> DataFrame:
         """The rows of all deliveries."""

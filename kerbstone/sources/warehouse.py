@@ -11,16 +11,16 @@ from pyspark.sql import types as T
 from kerbstone.functions.quoting import quote_name, quote_text
 from kerbstone.operators.ordering import spread
 from kerbstone.schemas import schema
-from kerbstone.session import local_frame
+from kerbstone.session import in_parallel, local_frame
 from kerbstone.sources import files
 from kerbstone.sources.lake import MAX_ROWS_PER_FILE, Dataset
 from kerbstone.workspace import shared_folder, unique_name
 
-TABLE_COLUMN = "table_name"
+TABLE_COLUMN = "warehouse_table"
 
 
 class Warehouse:
-    """One catalog database whose tables lie in ``<location>/table_name=<name>``.
+    """One catalog database whose tables lie in ``<location>/warehouse_table=<name>``.
 
     That layout lets a single job write many tables. Table definitions are kept beside the data, so
     that a later session finds the tables even without a lasting metastore. Names ignore case.
@@ -59,13 +59,12 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether a table or view of this name exists."""
-        return self._in_catalog(name) or files.exists(self.spark, self._definition(name))
+        return self._in_catalog(name) or bool(self._saved_definition(name))
 
     def attach(self, name: str) -> str:
         """Let the catalog know a table that an earlier session stored; return its full name."""
-        if not self._in_catalog(name) and files.exists(self.spark, self._definition(name)):
-            saved = json.loads(files.read_text(self.spark, self._definition(name)))
-            self._register(name, T.StructType.fromJson(saved["columns"]), saved["partition_by"])
+        if not self._in_catalog(name) and (saved := self._saved_definition(name)):
+            self._register(name, saved)
         return self.identifier(name)
 
     def table(self, name: str) -> DataFrame:
@@ -95,23 +94,29 @@ class Warehouse:
 
         A filter on ``partition_by`` skips folders. Files are sorted by ``cluster_by`` and hold
         separate ranges of it, so a filter on that skips row groups. A large partition is written
-        by as many tasks as its share of the rows calls for.
+        by as many tasks as its share of the rows calls for. Unless the columns or the partitioning
+        change, the old rows stay until all new ones are written.
         """
         if partition_by or cluster_by:
             rows = spread(rows, [*partition_by, *cluster_by])
+        definition = _definition(rows.schema, partition_by)
+        if definition == self._saved_definition(name):
+            named = rows.withColumn(TABLE_COLUMN, F.lit(name))
+            self.replace_partitions(named, partition_by, [(name,)])
+            return self.table(name)
         rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by).saveAsTable(
             self.identifier(name),
             path=self.folder(name),
             partitionOverwriteMode="static",
             maxRecordsPerFile=MAX_ROWS_PER_FILE,
         )
-        self._save_definition(name, rows.schema, partition_by)
+        files.write_text(self.spark, self._definition_path(name), definition)
         return self.table(name)
 
     def replace_partitions(
         self, rows: DataFrame, partition_by: Sequence[str], scope: Sequence[Sequence]
     ) -> None:
-        """Write to many tables in one job. Each row names its table in ``table_name``.
+        """Write to many tables in one job. Each row names its table in ``warehouse_table``.
 
         ``scope`` lists what to replace in existing tables, as ``(table, *partition values)``. The
         rest of each table stays, so a write that is repeated adds nothing twice. Without
@@ -121,12 +126,15 @@ class Warehouse:
         scope = [(name.lower(), *values) for name, *values in scope]
         everything = Dataset(self.spark, self.location, rows.schema, [TABLE_COLUMN, *partition_by])
         everything.replace_partitions(rows, scope)
-        columns = rows.drop(TABLE_COLUMN).schema
+        definition = _definition(rows.drop(TABLE_COLUMN).schema, partition_by)
         replaced = {name for name, *_ in scope}
-        for name in self.stored_tables():
-            if name in replaced or not self.has(name):
-                self._save_definition(name, columns, partition_by)
-                self._register(name, columns, partition_by)
+        written = [name for name in self.stored_tables() if name in replaced or not self.has(name)]
+
+        def announce(name: str) -> None:
+            files.write_text(self.spark, self._definition_path(name), definition)
+            self._register(name, definition)
+
+        in_parallel(self.spark, announce, written)
 
     def replace_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a view from SQL text and return it."""
@@ -154,22 +162,22 @@ class Warehouse:
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.identifier(name))
 
-    def _definition(self, name: str) -> str:
+    def _definition_path(self, name: str) -> str:
         return f"{self.location}/_definitions/{name.lower()}.json"
 
-    def _save_definition(self, name: str, columns: T.StructType, keys: Sequence[str]) -> None:
-        definition = {"columns": columns.jsonValue(), "partition_by": list(keys)}
-        files.write_text(self.spark, self._definition(name), json.dumps(definition))
+    def _saved_definition(self, name: str) -> str:
+        path = self._definition_path(name)
+        return files.read_text(self.spark, path) if files.exists(self.spark, path) else ""
 
-    def _register(self, name: str, columns: T.StructType, partition_by: Sequence[str]) -> None:
-        table = self.identifier(name)
-        keys = ", ".join(map(quote_name, partition_by))
+    def _register(self, name: str, definition: str) -> None:
+        table, parts = self.identifier(name), json.loads(definition)
+        keys = ", ".join(map(quote_name, parts["partition_by"]))
         layout = f"PARTITIONED BY ({keys})" if keys else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({schema(columns).toDDL()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {table} ({parts['columns']}) USING parquet "
             f"{layout} LOCATION {quote_text(self.folder(name))}"
         )
-        if partition_by:
+        if keys:
             self.spark.catalog.recoverPartitions(table)
         else:
             self.spark.catalog.refreshTable(table)
@@ -182,3 +190,7 @@ def sql_over_views(
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return spark.sql(query, args=dict(args or {}))
+
+
+def _definition(columns: T.StructType, partition_by: Sequence[str]) -> str:
+    return json.dumps({"columns": schema(columns).toDDL(), "partition_by": list(partition_by)})

@@ -5,11 +5,12 @@ import pytest
 
 from kerbstone.plans.housing import dashboard
 from kerbstone.plans.housing.datasets import KINDS, LEASES, SALES, Selection, expected_archives
+from kerbstone.plans.housing.incremental import MunicipalRatioTable
 from kerbstone.plans.housing.lake import HousingLake
 from kerbstone.plans.housing.landing import LandingTable
 from kerbstone.plans.housing.lines import usable_lines
 from kerbstone.plans.housing.monthly import run_month
-from kerbstone.plans.housing.ratios import MunicipalRatioTable, build_ratio_tables, price_to_rent
+from kerbstone.plans.housing.ratios import build_ratio_tables, price_to_rent
 from kerbstone.plans.housing.tables import load_tables, read_tables, store_clustered
 from kerbstone.schemas import ARCHIVE_RELEASES, DOUBLE
 from kerbstone.sources.ledger import Ledger
@@ -98,12 +99,12 @@ def test_the_lake_redoes_only_what_a_new_release_changes(spark, tmp_path):
 
 
 def test_a_stopped_backfill_keeps_its_finished_steps(spark, tmp_path):
-    lake = HousingLake(spark, str(tmp_path), bytes_per_step=1)
+    lake = HousingLake(spark, str(tmp_path), csv_copy=False, bytes_per_step=1)
     quarters = [release(LEASES, date, "1", 1, National=10) for date in (20200331, 20200630)]
     releases, leases = frame(spark, ARCHIVE_RELEASES, quarters), Selection(["leases"])
     with stopping_at(Ledger, "record_rows", lambda _, step: step[0].quarter_end.month == 6):
-        lake.publish_archives(releases, leases, csv_copy=False)
-    assert lake.publish_archives(releases, leases, csv_copy=False) == 1
+        lake.publish_archives(releases, leases)
+    assert lake.publish_archives(releases, leases) == 1
     assert lake.parquet(LEASES).read().count() == 2
 
 

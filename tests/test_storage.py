@@ -1,5 +1,6 @@
 """Lake datasets, ledgers, warehouse tables and databases."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -102,8 +103,27 @@ def test_tables_are_appended_replaced_and_found_by_a_later_catalog(spark, tmp_pa
     assert_rows(later.stack(["plain", "parted", "absent"], rows.schema), [(1, "007")] * 4)
 
 
+def test_a_rebuild_keeps_the_old_table_until_it_succeeds_and_stays_clustered(spark, tmp_path):
+    warehouse = new_warehouse(spark, tmp_path)
+
+    def rebuild(key, parts):
+        rows = spark.range(400).select(key.alias("key"), (F.col("id") % parts).alias("part"))
+        return warehouse.replace_table("numbers", rows, ["part"], ["key"])
+
+    rebuild(F.col("id"), parts=3)
+    with pytest.raises(PySparkException):
+        rebuild(F.raise_error("made up").cast("long"), parts=3)
+    assert warehouse.table("numbers").count() == 400
+
+    assert tuples(rebuild(F.xxhash64("id"), 2).groupBy("part").count()) == [(0, 200), (1, 200)]
+    for name in data_files(tmp_path):
+        keys = pq.ParquetFile(tmp_path / name).read()["key"].to_pylist()
+        assert keys == sorted(keys)
+
+
 def test_one_job_writes_many_tables(spark, tmp_path):
-    warehouse, columns = new_warehouse(spark, tmp_path), "table_name string, key long, part int"
+    warehouse = new_warehouse(spark, tmp_path)
+    columns = "warehouse_table string, key long, part int"
     first = frame(spark, columns, [("One", 1, 1), ("One", 2, 2), ("two", 3, 1)])
     warehouse.replace_partitions(first, ["part"], [])
     assert warehouse.table("one").count() == 2
@@ -115,7 +135,7 @@ def test_one_job_writes_many_tables(spark, tmp_path):
 
 def test_a_warehouse_may_lie_in_an_awkward_folder(spark, tmp_path):
     warehouse = Warehouse(spark, unique_name("test"), str(tmp_path / "it's here"))
-    rows = frame(spark, "table_name string, key long, part int", [("one", 1, 1)])
+    rows = frame(spark, "warehouse_table string, key long, part int", [("one", 1, 1)])
     warehouse.replace_partitions(rows, ["part"], [])
     assert_rows(warehouse.replace_table("copy", warehouse.table("one")), [(1, 1)])
 

@@ -56,6 +56,15 @@ def test_publishing_a_month_again_replaces_only_that_month(spark, tmp_path):
     assert january and january.items() < data_files(lake.dataset.path).items()
 
 
+def test_a_huge_gzip_file_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbstone.plans.trips.lake.HUGE_FILE_BYTES", 1000)
+    write_month(tmp_path / "source", GREEN, 1, [green_trip(vendor_id=n) for n in range(2000)])
+    write_month(tmp_path / "source", GREEN, 2, [green_trip()] * 9)
+    lake = TripLake(spark, f"{tmp_path}/lake", GREEN)
+    assert tuples(lake.publish(f"{tmp_path}/source"), "rows_written") == [(9,), (2000,)]
+    assert len(data_files(lake.dataset.path)) == 4 + 1
+
+
 def test_a_strict_load_fails_and_publishes_nothing(spark, tmp_path):
     write_month(tmp_path / "source", GREEN, 1, [green_trip(), green_trip("soon")])
     lake = TripLake(spark, f"{tmp_path}/lake", GREEN)
