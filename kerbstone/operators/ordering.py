@@ -8,19 +8,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kerbstone.functions.quoting import column
 from kerbstone.session import shuffle_partitions
 from kerbstone.workspace import checkpointed
 
+_EXACT = (T.IntegralType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def spread(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Sort ``rows`` across ``tasks`` of similar size, dividing a hot value among several.
 
-    Ties are split by a hash of the row and its input partition. Unlike a random number, that
-    sends a row to the same task again when a lost executor's work is redone.
+    Finding the ranges costs an extra pass over ``rows``. Ties are split by a hash of the row and
+    its input partition. Unlike a random number, that sends a row to the same task again when a
+    lost executor's work is redone. Floats stay out of the hash, as a redone sum can differ.
     """
-    tie_break = F.xxhash64(F.spark_partition_id(), *map(column, rows.columns))
+    exact = (column(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT))
+    tie_break = F.xxhash64(F.spark_partition_id(), *exact)
     return (
         rows.withColumn("_tie_break", tie_break)
         .repartitionByRange(tasks or shuffle_partitions(rows.sparkSession), *order, "_tie_break")

@@ -25,7 +25,7 @@ PRIVATE_SALE = "VENTEIMMEUB"
 LINE_IDENTITY = ("archive_name", "source_file", "source_row")
 
 
-def judge_blocks(blocks: DataFrame, kind: Kind) -> DataFrame:
+def check_blocks(blocks: DataFrame, kind: Kind) -> DataFrame:
     """The stamped lines of archive members, split into ``fields``, with a ``fault`` or null.
 
     The first that applies of ``field_count`` (not that of the header), ``missing_field`` and
@@ -50,9 +50,9 @@ def judge_blocks(blocks: DataFrame, kind: Kind) -> DataFrame:
 
 
 def parse_blocks(blocks: DataFrame, kind: Kind) -> DataFrame:
-    """The lines that :func:`judge_blocks` finds faultless, typed. An absent column is null."""
+    """The lines that :func:`check_blocks` finds faultless, typed. An absent column is null."""
     typed = (text.try_cast(field.dataType).alias(field.name) for field, text in _texts(kind))
-    kept = judge_blocks(blocks, kind).where(F.col("fault").isNull())
+    kept = check_blocks(blocks, kind).where(F.col("fault").isNull())
     return kept.withColumnRenamed("member_name", "source_file").select(
         *LINE_IDENTITY, *typed, "dataset", "quarter_end"
     )
@@ -105,6 +105,6 @@ def _file_columns(kind: Kind) -> list[T.StructField]:
 
 
 def _texts(kind: Kind) -> Iterator[tuple[T.StructField, Column]]:
-    """Each column of the files with its text in a judged line."""
+    """Each column of the files with its text in a checked line."""
     for index, field in enumerate(_file_columns(kind)):
         yield field, F.expr(f"get(fields, places[{index}])")

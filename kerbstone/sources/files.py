@@ -53,12 +53,6 @@ def last_number(spark: SparkSession, folder: str, label: str) -> int:
     return max(map(int, labelled_children(spark, folder, label)), default=0)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes stored at or below ``path``."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength() if system.exists(location) else 0
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     system, location = _resolve(spark, path)

@@ -60,6 +60,17 @@ def consume_decoded(messages: DataFrame, folder: str, reset: bool = False) -> St
     return consume(decode(messages), folder, reset)
 
 
+def consumed_ranges(stored: DataFrame, *labels: str) -> DataFrame:
+    """What a consumer stored from each partition, also per value of the columns ``labels``."""
+    return stored.groupBy(*labels, "msg_partition").agg(
+        F.count("*").alias("deliveries"),
+        F.count_distinct("msg_offset").alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.sum(F.zeroifnull(F.octet_length("msg_value"))).alias("value_bytes"),
+    )
+
+
 def audit(messages: DataFrame, folder: str) -> StreamJob:
     """Count deliveries per topic and status, and keep each failed one; see :func:`failed_messages`.
 

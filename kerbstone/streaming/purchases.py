@@ -51,7 +51,7 @@ def latest_purchases(messages: DataFrame, folder: str, merge_share: float = 0.25
 
     Any batch has users from all over the table, and rewriting a large table for each would cost
     far more than the batch. So a batch's rows wait in ``changes``, where the job's result already
-    sees them, and are upserted once they amount to ``merge_share`` of the table.
+    sees them, and are upserted once they amount to ``merge_share`` of the table's rows.
     """
     spark = messages.sparkSession
     purchases = messages.select(
@@ -76,7 +76,7 @@ def latest_purchases(messages: DataFrame, folder: str, merge_share: float = 0.25
     def store(batch: DataFrame, number: int) -> None:
         changes = waiting()
         changes.replace_partitions(_latest(batch).withColumn("batch", F.lit(number)))
-        if files.size(spark, changes.path) >= merge_share * files.size(spark, table.path):
+        if changes.read().count() >= merge_share * table.read().count():
             table.rewrite(changes.read(), lambda stored: spread(with_changes(stored), USER))
             files.touch(spark, f"{folder}/merges/done={merges() + 1}")
 

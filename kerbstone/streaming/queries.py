@@ -37,18 +37,10 @@ def replay_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, folder = _purchase_topic(spark, data_dir), new_folder(spark, "consumer")
     first = consumers.consume(messages, folder).drain()
     replay = consumers.consume(messages, folder, reset=True).drain()
-    return (
-        first.withColumn("pass_name", F.lit("first"))
-        .union(replay.withColumn("pass_name", F.lit("replay")))
-        .groupBy("pass_name", "msg_partition")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.count_distinct("msg_offset").alias("messages"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-            F.sum(F.zeroifnull(F.octet_length("msg_value"))).alias("value_bytes"),
-        )
+    both = first.withColumn("pass_name", F.lit("first")).union(
+        replay.withColumn("pass_name", F.lit("replay"))
     )
+    return consumers.consumed_ranges(both, "pass_name")
 
 
 def message_audit(spark: SparkSession, data_dir: str) -> DataFrame:

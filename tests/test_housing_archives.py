@@ -54,7 +54,7 @@ def outcome(header, values):
     return "kept" if all(re.fullmatch(r"-?\d+(\.\d+)?", text) for text in figures) else "bad_figure"
 
 
-def judged_lines(releases):
+def checked_lines(releases):
     for archive, (_, members) in current_releases(releases).items():
         for name in filter(None, map(MEMBER.fullmatch, members)):
             header, lines = header_and_lines(members[name[0]])
@@ -64,7 +64,7 @@ def judged_lines(releases):
 
 
 def kept_lines(releases):
-    return [line for result, *line in judged_lines(releases) if result == "kept"]
+    return [line for result, *line in checked_lines(releases) if result == "kept"]
 
 
 def deals_and_median(fields):
@@ -103,7 +103,7 @@ def test_problems(spark, odd_tables, releases):
 
 
 def test_cleaning_losses(spark, odd_tables, releases):
-    lines = judged_lines(releases)
+    lines = checked_lines(releases)
     counts = Counter((name[1], date, result) for result, _, name, date, *_ in lines)
     assert len({result for *_, result in counts}) == 4
     assert_rows(queries.cleaning_losses(spark, odd_tables), [(*key, counts[key]) for key in counts])
