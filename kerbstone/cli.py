@@ -4,18 +4,28 @@ A command prints the start of its job's report. It exits with 1 if a download or
 """
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.plans.housing.datasets import KINDS, WHOLE_COUNTRY, Selection, expected_archives
+from kerbstone.plans.housing import dashboard
+from kerbstone.plans.housing.datasets import (
+    KINDS,
+    MUNICIPALITY,
+    WHOLE_COUNTRY,
+    Selection,
+    expected_archives,
+)
 from kerbstone.plans.housing.lake import HousingLake
 from kerbstone.plans.housing.monthly import run_month
+from kerbstone.plans.housing.tables import read_tables
 from kerbstone.plans.models import build
 from kerbstone.plans.trips.database import load_database
-from kerbstone.plans.trips.lake import TripLake, append_months
+from kerbstone.plans.trips.lake import TripLake
 from kerbstone.plans.trips.raw_csv import quarantine_bad_lines
+from kerbstone.plans.trips.rides import append_months
 from kerbstone.plans.trips.services import SERVICES
 from kerbstone.schemas import FHV_TRIPS, PURCHASES
 from kerbstone.session import build_session
@@ -30,6 +40,15 @@ from kerbstone.streaming.brokers import Broker, FolderBroker, KafkaBroker
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int]
 
+HOUSING_REPORTS = {
+    "trend": dashboard.price_rent_trend,
+    "extremes": dashboard.ratio_extremes,
+    "range": dashboard.ratio_range,
+    "ranking": dashboard.buy_or_rent_ranking,
+    "growth": dashboard.yearly_growth,
+    "yield": dashboard.weighted_ratio,
+}
+
 OPTIONS = {
     "address": {"required": True, "help": "web address or shared folder that serves the archives"},
     "archives": {"required": True, "help": "folder of downloaded ZIP archives"},
@@ -40,6 +59,8 @@ OPTIONS = {
     "datasets": {"nargs": "+"},
     "years": {"nargs": "+", "type": int},
     "territories": {"nargs": "+", "default": [WHOLE_COUNTRY]},
+    "report": {"required": True, "choices": list(HOUSING_REPORTS)},
+    "areas": {"nargs": "+", "help": "area codes of municipalities; by default all"},
     "service": {"required": True, "choices": list(SERVICES)},
     "year": {"required": True, "type": int},
     "months": {"nargs": "+", "type": int, "choices": range(1, 13), "metavar": "MONTH"},
@@ -60,6 +81,8 @@ OPTIONS = {
 
 def housing_download(spark: SparkSession, args: Arguments) -> int:
     """Fetch the quarterly housing archives of some years that are still missing."""
+    if not args.years:
+        raise SystemExit("Give the --years to download")
     selection = Selection(args.kinds, None, args.years, args.months)
     names = expected_archives(spark, selection, args.territories)
     return _report(fetch_files(names, args.address, args.archives), F.col("status") != "ok")
@@ -72,6 +95,14 @@ def housing_run(spark: SparkSession, args: Arguments) -> int:
     return _report(run_month(releases, lake, _warehouse(spark, args), selection))
 
 
+def housing_report(spark: SparkSession, args: Arguments) -> int:
+    """Replace the dashboard table housing_<report> from the warehouse's sales and leases."""
+    warehouse = _warehouse(spark, args)
+    sales, leases = (read_tables(warehouse, kind, MUNICIPALITY) for kind in KINDS)
+    rows = HOUSING_REPORTS[args.report](sales, leases, args.areas)
+    return _report(warehouse.replace_table(f"housing_{args.report}", rows))
+
+
 def trips_to_lake(spark: SparkSession, args: Arguments) -> int:
     """Publish monthly trip CSV files to the lake."""
     lake = TripLake(spark, args.lake, SERVICES[args.service])
@@ -126,6 +157,7 @@ WAREHOUSE = ("warehouse", "database")
 COMMANDS: dict[Command, Sequence[str]] = {
     housing_download: ("address", "archives", "kinds", "years", "months", "territories"),
     housing_run: ("archives", "lake", *WAREHOUSE, "kinds", "datasets", "years", "months"),
+    housing_report: (*WAREHOUSE, "report", "areas"),
     trips_to_lake: ("source", "lake", "service", "year", "months", "strict"),
     trips_to_table: ("lake", *WAREHOUSE, "service", "year", "months"),
     trips_to_database: ("source", "zones", "quarantine", "service", "url", "properties"),
@@ -147,6 +179,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for option in options:
             own.add_argument(f"--{option}", **OPTIONS[option])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("kerbstone").setLevel(logging.INFO)
     return args.command(spark or build_session(f"kerbstone {args.command.__name__}"), args)
 
 

@@ -1,21 +1,21 @@
-"""From monthly trip CSV files to the lake, and from the lake to a warehouse table."""
+"""From monthly trip CSV files to the lake."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.numbers import nan_to_null
 from kerbstone.plans.trips.services import ACCEPTED, Service, accepted, quarantined, screen
-from kerbstone.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
+from kerbstone.schemas import INT, LONG, TEXT, TIME, schema
 from kerbstone.session import local_frame, shuffle_partitions
 from kerbstone.sources.delimited import CsvDrop
 from kerbstone.sources.lake import GZIP, Dataset, among
 from kerbstone.sources.ledger import Ledger
-from kerbstone.sources.warehouse import TABLE_COLUMN, Warehouse
+
+log = logging.getLogger(__name__)
 
 PARTITION = ["lake_key", "status"]
-PASSENGER_FILL = {"passenger_count": 0}
 HUGE_FILE_BYTES = 256 * 1024 * 1024
 
 FILE_REPORT = schema(
@@ -27,13 +27,6 @@ FILE_REPORT = schema(
     last_pickup=TIME,
     column_types=TEXT,
 )
-LOAD_FIGURES = schema(
-    rows_loaded=LONG,
-    missing_before=LONG,
-    missing_after=LONG,
-    zero_passenger_rows=LONG,
-    passengers=DOUBLE,
-)
 
 
 class TripLake:
@@ -95,6 +88,7 @@ class TripLake:
         drop = CsvDrop(self.spark, source)
         on_offer = _only(drop.versions(), names).withColumn("lake_key", _lake_key())
         pending = self._published.pending(on_offer).collect()
+        log.info("%d %s files are new or changed", len(pending), self.service.name)
         if pending:
             keys = [file.lake_key for file in pending]
             trips = self._read_evenly(drop, pending)
@@ -134,70 +128,12 @@ class TripLake:
         return _only(self._published.finished(), names).drop("version")
 
 
-def append_months(
-    lake: TripLake, warehouse: Warehouse, year: int, months: Sequence[int], table: str | None = None
-) -> DataFrame:
-    """Add months of metered trips to a table, by default ``<service>_rides``, and report on them.
-
-    A missing passenger count becomes 0 and is marked in ``passenger_count_filled``. Each month is
-    a partition ``load_period`` of the table, so a restart appends none twice. The report has a
-    row per month and one for the ``total``.
-    """
-    spark, table = lake.spark, table or f"{lake.service.name}_rides"
-    periods = {
-        f"{lake.service.dataset_key(year, month)}.parquet": f"{year:04}-{month:02}"
-        for month in months
-    }
-    load_period = F.regexp_extract("lake_key", r"_([0-9]{4}-[0-9]{2})\.parquet$", 1)
-    progress = schema(schema(load_period=TEXT, version=LONG), LOAD_FIGURES)
-    loaded = Ledger(spark, f"{warehouse.location}/_loaded_{table}", progress, ["load_period"])
-    on_offer = (
-        lake.dataset.versions()
-        .where(F.col("lake_key").isin(list(periods)) & (F.col("status") == ACCEPTED))
-        .withColumn("load_period", load_period)
-    )
-    pending = loaded.pending(on_offer).collect()
-    if pending:
-        trips = lake.trips().where(F.col("lake_key").isin([month.lake_key for month in pending]))
-        rides = _fill_passengers(trips).withColumns(
-            {"load_period": load_period, TABLE_COLUMN: F.lit(table)}
-        )
-        new = [month.load_period for month in pending]
-        scope = [(table, period) for period in new]
-        warehouse.replace_partitions(rides.drop("lake_key"), ["load_period"], scope)
-        figures = _load_figures(warehouse.table(table).where(F.col("load_period").isin(new)))
-        loaded.record(
-            local_frame(spark, pending, on_offer.schema).join(figures, "load_period", "left")
-        )
-
-    asked = local_frame(spark, [(period,) for period in periods.values()], schema(load_period=TEXT))
-    report = asked.join(loaded.finished(), "load_period", "left").fillna(0)
-    totals = (F.sum(name).alias(name) for name in LOAD_FIGURES.names)
-    return report.rollup("load_period").agg(*totals).fillna("total")
-
-
 def _lake_key() -> Column:
-    return F.concat(F.regexp_replace("source_file", r"\.csv(\.gz)?\z", ""), F.lit(".parquet"))
+    """``<name>.parquet`` for ``<name>.csv.gz``. Other files get keys that cannot equal those."""
+    name = F.col("source_file")
+    usual = F.concat(F.left(name, F.length(name) - len(".csv.gz")), F.lit(".parquet"))
+    return F.when(name.endswith(".csv.gz"), usual).otherwise(F.concat(name, F.lit(".other")))
 
 
 def _only(rows: DataFrame, names: Iterable[str] | None) -> DataFrame:
     return rows if names is None else rows.where(among(["source_file"], zip(names)))
-
-
-def _lacks_passengers() -> Column:
-    return nan_to_null(F.col("passenger_count")).isNull()
-
-
-def _fill_passengers(trips: DataFrame) -> DataFrame:
-    marked = trips.withColumn("passenger_count_filled", _lacks_passengers())
-    return marked.fillna(PASSENGER_FILL)
-
-
-def _load_figures(rides: DataFrame) -> DataFrame:
-    return rides.groupBy("load_period").agg(
-        F.count("*").alias("rows_loaded"),
-        F.count_if("passenger_count_filled").alias("missing_before"),
-        F.count_if(_lacks_passengers()).alias("missing_after"),
-        F.count_if(F.col("passenger_count") == 0).alias("zero_passenger_rows"),
-        F.sum("passenger_count").cast(DOUBLE).alias("passengers"),
-    )

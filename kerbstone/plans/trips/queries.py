@@ -13,7 +13,7 @@ from kerbstone.functions.bases import base_id_rule
 from kerbstone.functions.text import EXPORT_MISSING_MARKS
 from kerbstone.operators import checks, cleaning, profiling
 from kerbstone.plans.trips import durations, layouts, networks, questions, raw_csv, reports
-from kerbstone.plans.trips.lake import PASSENGER_FILL
+from kerbstone.plans.trips.rides import PASSENGER_FILL
 from kerbstone.plans.trips.services import FHV, GREEN, stack_services, with_common_times
 from kerbstone.plans.trips.zones import ROUTE
 from kerbstone.sources.exports import read_sorted, write_sorted

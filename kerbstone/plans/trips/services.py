@@ -20,7 +20,11 @@ TIME_TEXTS = ("pickup_text", "dropoff_text")
 
 @dataclass(frozen=True)
 class Service:
-    """A service with the ``columns`` of its CSV files and the names of its two times."""
+    """A service with the ``columns`` of its CSV files and the names of its two times.
+
+    Times declared as text are checked by :func:`screen`. For-hire trips are stored as they come, so
+    their times are typed by the CSV reader, and one that does not parse is simply null.
+    """
 
     name: str
     columns: T.StructType
@@ -44,7 +48,12 @@ class Service:
 
 
 GREEN = Service("green", schemas.GREEN_TRIPS, "lpep_pickup_datetime", "lpep_dropoff_datetime")
-YELLOW = Service("yellow", schemas.YELLOW_TRIPS, "tpep_pickup_datetime", "tpep_dropoff_datetime")
+YELLOW = Service(
+    "yellow",
+    schema(schemas.YELLOW_TRIPS, tpep_pickup_datetime=TEXT, tpep_dropoff_datetime=TEXT),
+    "tpep_pickup_datetime",
+    "tpep_dropoff_datetime",
+)
 FHV = Service("fhv", schemas.FHV_TRIPS, "pickup_datetime", "dropoff_datetime")
 HIGH_VOLUME_FHV = Service("fhvhv", schemas.FHV_TRIPS, "pickup_datetime", "dropoff_datetime")
 SERVICES = {service.name: service for service in (GREEN, YELLOW, FHV, HIGH_VOLUME_FHV)}

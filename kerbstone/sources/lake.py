@@ -1,5 +1,6 @@
 """Partitioned datasets in a lake folder, with writes that are safe to repeat."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -12,6 +13,8 @@ from kerbstone.operators.ordering import spread
 from kerbstone.session import local_frame
 from kerbstone.sources import files
 
+log = logging.getLogger(__name__)
+
 GZIP = {"compression": "gzip"}
 MAX_ROWS_PER_FILE = 20_000_000
 
@@ -108,6 +111,7 @@ class Dataset:
     def _publish(self, staged: str, scope: Iterable[Sequence] = ()) -> None:
         markers = files.children(self.spark, staged)
         if _READY in markers and _PUBLISHED not in markers:
+            log.info("Publishing %s", staged)
             self.replace_partitions(replace(self, path=staged).read(), scope)
             files.touch(self.spark, f"{staged}/{_PUBLISHED}")
 

@@ -15,13 +15,13 @@ def run(spark, tmp_path):
     return lambda line: main([word.replace("@", str(tmp_path)) for word in line.split()], spark)
 
 
-def test_housing_from_download_to_ratios(run, spark, tmp_path):
+def test_housing_from_download_to_dashboard(run, spark, tmp_path):
     members = {
         "transactions": ("Transactions", f"{SALES_HEADER}\n{sales_line('1', 1000)}"),
         "leases": ("Rents", f"{LEASE_HEADER}\n{lease_line('1', 10)}"),
     }
     for kind, (suffix, text) in members.items():
-        content = zip_of({f"NationalWideRealEstate{suffix}_20200331.csv": text})
+        content = zip_of({f"MunicipalityWideRealEstate{suffix}_20200331.csv": text})
         (tmp_path / f"{kind}_20200331_csv_NA_01000.zip").write_bytes(content)
     # Made up for the test: an error page in place of an archive.
     (tmp_path / "leases_20200630_csv_NA_01000.zip").write_bytes(b"<html>")
@@ -31,8 +31,10 @@ def test_housing_from_download_to_ratios(run, spark, tmp_path):
     assert run(f"{download} 6") == 1
     name = unique_name("test")
     assert run(f"housing-run --archives @/zips --lake @/l --warehouse @/w --database {name}") == 0
-    ratios = spark.table(f"{name}_ratios.NationalWideRealEstate")
+    ratios = spark.table(f"{name}_ratios.MunicipalityWideRealEstate")
     assert tuples(ratios, "price_to_rent_ratio") == [(100,)]
+    assert run(f"housing-report --warehouse @/w --database {name} --report trend --areas 1") == 0
+    assert tuples(spark.table(f"{name}.housing_trend"), "mean_price", "mean_rent") == [(1000, 10)]
 
 
 def test_green_trips_to_a_table_and_a_database(run, spark, tmp_path):

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 
 from kerbstone.plans.trips import layouts, queries, questions, raw_csv
 from kerbstone.plans.trips.database import load_database, pickups_in_database
-from kerbstone.plans.trips.lake import TripLake, append_months
-from kerbstone.plans.trips.services import FHV, GREEN
+from kerbstone.plans.trips.lake import TripLake
+from kerbstone.plans.trips.rides import append_months
+from kerbstone.plans.trips.services import FHV, GREEN, YELLOW
 from kerbstone.schemas import FHV_TRIPS, ZONES
 from kerbstone.sources.inputs import read_table
 from kerbstone.sources.ledger import Ledger
@@ -65,9 +66,20 @@ def test_a_huge_gzip_file_is_written_by_many_tasks(spark, tmp_path, monkeypatch)
     assert len(data_files(lake.dataset.path)) == 4 + 1
 
 
-def test_a_strict_load_fails_and_publishes_nothing(spark, tmp_path):
-    write_month(tmp_path / "source", GREEN, 1, [green_trip(), green_trip("soon")])
-    lake = TripLake(spark, f"{tmp_path}/lake", GREEN)
+def test_files_of_similar_name_do_not_replace_each_other(spark, tmp_path):
+    source, lake = tmp_path / "source", TripLake(spark, f"{tmp_path}/lake", GREEN)
+    write_month(source, GREEN, 1, [green_trip()])
+    lake.publish(str(source))
+    (source / "green_tripdata_2019-01.csv").write_text("vendor\n1\n")
+    lake.publish(str(source))
+    assert lake.trips().count() == 2
+
+
+@pytest.mark.parametrize("service", [GREEN, YELLOW], ids=["green", "yellow"])
+def test_a_strict_load_fails_and_publishes_nothing(spark, tmp_path, service):
+    trips = [{service.pickup: time} for time in ("2019-01-01 10:00:00", "soon")]
+    write_month(tmp_path / "source", service, 1, trips)
+    lake = TripLake(spark, f"{tmp_path}/lake", service)
     with pytest.raises(PySparkException, match="soon"):
         lake.publish(f"{tmp_path}/source", strict=True)
     assert lake.trips().isEmpty()
