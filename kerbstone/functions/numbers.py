@@ -10,11 +10,6 @@ PLAIN_NUMBER_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?"
 ID_PATTERN = r"[0-9]{1,18}(?:\.0)?"
 
 
-def parse_plain_number(text: Column) -> Column:
-    """Text like ``12`` or ``-12.5`` as a double. Anything else, such as ``<5``, is null."""
-    return F.when(matches(text, PLAIN_NUMBER_PATTERN), text.try_cast("double"))
-
-
 def parse_id(text: Column) -> Column:
     """Text like ``41`` or ``41.0`` as a bigint. Anything else is null."""
     return F.when(matches(text, ID_PATTERN), without_zero_fraction(text).try_cast("bigint"))
