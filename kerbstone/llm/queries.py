@@ -1,14 +1,19 @@
 """Each corpus operator applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.llm import toxicity
+from kerbstone.llm import secret_scan, toxicity, web_archives
 from kerbstone.llm.decontamination import contamination_report
 from kerbstone.llm.exact_copies import ChunkRecipes
+from kerbstone.llm.frames import labelled_texts, stored
+from kerbstone.llm.main_text import extract_pages
+from kerbstone.llm.repeated_spans import SuffixDedup
+from kerbstone.llm.resampling import ImportanceModel
 from kerbstone.llm.simhash import SimHash
 from kerbstone.llm.subwords import Vocabulary
 from kerbstone.llm.tables import is_held_out, read_table, training_labels
+from kerbstone.workspace import new_folder
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +41,18 @@ def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 100 bytes that came before, and a digest of the rest."""
+    cut = SuffixDedup().remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those with the same text up to white space."""
     groups = ChunkRecipes().groups(read_table(spark, data_dir, "documents"))
@@ -48,6 +65,49 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight towards those labelled good, and whether the resampling selects it.
+
+    The sample is as large a share of the corpus as the good labels are of all training labels.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    labelled = labelled_texts(documents, training_labels(spark, data_dir, "quality"))
+    model = ImportanceModel.fit(target=labelled.where(F.col("label") == 1), raw=documents)
+    good_share = labelled.agg(F.coalesce(F.avg("label"), F.lit(1.0))).first()[0]
+    return model.draw_order(documents).select(
+        "document.doc_id",
+        is_held_out(F.col("document.doc_id")).alias("held_out"),
+        "log_weight",
+        "draw",
+        (F.col("draw") < round(good_share * documents.count())).alias("kept"),
+    )
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in ZIP packages, and describe each record as it is read back."""
+    pages = read_table(spark, data_dir, "pages")
+    packages = web_archives.write_packages(pages, new_folder(spark, "web_archives"))
+    records = web_archives.read_records(web_archives.read_index(packages))
+    payload = F.when(F.isnull("problem"), F.col("payload")).otherwise(F.raise_error(F.col("problem")))
+    measured = records.select(
+        "page_id",
+        "record_type",
+        "record_id",
+        "refers_to",
+        F.length(payload).cast("bigint").alias("payload_bytes"),
+        F.sha1(payload).alias("payload_digest"),
+    )
+    figures = ["payload_bytes", "payload_digest"]
+    return web_archives.resolve_revisits(stored(measured, "records"), figures).select(
+        "page_id", *figures, "record_type", F.col("original_page_id").alias("refers_to")
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model learned from the folder's labels that are not held out."""
     documents = read_table(spark, data_dir, "documents")
@@ -66,6 +126,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest for the base rules, and the spans of all rules."""
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def as_text(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(spans, ",")
+
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(as_text(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        as_text(F.col("findings")).alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words, and which items, it shares with the benchmark."""
     documents = read_table(spark, data_dir, "documents")
