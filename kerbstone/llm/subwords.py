@@ -8,7 +8,7 @@ forward scores that the previous word left on their common prefix. Nothing is sh
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 from math import inf
 
 import numpy as np
@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from kerbstone.llm.frames import text_bytes
-from kerbstone.llm.text_blocks import TextBlock, overlapping, text_blocks
+from kerbstone.llm.text_blocks import TextBlock, overlapping, row_ranges, text_blocks
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-BLOCK_BYTES = 16 << 20
-MAX_REMEMBERED = 1 << 19
+BLOCK_BYTES = 1 << 20
+BLOCK_TOKENS = 1 << 18
+WORDS_AT_ONCE = 1 << 12
+MAX_REMEMBERED = 1 << 18
+ID_LISTS = pa.list_(pa.int32())
 
 # A character without a piece costs this much more than the least likely piece.
 FALLBACK_PENALTY = 10.0
@@ -81,7 +84,7 @@ class Vocabulary:
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             segmenter = Segmenter(self)
             for texts in batches:
-                yield from map(segmenter.encode_block, text_blocks(texts, BLOCK_BYTES))
+                yield from segmenter.encode(texts)
 
         marked = F.when(text != "", F.concat(F.lit(" " if self.marks_start else ""), text))
         return encode_pieces(text_bytes(marked))
@@ -94,10 +97,14 @@ class Vocabulary:
         table = pa.array([spellings.get(number, b"") for number in range(blank + 1)])
 
         @F.arrow_udf("binary")
-        def decode_pieces(lists: pa.Array) -> pa.Array:
-            numbers = np.minimum(lists.values.fill_null(blank).to_numpy().view(np.uint32), blank)
-            pieces = pa.ListArray.from_arrays(lists.offsets, table.take(numbers))
-            return pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
+        def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for rows in row_ranges(batch.offsets.to_numpy(), BLOCK_TOKENS):
+                    lists = batch[rows]
+                    numbers = lists.flatten().fill_null(blank).to_numpy().view(np.uint32)
+                    bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+                    pieces = pa.ListArray.from_arrays(bounds, table.take(numbers.clip(0, blank)))
+                    yield pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
 
         text = decode_pieces(token_ids.cast("array<int>")).cast("string")
         if not self.marks_start:
@@ -131,24 +138,26 @@ class Segmenter:
         self._can_follow = _Remembered(self._stay_apart)
         self._reversed_ids = _Remembered(self._spell_backwards)
 
-        # A text can be cut between two bytes if the second starts a character and no piece has both.
+        # Two bytes can be cut apart if the second starts a character and no piece has both.
         self._can_cut = np.ones((256, 256), bool)
         self._can_cut[0x80:0xC0] = False
         for first, second in {pair for piece in pieces for pair in pairwise(piece.encode())}:
             self._can_cut[second, first] = False
 
-    def encode_block(self, block: TextBlock) -> pa.ListArray:
-        """The ids of each text of ``block``."""
-        is_start = block.first_bytes()
-        is_start[1:] |= self._can_cut.ravel()[overlapping(block.data, 2)]
-        texts = block.split(np.flatnonzero(is_start))
-        coded = texts.values.dictionary_encode()
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text. All share one trie, but are cut and put together block by block."""
+        blocks = [self._words(block) for block in text_blocks(texts, BLOCK_BYTES)]
+        words = pa.chunked_array([block.values for block in blocks], pa.binary())
+        coded = words.dictionary_encode().combine_chunks()
         order = pc.sort_indices(coded.dictionary).to_numpy()
-        distinct = coded.dictionary.take(order).to_pylist()
-        segmented = self.segment(word.decode(errors="surrogateescape") for word in distinct)
-        word_ids = pa.array(segmented, pa.list_(pa.int32()), size=len(distinct))
-        ids = word_ids.take(np.argsort(order)).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(texts.offsets), ids.values)
+        distinct = coded.dictionary.take(order)
+        segmented = self.segment(word.as_py().decode(errors="surrogateescape") for word in distinct)
+        packed = (pa.array(some, ID_LISTS) for some in batched(segmented, WORDS_AT_ONCE))
+        word_ids = pa.chunked_array(packed, ID_LISTS).combine_chunks().take(np.argsort(order))
+        codes = coded.indices
+        for block in blocks:
+            ids, codes = word_ids.take(codes[: len(block.values)]), codes[len(block.values) :]
+            yield pa.ListArray.from_arrays(ids.offsets.take(block.offsets), ids.values)
 
     def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word. Only what a word adds to the one before it is scored."""
@@ -184,6 +193,11 @@ class Segmenter:
                 node = node[2]
             yield ids[::-1]
 
+    def _words(self, block: TextBlock) -> pa.ListArray:
+        is_start = block.first_bytes()
+        is_start[1:] |= self._can_cut.ravel()[overlapping(block.data, 2)]
+        return block.split(np.flatnonzero(is_start))
+
     def _step(self, grown: str) -> tuple[str, list[tuple[str, int, float]]]:
         """The longest ending of ``grown`` that begins a piece, and the pieces that end it."""
         scores = self._vocabulary.scores

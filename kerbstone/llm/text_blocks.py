@@ -54,12 +54,18 @@ def text_blocks(texts: pa.Array, block_bytes: int) -> Iterator[TextBlock]:
     if not len(texts):
         return
     data, bounds = bytes_and_bounds(texts)
+    for rows in row_ranges(bounds, block_bytes):
+        own = bounds[rows.start : rows.stop + 1]
+        yield TextBlock(rows, data[own[0] : own[-1]], own - own[0])
+
+
+def row_ranges(bounds: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of rows between whose ``bounds`` lies at most ``size``, or else a single row."""
     first = 0
-    while first < len(texts):
-        fitting = int(np.searchsorted(bounds, bounds[first] + block_bytes, "right")) - 1
+    while first < len(bounds) - 1:
+        fitting = int(np.searchsorted(bounds, int(bounds[first]) + size, "right")) - 1
         end = max(fitting, first + 1)
-        own = bounds[first : end + 1]
-        yield TextBlock(slice(first, end), data[own[0] : own[-1]], own - own[0])
+        yield slice(first, end)
         first = end
 
 
