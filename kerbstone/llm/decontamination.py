@@ -18,12 +18,11 @@ def benchmark_matches(
     A window is ``window_words`` consecutive words of an item's ``text``. A shorter item is one
     window, and a null or wordless one has none. Repeated items count once.
     """
-    item_words = F.col("words")
     items = benchmark.select("item_id", words(benchmark["text"]).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size(item_words) - window_words + 1, F.lit(1)))
-    phrases = F.transform(starts, lambda at: F.array_join(F.slice(item_words, at, window_words), " "))
-    windows = items.select("item_id", F.explode(phrases).alias("phrase")).distinct()
-    windows = stored(windows, "benchmark_windows")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
+    phrases = F.transform(starts, lambda at: F.array_join(F.slice("words", at, window_words), " "))
+    windows = items.select("item_id", F.explode(phrases).alias("phrase"))
+    windows = stored(windows.distinct(), "benchmark_windows")
     return index.search(windows, max_gaps).join(broadcast_if_small(windows), "phrase")
 
 

@@ -93,7 +93,8 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     packages = web_archives.write_packages(pages, new_folder(spark, "web_archives"))
     records = web_archives.read_records(web_archives.read_index(packages))
-    payload = F.when(F.isnull("problem"), F.col("payload")).otherwise(F.raise_error(F.col("problem")))
+    problem = F.col("problem")
+    payload = F.when(problem.isNull(), F.col("payload")).otherwise(F.raise_error(problem))
     measured = records.select(
         "page_id",
         "record_type",
@@ -127,7 +128,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest for the base rules, and the spans of all rules."""
+    """Each document's secrets: counts and a digest for the base rules, and spans for all."""
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:

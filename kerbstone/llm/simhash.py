@@ -1,9 +1,9 @@
 """Near-duplicate groups by SimHash, found through pigeonhole blocks.
 
-Fingerprints that differ in at most ``d`` bits agree in all but ``d`` of their blocks. So each choice
-of all but ``d`` blocks is a join key, and the Hamming distance is checked on what joins (Manku et
-al., "Detecting Near-Duplicates for Web Crawling", 2007). Only distinct fingerprints take part, so a
-million copies cost as much as one document.
+Fingerprints that differ in at most ``d`` bits agree in all but ``d`` of their blocks. So each
+choice of all but ``d`` blocks is a join key, and the Hamming distance is checked on what joins
+(Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). Only distinct fingerprints take
+part, so a million copies cost as much as one document.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,7 @@ class SimHash:
     """What makes two documents near copies, and how they are searched.
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than
-    ``shingle_words`` is one shingle. A null or blank text has fingerprint 0 and links like any other.
+    ``shingle_words`` is one shingle. A null or blank text has fingerprint 0, which links as usual.
 
     No result depends on the last two settings. More ``blocks`` give longer keys and more of them:
     5 give ten keys of 38 bits, enough for about 10**11 documents. A bucket of more than

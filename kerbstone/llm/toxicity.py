@@ -126,7 +126,7 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
 
 
 def _example(text: str) -> tuple[int, str]:
-    """The smallest hash of three words in a row, which near copies share, and the distinct words."""
+    """The least hash of three words in a row, which near copies share, and the distinct words."""
     words = [token for token in tokens(text) if token[0].isalnum()]
     hashes = np.fromiter(map(crc32, map(str.encode, ["", *words, "", ""])), np.uint64)
     triples = scrambled(scrambled(scrambled(hashes[:-2]) + hashes[1:-1]) + hashes[2:])

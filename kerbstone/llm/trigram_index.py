@@ -55,8 +55,10 @@ EVERYTHING = Query(True, ())
 
 def query_for(pattern: str) -> Query:
     """What a text must hold for ``pattern`` to match; ``EVERYTHING`` if nothing is certain."""
+    if SET_OPERATION.search(pattern):
+        return EVERYTHING
     try:
-        return EVERYTHING if SET_OPERATION.search(pattern) else _walk(parser.parse(pattern), {""})[0]
+        return _walk(parser.parse(pattern), {""})[0]
     except re.error:
         return EVERYTHING
 

@@ -20,6 +20,7 @@ GZIP_MAGIC = b"\x1f\x8b"
 PAGE_ID_FIELD = "Page-ID"
 NO_ADDRESS = "about:blank"
 FAST_COMPRESSION = 1
+HOST_AND_PATH = re.compile(r"(?:\w+://)?(?:www\.)?([^/?#]*)/?([^#]*)")
 EMPTY_LINE = re.compile(rb"\r?\n\r?\n")
 
 
@@ -88,7 +89,7 @@ def payload_digest(payload: bytes) -> str:
 
 def index_line(fields: dict, date: str) -> str:
     """A line that sorts by reversed host name, then by path and time."""
-    host, path = re.match(r"(?:\w+://)?(?:www\.)?([^/?#]*)/?([^#]*)", fields["url"].lower()).groups()
+    host, path = HOST_AND_PATH.match(fields["url"].lower()).groups()
     key = ",".join(reversed(host.split("."))) + ")/" + path
     return " ".join([key, re.sub(r"\D", "", date), json.dumps(fields)]) + "\n"
 

@@ -61,7 +61,7 @@ def write_packages(
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     records_per_package: int = RECORDS_PER_PACKAGE,
 ) -> DataFrame:
-    """Write a record for each ``page_id``, ``url`` and ``html``, and return each package's ``path``.
+    """Write a record for each ``page_id``, ``url`` and ``html``; return each package's ``path``.
 
     Of equal payloads with at least ``min_revisit_bytes``, the page with the largest id is a
     response, and the others revisit it. A null id counts as the smallest, a null address becomes

@@ -213,7 +213,7 @@ class _Segment:
         return pa.table(matches).filter((gaps <= max_gaps) & (end <= self.bounds[text + 1]))
 
     def _tightest_span(self, rows, first, middle, last, pivot) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of the words ``rows[first..last]`` in order, with ``middle`` at ``pivot``."""
+        """The least span with ``rows[first..last]`` in order and word ``middle`` at ``pivot``."""
         start, end = pivot, pivot + 1
         for step in range(1, (last - first).max(initial=0) + 1):
             before = self._last_before(rows[np.maximum(middle - step, first)], start)

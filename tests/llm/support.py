@@ -21,11 +21,12 @@ CLASHING = (
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     """Invented words that depend only on the arguments."""
     chance = random.Random(seed)
-    return " ".join(f"w{chance.randrange(vocabulary):x}é"[: chance.randint(4, 6)] for _ in range(words))
+    spelled = (f"w{chance.randrange(vocabulary):x}é" for _ in range(words))
+    return " ".join(word[: chance.randint(4, 6)] for word in spelled)
 
 
 def odd_documents(long_words: int = 60_000) -> list[tuple]:
-    """Null and blank texts, null ids, a repeated row, an id with two texts, and a very long text."""
+    """Null and blank texts, null ids, a repeated row, an id with two texts and a long text."""
     return [
         (-7, None),
         (901, ""),

@@ -11,8 +11,8 @@ from tests.support import data_folder, tuples
 def test_held_out_accuracy(spark):
     folder = data_folder("sf0.1")
     truth = dict(table_rows(folder, "labels", "doc_id", "quality"))
-    rows = tuples(queries.quality_selection(spark, folder), "doc_id", "held_out", "kept")
-    judged = [kept == truth[doc_id] for doc_id, held_out, kept in rows if held_out and doc_id in truth]
+    rows = tuples(queries.quality_selection(spark, folder).where("held_out"), "doc_id", "kept")
+    judged = [kept == truth[doc_id] for doc_id, kept in rows if doc_id in truth]
     assert sum(judged) > 0.97 * len(judged)
 
 
