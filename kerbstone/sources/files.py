@@ -1,6 +1,6 @@
 """Paths on any file system that Spark can reach.
 
-PySpark has no public file system API, so this is the only module that calls into the JVM.
+PySpark has no public file system API, so this module calls Hadoop's in the JVM.
 """
 
 import re
@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder lies at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     system, location = _resolve(spark, path)
@@ -39,6 +46,21 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The name of one visible file in ``folder``, without listing the others."""
+    system, location = _resolve(spark, folder)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        if is_visible(name := entries.next().getPath().getName()):
+            return name
+    return None
+
+
+def is_visible(name: str) -> bool:
+    """Whether Spark's readers take a file or folder of this name as data."""
+    return not name.startswith(("_", "."))
+
+
 def labelled_children(spark: SparkSession, folder: str, label: str) -> dict[str, str]:
     """The entries of ``folder`` named ``<label>=<value>``, as a map from value to path."""
     return {
@@ -73,6 +95,26 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, inflated if its name says so. Raises ``ValueError`` if that fails."""
+    system, location = _resolve(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codec = codecs.getCodec(location)
+    with closing(system.open(location)) as stream:
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+        except Py4JJavaError as error:
+            raise ValueError(f"Unreadable: {error.java_exception.getMessage()}") from error
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing may lie yet."""
+    system, location = _resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_resolve(spark, path)[1], location):
+        raise OSError(f"Cannot move {path} to {target}")
+
+
 def as_pattern(path: str) -> str:
     """A glob pattern that matches only ``path``."""
     folder, _, name = path.rpartition("/")
@@ -93,12 +135,14 @@ def staging_folder(spark: SparkSession, parent: str, marker: str) -> Iterator[st
         system.delete(location, True)
 
 
-def list_files(spark: SparkSession, path: str, partitions: T.StructType = schema()) -> DataFrame:
+def list_files(
+    spark: SparkSession, path: str, partitions: T.StructType = schema(), **options: str
+) -> DataFrame:
     """Path, modification time, length and partition values of the data files; none is opened."""
     if partitions and not labelled_children(spark, path, partitions.names[0]):
         return local_frame(spark, [], schema(LISTING, partitions))
     columns = schema(LISTING, schema(content=BINARY), partitions)
-    return spark.read.format("binaryFile").schema(columns).load(path).drop("content")
+    return spark.read.format("binaryFile").schema(columns).load(path, **options).drop("content")
 
 
 def listing_version() -> Column:

@@ -1,5 +1,6 @@
 """Partitioned datasets in a lake folder, with writes that are safe to repeat."""
 
+import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 
 from kerbstone.functions.quoting import quote_text
 from kerbstone.operators.ordering import spread
-from kerbstone.session import local_frame
+from kerbstone.session import in_parallel, local_frame
 from kerbstone.sources import files
 
 log = logging.getLogger(__name__)
@@ -19,8 +20,9 @@ GZIP = {"compression": "gzip"}
 MAX_ROWS_PER_FILE = 20_000_000
 
 STREAM_LOG = "_spark_metadata"
+_PARTITIONS = "_PARTITIONS"
 _READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
+_EMPTIED = "_EMPTIED"
 
 
 def among(columns: Sequence[str], combinations: Iterable[Sequence]) -> Column:
@@ -63,16 +65,14 @@ class Dataset:
         ``scope`` lists partitions, by all or just their leading values, that ``rows`` describe in
         full. Those of them that get no rows are emptied. All other partitions stay untouched.
         """
-        if files.exists(self.spark, f"{self.path}/{STREAM_LOG}"):
-            raise ValueError(f"{self.path} belongs to a stream, whose log would hide other writes")
-        old_files = {folder: self._any_file(folder) for folder in self._folders(scope)}
+        self._refuse_stream_output()
+        old_files = {each: files.any_data_file(self.spark, each) for each in self._folders(scope)}
         writer = self._writer(rows.select(self.columns.names), "dynamic")
         writer.partitionBy(*self.partition_by).save(self.path)
         # Spark leaves a partition without new rows as it was; a surviving file gives that away.
         for folder, name in old_files.items():
             if name and files.exists(self.spark, f"{folder}/{name}"):
-                nothing = local_frame(self.spark, [], self.columns).drop(*self.partition_by)
-                self._writer(nothing, "static").save(folder)
+                self._empty(folder)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Store ``changes``, replacing rows with the same non-null ``key``.
@@ -90,9 +90,10 @@ class Dataset:
         """Replace the partitions that occur in ``touched`` by ``update`` of their stored rows.
 
         Stored rows exist nowhere else, so their new state is staged in full before any partition
-        is replaced. If the application stops midway, the next call publishes the staged copy
-        first. ``update`` must therefore give the same rows when applied twice.
+        is emptied and given the staged files. If the application stops midway, the next call
+        finishes that first. ``update`` must therefore give the same rows when applied twice.
         """
+        self._refuse_stream_output()
         staging = f"{self.path}/_staging"
         for name in files.children(self.spark, staging):
             self._publish(f"{staging}/{name}")
@@ -100,20 +101,41 @@ class Dataset:
         if not scope:
             return
         rows = update(self.read().where(among(self.partition_by, scope)))
-        if not self._folders(scope):
+        replaced = {folder.removeprefix(self.path) for folder in self._folders(scope)}
+        if not replaced:
             self.replace_partitions(rows)
             return
         with files.staging_folder(self.spark, staging, _READY) as staged:
-            replace(self, path=staged).replace_partitions(rows)
+            copy = replace(self, path=staged)
+            copy.replace_partitions(rows)
+            replaced |= {folder.removeprefix(staged) for folder in copy._folders(scope)}
+            files.write_text(self.spark, f"{staged}/{_PARTITIONS}", json.dumps(sorted(replaced)))
             files.touch(self.spark, f"{staged}/{_READY}")
-            self._publish(staged, scope)
+            self._publish(staged)
+
+    def _publish(self, staged: str) -> None:
+        """Hand over the files of a complete staging folder. Each step happens only once."""
 
-    def _publish(self, staged: str, scope: Iterable[Sequence] = ()) -> None:
-        markers = files.children(self.spark, staged)
-        if _READY in markers and _PUBLISHED not in markers:
+        def hand_over(partition: str) -> None:
+            source, target = staged + partition, self.path + partition
+            if not files.exists(self.spark, f"{source}/{_EMPTIED}"):
+                self._empty(target)
+                files.touch(self.spark, f"{source}/{_EMPTIED}")
+            for name in filter(files.is_visible, files.children(self.spark, source)):
+                files.move(self.spark, f"{source}/{name}", f"{target}/{name}")
+
+        if files.exists(self.spark, f"{staged}/{_READY}"):
             log.info("Publishing %s", staged)
-            self.replace_partitions(replace(self, path=staged).read(), scope)
-            files.touch(self.spark, f"{staged}/{_PUBLISHED}")
+            partitions = json.loads(files.read_text(self.spark, f"{staged}/{_PARTITIONS}"))
+            in_parallel(self.spark, hand_over, partitions)
+
+    def _empty(self, folder: str) -> None:
+        nothing = local_frame(self.spark, [], self.columns).drop(*self.partition_by)
+        self._writer(nothing, "static").save(folder)
+
+    def _refuse_stream_output(self) -> None:
+        if files.exists(self.spark, f"{self.path}/{STREAM_LOG}"):
+            raise ValueError(f"{self.path} belongs to a stream, whose log would hide other writes")
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite")
@@ -140,7 +162,3 @@ class Dataset:
                 if any(values[:length] in wanted for length in range(1, depth + 1))
             }
         return list(found.values())
-
-    def _any_file(self, folder: str) -> str | None:
-        names = files.children(self.spark, folder)
-        return next((name for name in names if not name.startswith(("_", "."))), None)

@@ -6,18 +6,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kerbstone.schemas import LONG, TEXT, schema
+from kerbstone.sources import files
 from kerbstone.sources.database import Database
 from kerbstone.sources.lake import Dataset
 from kerbstone.sources.ledger import Ledger
 from kerbstone.sources.warehouse import Warehouse, sql_over_views
 from kerbstone.workspace import unique_name
 from tests.support import (
-    Stopped,
     assert_rows,
     data_files,
     embedded_database,
     frame,
     new_warehouse,
+    stopping_at,
     tuples,
 )
 
@@ -56,18 +57,17 @@ def test_an_upsert_rewrites_only_the_touched_partitions(spark, dataset):
     assert not data_files(f"{dataset.path}/_staging")
 
 
-def test_an_upsert_that_stops_while_replacing_loses_no_row(spark, dataset, monkeypatch):
-    changes = frame(spark, COLUMNS, [("a", 2, "new")])
-    write = Dataset.replace_partitions
+def test_an_upsert_encodes_its_rows_once(spark, dataset):
+    with stopping_at(files, "move"):
+        dataset.upsert(frame(spark, COLUMNS, [("a", 2, "new")]), ["key"])
+    staged = {name.partition("/")[2] for name in data_files(f"{dataset.path}/_staging")}
+    dataset.upsert(frame(spark, COLUMNS, []), ["key"])
+    assert staged and staged < set(data_files(dataset.path))
 
-    def stop_between_removing_and_adding(self, rows, scope=()):
-        if self.path != dataset.path:
-            return write(self, rows, scope)
-        write(self, rows.limit(0), scope)
-        raise Stopped
 
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Dataset, "replace_partitions", stop_between_removing_and_adding)
+def test_an_upsert_that_stops_while_replacing_loses_no_row(spark, dataset):
+    changes = frame(spark, COLUMNS, [("a", 2, "new")])
+    with stopping_at(files, "move"):
         dataset.upsert(changes, ["key"])
     assert dataset.read().count() == 2
 
@@ -181,3 +181,13 @@ def test_a_load_that_doubled_rows_is_done_again(spark, monkeypatch):
     database.replace_table("numbers", spark.range(5))
     assert len(calls) == 2
     assert_rows(database.read_table("numbers"), zip(range(5)))
+
+
+def test_a_failed_load_leaves_the_old_table_and_no_other(spark):
+    database = embedded_database(spark)
+    database.replace_table("numbers", spark.range(3))
+    with stopping_at(Database, "count"):
+        database.replace_table("numbers", spark.range(9))
+    assert_rows(database.read_table("numbers"), zip(range(3)))
+    tables = database.read_query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert tuples(tables) == [("NUMBERS",)]
