@@ -18,7 +18,12 @@ _EXACT = (T.IntegralType, T.StringType, T.DateType, T.TimestampType, T.Timestamp
 
 
 def spread(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
-    """Sort ``rows`` across ``tasks`` of similar size, dividing a hot value among several.
+    """Sort ``rows`` within and across the tasks of :func:`in_ranges`."""
+    return in_ranges(rows, order, tasks).sortWithinPartitions(*order)
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Deal ranges of ``order`` to ``tasks`` of similar size, dividing a hot value among several.
 
     Finding the ranges costs an extra pass over ``rows``. Ties are split by a hash of the row and
     its input partition. Unlike a random number, that sends a row to the same task again when a
@@ -30,7 +35,6 @@ def spread(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> D
         rows.withColumn("_tie_break", tie_break)
         .repartitionByRange(tasks or shuffle_partitions(rows.sparkSession), *order, "_tie_break")
         .drop("_tie_break")
-        .sortWithinPartitions(*order)
     )
 
 

@@ -1,4 +1,4 @@
-"""Flat folders of Parquet files for consumers outside the lake."""
+"""Folders of Parquet files for consumers outside the lake."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import broadcast_if_small
-from kerbstone.operators.ordering import SlicedGroups, spread
+from kerbstone.operators.ordering import SlicedGroups, in_ranges
 from kerbstone.workspace import checkpointed
 
+# Spark pads file numbers to only five digits. Those within one such run are equally long.
+FILES_PER_RANGE = 10_000
+
 
 def write_evenly(rows: DataFrame, path: str, file_count: int) -> None:
     """Overwrite ``path`` with ``file_count`` Parquet files of similar size."""
@@ -18,13 +21,15 @@ def write_evenly(rows: DataFrame, path: str, file_count: int) -> None:
 def write_sorted(
     rows: DataFrame, path: str, order: Sequence[str], file_count: int | None = None
 ) -> None:
-    """Overwrite ``path`` with Parquet files that, taken in name order, hold ``rows`` sorted.
+    """Overwrite ``path`` with Parquet files that, in the order of their paths, hold sorted rows.
 
-    There is one file per task, by default ``spark.sql.shuffle.partitions`` of them. Spark numbers
-    files with five digits, so name order holds for up to 100,000.
+    There is one file per task, by default ``spark.sql.shuffle.partitions`` of them. They lie in
+    zero-padded folders ``sort_range=<number>``, so that the order holds for any number of files.
     """
-    writer = spread(rows, order, file_count).write.mode("overwrite")
-    writer.option("maxRecordsPerFile", 0).parquet(path)
+    number = F.format_string("%06d", F.floor(F.spark_partition_id() / FILES_PER_RANGE))
+    ranges = in_ranges(rows, order, file_count).withColumn("sort_range", number)
+    writer = ranges.sortWithinPartitions("sort_range", *order).write.partitionBy("sort_range")
+    writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static").parquet(path, "overwrite")
 
 
 def read_sorted(spark: SparkSession, path: str, position_as: str) -> DataFrame:
@@ -34,12 +39,12 @@ def read_sorted(spark: SparkSession, path: str, position_as: str) -> DataFrame:
     per file is shuffled.
     """
     rows = spark.read.parquet(path).withColumns(
-        {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
+        {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
     )
     sizes = SlicedGroups(rows.groupBy("_file").count(), [], ["_file"])
     starts = checkpointed(sizes.with_sum_before(F.col("count"), "_start").drop("count"))
     return (
         rows.join(broadcast_if_small(starts), "_file")
         .withColumn(position_as, F.col("_start") + F.col("_index") + 1)
-        .drop("_file", "_index", "_start")
+        .drop("sort_range", "_file", "_index", "_start")
     )
