@@ -1,9 +1,10 @@
 """The command line: one command per job, for a scheduler to call.
 
-A command prints the start of its job's report. It exits with 1 if a download or a check failed.
+A command prints the start of its job's report. It exits with 1 if a file or a check failed.
 """
 
 import argparse
+import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 
@@ -19,17 +20,17 @@ from kerbstone.plans.housing.datasets import (
     expected_archives,
 )
 from kerbstone.plans.housing.lake import HousingLake
-from kerbstone.plans.housing.monthly import run_month
+from kerbstone.plans.housing.monthly import run_from_source, run_month
 from kerbstone.plans.housing.tables import read_tables
 from kerbstone.plans.models import build
-from kerbstone.plans.trips.database import load_database
-from kerbstone.plans.trips.lake import TripLake
+from kerbstone.plans.trips.database import ask_questions, load_database
+from kerbstone.plans.trips.lake import FAILED, TripLake
 from kerbstone.plans.trips.raw_csv import quarantine_bad_lines
 from kerbstone.plans.trips.rides import append_months
 from kerbstone.plans.trips.services import SERVICES
 from kerbstone.schemas import FHV_TRIPS, PURCHASES
 from kerbstone.session import build_session
-from kerbstone.sources.archives import list_releases
+from kerbstone.sources.archives import is_intact, list_releases
 from kerbstone.sources.database import Database
 from kerbstone.sources.delimited import read_lines
 from kerbstone.sources.downloads import fetch_files
@@ -50,7 +51,15 @@ HOUSING_REPORTS = {
 }
 
 OPTIONS = {
-    "address": {"required": True, "help": "web address or shared folder that serves the archives"},
+    "address": {"required": True, "help": "web address or shared folder that serves the files"},
+    "prefix": {
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("KIND", "PREFIX"),
+        "help": "what stands below the address in place of the kind at the start of a name",
+    },
+    "refresh": {"action": "store_true", "help": "fetch archives again if they have changed"},
+    "downloads": {"required": True, "help": "folder for the downloaded files"},
     "archives": {"required": True, "help": "folder of downloaded ZIP archives"},
     "lake": {"required": True, "help": "root folder of the lake"},
     "warehouse": {"required": True, "help": "folder of the warehouse's tables"},
@@ -67,7 +76,13 @@ OPTIONS = {
     "source": {"required": True, "help": "file or folder to read"},
     "zones": {"required": True, "help": "CSV file of the zone lookup"},
     "quarantine": {"required": True, "help": "folder for the rows that are set aside"},
-    "strict": {"action": "store_true", "help": "fail on a bad time instead of quarantining it"},
+    "strict": {"action": "store_true", "help": "fail on a bad row instead of quarantining it"},
+    "multi-line": {"action": "store_true", "help": "allow line breaks in quoted values"},
+    "null-infinite": {"action": "store_true", "help": "store infinite amounts as null"},
+    "whole-day": {"required": True, "type": dt.date.fromisoformat},
+    "passenger-day": {"required": True, "type": dt.date.fromisoformat},
+    "passengers": {"required": True, "nargs": "+", "type": int},
+    "pickup-zone": {"required": True, "help": "name of the zone whose largest tip is asked for"},
     "test-run": {"action": "store_true", "help": "build the models from 100 trips only"},
     "url": {"required": True, "help": "JDBC address"},
     "properties": {"help": "local file of key=value settings for the JDBC or Kafka client"},
@@ -81,11 +96,17 @@ OPTIONS = {
 
 def housing_download(spark: SparkSession, args: Arguments) -> int:
     """Fetch the quarterly housing archives of some years that are still missing."""
-    if not args.years:
-        raise SystemExit("Give the --years to download")
-    selection = Selection(args.kinds, None, args.years, args.months)
-    names = expected_archives(spark, selection, args.territories)
-    return _report(fetch_files(names, args.address, args.archives), F.col("status") != "ok")
+    names, source = _archive_source(spark, args)
+    receipts = fetch_files(names, source, args.archives, refresh=args.refresh, is_intact=is_intact)
+    return _report(receipts, F.col("status") != "ok")
+
+
+def housing_update(spark: SparkSession, args: Arguments) -> int:
+    """Fetch new or changed housing archives and carry them through to the price-to-rent tables."""
+    lake, warehouse = HousingLake(spark, args.lake), _warehouse(spark, args)
+    names, source = _archive_source(spark, args)
+    run = run_from_source(names, source, args.archives, lake, warehouse, args.refresh)
+    return _report(run.receipts, F.col("status") != "ok")
 
 
 def housing_run(spark: SparkSession, args: Arguments) -> int:
@@ -98,15 +119,23 @@ def housing_run(spark: SparkSession, args: Arguments) -> int:
 def housing_report(spark: SparkSession, args: Arguments) -> int:
     """Replace the dashboard table housing_<report> from the warehouse's sales and leases."""
     warehouse = _warehouse(spark, args)
-    sales, leases = (read_tables(warehouse, kind, MUNICIPALITY) for kind in KINDS)
+    sales, leases = (read_tables(warehouse, kind, [MUNICIPALITY]) for kind in KINDS)
     rows = HOUSING_REPORTS[args.report](sales, leases, args.areas)
     return _report(warehouse.replace_table(f"housing_{args.report}", rows))
 
 
+def trips_download(spark: SparkSession, args: Arguments) -> int:
+    """Download the months of trips that the lake lacks, and publish them."""
+    lake, months = TripLake(spark, args.lake, SERVICES[args.service]), _months(args)
+    report = lake.ingest_months(args.address, args.downloads, args.year, months, **_reading(args))
+    return _report(report, F.col("status") == FAILED)
+
+
 def trips_to_lake(spark: SparkSession, args: Arguments) -> int:
     """Publish monthly trip CSV files to the lake."""
     lake = TripLake(spark, args.lake, SERVICES[args.service])
-    return _report(lake.publish_months(args.source, args.year, _months(args), args.strict))
+    report = lake.publish_months(args.source, args.year, _months(args), **_reading(args))
+    return _report(report, F.col("status") == FAILED)
 
 
 def trips_to_table(spark: SparkSession, args: Arguments) -> int:
@@ -118,7 +147,15 @@ def trips_to_table(spark: SparkSession, args: Arguments) -> int:
 def trips_to_database(spark: SparkSession, args: Arguments) -> int:
     """Load trip CSV files and the zone lookup into a relational database."""
     database, service = Database(spark, args.url, _properties(args)), SERVICES[args.service]
-    return _report(load_database(database, args.source, args.zones, args.quarantine, service))
+    paths = args.source, args.zones, args.quarantine
+    return _report(load_database(database, *paths, service, args.multi_line, args.null_infinite))
+
+
+def ask_database(spark: SparkSession, args: Arguments) -> int:
+    """Ask a loaded database for two days' trip counts, the longest trips and the largest tips."""
+    database, service = Database(spark, args.url, _properties(args)), SERVICES[args.service]
+    days = args.whole_day, args.passenger_day
+    return _report(ask_questions(database, *days, args.passengers, args.pickup_zone, service))
 
 
 def check_csv(spark: SparkSession, args: Arguments) -> int:
@@ -154,13 +191,19 @@ def consume(spark: SparkSession, args: Arguments) -> int:
 
 
 WAREHOUSE = ("warehouse", "database")
+ARCHIVE_SOURCE = ("address", "prefix", "refresh", "kinds", "years", "months", "territories")
+TRIP_FILES = ("lake", "service", "year", "months", "strict", "multi-line")
+JDBC = ("url", "properties", "service")
 COMMANDS: dict[Command, Sequence[str]] = {
-    housing_download: ("address", "archives", "kinds", "years", "months", "territories"),
+    housing_download: (*ARCHIVE_SOURCE, "archives"),
     housing_run: ("archives", "lake", *WAREHOUSE, "kinds", "datasets", "years", "months"),
+    housing_update: (*ARCHIVE_SOURCE, "archives", "lake", *WAREHOUSE),
     housing_report: (*WAREHOUSE, "report", "areas"),
-    trips_to_lake: ("source", "lake", "service", "year", "months", "strict"),
+    trips_download: ("address", "downloads", *TRIP_FILES),
+    trips_to_lake: ("source", *TRIP_FILES),
     trips_to_table: ("lake", *WAREHOUSE, "service", "year", "months"),
-    trips_to_database: ("source", "zones", "quarantine", "service", "url", "properties"),
+    trips_to_database: ("source", "zones", "quarantine", *JDBC, "multi-line", "null-infinite"),
+    ask_database: (*JDBC, "whole-day", "passenger-day", "passengers", "pickup-zone"),
     check_csv: ("source", "quarantine"),
     build_models: ("source", "zones", *WAREHOUSE, "test-run"),
     publish: ("source", "topic", "topic-folder", "properties"),
@@ -193,6 +236,20 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse)
 
 
+def _archive_source(spark: SparkSession, args: Arguments) -> tuple[DataFrame, dict[str, str]]:
+    """The names of the archives asked for, and the address prefix for each start of a name."""
+    if not args.years:
+        raise SystemExit("Give the --years to download")
+    selection = Selection(args.kinds, None, args.years, args.months)
+    prefixes = {"": "", **dict(args.prefix or ())}
+    source = {start: f"{args.address.rstrip('/')}/{rest}" for start, rest in prefixes.items()}
+    return expected_archives(spark, selection, args.territories), source
+
+
+def _reading(args: Arguments) -> dict[str, bool]:
+    return {"strict": args.strict, "multi_line": args.multi_line}
+
+
 def _months(args: Arguments) -> Sequence[int]:
     return args.months or range(1, 13)
 

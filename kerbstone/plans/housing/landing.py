@@ -58,7 +58,7 @@ class LandingTable:
         unlogged = pick_releases(releases, self._log.pending(releases.select(RELEASE_KEY)))
         if unlogged is None:
             return
-        new = checkpointed(inspect_releases(unlogged))
+        new = checkpointed(inspect_releases(unlogged, ".csv"))
         history = checkpointed(self._decide(new))
         winners = checkpointed(new.join(_to_store(history), RELEASE_KEY, "left_semi"))
         self._replace_archives(releases, winners)

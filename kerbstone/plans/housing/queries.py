@@ -8,17 +8,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.plans.housing import dashboard, estimates, inventory, quality
+from kerbstone.plans.housing import dashboard, estimates, inventory, quality, tables
 from kerbstone.plans.housing.datasets import KINDS, LEASES, MUNICIPALITY, SALES, Kind, Selection
 from kerbstone.plans.housing.lake import HousingLake, append_clean_csv
 from kerbstone.plans.housing.landing import LandingTable
 from kerbstone.plans.housing.lines import usable_lines
 from kerbstone.plans.housing.monthly import run_month
 from kerbstone.plans.housing.ratios import build_ratio_tables
-from kerbstone.plans.housing.tables import TABLE_SUFFIX, load_tables, read_tables, store_clustered
 from kerbstone.session import in_parallel
 from kerbstone.sources.delimited import read_csv
-from kerbstone.sources.inputs import read_table, table_path
+from kerbstone.sources.inputs import read_table
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.workspace import new_folder
 
@@ -38,19 +37,21 @@ def lake_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = HousingLake(spark, new_folder(spark, "housing_lake"))
     in_parallel(spark, lambda kind: lake.publish_lines(_parsed(spark, data_dir, kind), kind), KINDS)
     warehouse = Warehouse.scratch(spark, "housing")
-    load_tables(lake, warehouse)
-    table_name = F.concat("dataset", F.lit(TABLE_SUFFIX)).alias("table_name")
+    tables.load_tables(lake, warehouse)
+    table_name = F.concat("dataset", F.lit(tables.TABLE_SUFFIX)).alias("table_name")
     columns = [table_name, "quarter_end", "source_row", "nis_code"]
-    return _both_kinds(lambda kind: read_tables(warehouse, kind), columns)
+    return _both_kinds(lambda kind: tables.read_tables(warehouse, kind), columns)
 
 
 def price_to_rent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the ratio table of every level and return their rows."""
+    """Store the lines in a table per level, build each level's ratio table and return the rows."""
     warehouse = Warehouse.scratch(spark, "housing")
-    for kind in KINDS:
-        path = table_path(data_dir, kind.input_table)
-        warehouse.section(kind.name).replace_external_table("all_levels", path, kind.columns)
-    return build_ratio_tables(warehouse, sales_table="all_levels", leases_table="all_levels")
+
+    def store(kind: Kind) -> None:
+        tables.store_parsed_lines(warehouse, kind, _parsed(spark, data_dir, kind))
+
+    in_parallel(spark, store, KINDS)
+    return build_ratio_tables(warehouse)
 
 
 def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def leases_to_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     append_clean_csv(leases.where(~is_municipal), path)
     names = ["name_fre", "name_dut", "name_ger"]
     figures = ["rents_number", "rent_p50", "total_rent_p75"]
-    stored = read_csv(spark, path, LEASES.columns)
+    stored = read_csv(spark, path, LEASES.columns, multi_line=True)
     return stored.select("source_file", "source_row", "nis_code", *names, *figures)
 
 
@@ -147,7 +148,7 @@ def unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustered_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all sales by quarter and area code, and summarize each stored quarter."""
     warehouse = Warehouse.scratch(spark, "housing")
-    stored = store_clustered(warehouse, "sales", _parsed(spark, data_dir, SALES))
+    stored = tables.store_clustered(warehouse, "sales", _parsed(spark, data_dir, SALES))
     areas = stored.groupBy("quarter_end", "nis_code").count()
     return areas.groupBy("quarter_end").agg(
         F.sum("count").alias("row_count"),

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbstone import schemas
 from kerbstone.operators.checks import NOT_NULL, UNIQUE, Check, run_checks
 from kerbstone.plans.models import definitions
-from kerbstone.sources.delimited import read_csv
+from kerbstone.plans.trips.zones import read_zones
 from kerbstone.sources.warehouse import Warehouse
 
 SOURCE = "fhv_tripdata"
@@ -54,7 +53,7 @@ def load_lookup(warehouse: Warehouse, zones_csv: str, full_refresh: bool = True)
     """Load the zone lookup from CSV. Without ``full_refresh``, an existing table is kept."""
     if not full_refresh and warehouse.has(LOOKUP):
         return warehouse.table(LOOKUP)
-    return warehouse.replace_table(LOOKUP, read_csv(warehouse.spark, zones_csv, schemas.ZONES))
+    return warehouse.replace_table(LOOKUP, read_zones(warehouse.spark, zones_csv))
 
 
 def build_staging(warehouse: Warehouse, source: str = SOURCE, test_run: bool = False) -> DataFrame:

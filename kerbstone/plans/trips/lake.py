@@ -1,15 +1,19 @@
 """From monthly trip CSV files to the lake."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.plans.trips.services import ACCEPTED, Service, accepted, quarantined, screen
 from kerbstone.schemas import INT, LONG, TEXT, TIME, schema
 from kerbstone.session import local_frame, shuffle_partitions
-from kerbstone.sources.delimited import CsvDrop
+from kerbstone.sources.downloads import fetch_files
+from kerbstone.sources.drops import CsvDrop
 from kerbstone.sources.lake import GZIP, Dataset, among
 from kerbstone.sources.ledger import Ledger
 
@@ -18,6 +22,11 @@ log = logging.getLogger(__name__)
 PARTITION = ["lake_key", "status"]
 HUGE_FILE_BYTES = 256 * 1024 * 1024
 
+PUBLISHED, UNCHANGED, FAILED, ABSENT = "published", "unchanged", "failed", "absent"
+
+# Spark's name for an error in one of the files of a scan.
+UNREADABLE_FILE = "FAILED_READ_FILE"
+
 FILE_REPORT = schema(
     source_file=TEXT,
     version=LONG,
@@ -56,51 +65,64 @@ class TripLake:
         rows = screen(trips, self.service, strict)
         return rows.withColumn("lake_key", _lake_key()).select(self.dataset.columns.names)
 
+    def ingest_months(
+        self,
+        base_address: str,
+        downloads: str,
+        year: int,
+        months: Sequence[int] = range(1, 13),
+        **reading: bool,
+    ) -> DataFrame:
+        """Download the months that the lake lacks into the folder ``downloads``, and publish them.
+
+        A month lies at ``<base_address>/<service>/<file>``. One that cannot be fetched or read is
+        reported as ``failed``, stops no other, and is asked for again by the next run. The report
+        is that of :meth:`publish_months`.
+        """
+        asked = self._month_files(year, months)
+        pending = asked.join(self._published.finished(), "source_file", "left_anti")
+        address = f"{base_address.rstrip('/')}/{self.service.name}"
+        names = pending.select(F.col("source_file").alias("name"))
+        receipts = fetch_files(names, address, downloads, refresh=True).collect()
+        outcomes = {each.name: each.error for each in receipts if each.error}
+        if fetched := [each.name for each in receipts if not each.error]:
+            outcomes |= self._publish(downloads, fetched, **reading)
+        return self._report(asked, outcomes)
+
     def publish_months(
         self,
         source: str,
         year: int,
         months: Sequence[int] = range(1, 13),
-        strict: bool = False,
         months_per_job: int = 12,
+        **reading: bool,
     ) -> DataFrame:
         """Publish the files ``<service>_tripdata_<year>-<month>.csv.gz``; see :meth:`publish`.
 
         The months of one job are read in parallel. Fewer ``months_per_job`` lose less to a stop.
-        The report has a row for every ``file_month``, with 0 rows for a month without a file.
+        The report has a row for every ``file_month``, with 0 rows for one that is ``absent``.
         """
-        keys = {month: self.service.dataset_key(year, month) for month in months}
-        names = [f"{key}.csv.gz" for key in keys.values()]
-        for start in range(0, len(names), months_per_job):
-            self.publish(source, names[start : start + months_per_job], strict)
-        columns = schema(file_month=INT, dataset_key=TEXT, source_file=TEXT)
-        asked = local_frame(self.spark, zip(keys, keys.values(), names), columns)
-        return asked.join(self._report(names), "source_file", "left").fillna(0)
+        asked, outcomes = self._month_files(year, months), {}
+        for some in batched((month.source_file for month in asked.collect()), months_per_job):
+            outcomes |= self._publish(source, some, **reading)
+        return self._report(asked, outcomes)
 
     def publish(
-        self, source: str, names: Sequence[str] | None = None, strict: bool = False
+        self, source: str, names: Sequence[str] | None = None, **reading: bool
     ) -> DataFrame:
         """Publish the named CSV files of the folder ``source``, or all, and report on each.
 
-        A file replaces its own lake key and no other, and only once it is written in full. Files
-        that are published and unchanged are skipped, and absent ones are not in the report.
+        A file replaces its own lake key and no other, and only once it is written in full. Its
+        ``status`` is then ``published``, or ``unchanged`` if an earlier run did that. A file that
+        is unreadable or lacks a column has ``failed`` with an ``error``, and changes nothing.
+
+        ``reading`` takes ``strict``, as :func:`screen` does, and ``multi_line``, as
+        :class:`CsvDrop` does.
         """
-        drop = CsvDrop(self.spark, source)
-        on_offer = _only(drop.versions(), names).withColumn("lake_key", _lake_key())
-        pending = self._published.pending(on_offer).collect()
-        log.info("%d %s files are new or changed", len(pending), self.service.name)
-        if pending:
-            keys = [file.lake_key for file in pending]
-            trips = self._read_evenly(drop, pending)
-            self.dataset.replace_partitions(self.prepare(trips, strict), [(key,) for key in keys])
-            types = F.lit(self.trips().drop("lake_key").schema.toDDL())
-            self._published.record(
-                local_frame(self.spark, pending, on_offer.schema)
-                .join(self.file_counts(keys), "source_file", "left")
-                .fillna(0)
-                .withColumn("column_types", types)
-            )
-        return self._report(names)
+        outcomes = self._publish(source, names, **reading)
+        tried = local_frame(self.spark, zip(outcomes), schema(source_file=TEXT))
+        known = _only(self._published.finished(), names).select("source_file")
+        return self._report(known.union(tried).distinct(), outcomes)
 
     def file_counts(self, lake_keys: Sequence[str] | None = None) -> DataFrame:
         """Per source file, the rows in the lake and in quarantine, and the pickup times written."""
@@ -116,16 +138,70 @@ class TripLake:
             F.max(pickup).alias("last_pickup"),
         )
 
+    def _month_files(self, year: int, months: Sequence[int]) -> DataFrame:
+        keys = {month: self.service.dataset_key(year, month) for month in months}
+        rows = ((month, key, f"{key}.csv.gz") for month, key in keys.items())
+        columns = schema(file_month=INT, dataset_key=TEXT, source_file=TEXT)
+        return local_frame(self.spark, rows, columns)
+
+    def _publish(
+        self, source: str, names: Sequence[str] | None, strict=False, multi_line=False
+    ) -> dict[str, str | None]:
+        """Publish what is new or changed, and return each of those files with its error or None."""
+        drop = CsvDrop(self.spark, source, self.service.columns, multi_line)
+        on_offer = _only(drop.versions(), names).withColumn("lake_key", _lake_key())
+        pending = self._published.pending(on_offer).collect()
+        log.info("%d %s files are new or changed", len(pending), self.service.name)
+        errors = drop.problems(file.source_file for file in pending)
+        if readable := [file for file in pending if file.source_file not in errors]:
+            errors |= self._store_intact(drop, readable, strict)
+        for name, error in errors.items():
+            log.warning("%s is not published: %s", name, error)
+        return dict.fromkeys(file.source_file for file in pending) | errors
+
+    def _store_intact(self, drop: CsvDrop, deliveries: list[Row], strict: bool) -> dict[str, str]:
+        """Store all in one job. If a file breaks that job, halve the list until it stands alone."""
+        try:
+            self._store(drop, deliveries, strict)
+        except (Py4JJavaError, PySparkException) as error:
+            if UNREADABLE_FILE not in str(error):
+                raise
+            if len(deliveries) == 1:
+                cause = str(error).rpartition("Caused by: ")[2].partition("\n")[0]
+                return {deliveries[0].source_file: cause}
+            first, second = (self._store_intact(drop, deliveries[n::2], strict) for n in (0, 1))
+            return first | second
+        return {}
+
+    def _store(self, drop: CsvDrop, deliveries: list[Row], strict: bool) -> None:
+        keys = [file.lake_key for file in deliveries]
+        trips = self.prepare(self._read_evenly(drop, deliveries), strict)
+        self.dataset.replace_partitions(trips, [(key,) for key in keys])
+        versions = ((file.source_file, file.version) for file in deliveries)
+        self._published.record(
+            local_frame(self.spark, versions, schema(source_file=TEXT, version=LONG))
+            .join(self.file_counts(keys), "source_file", "left")
+            .fillna(0)
+            .withColumn("column_types", F.lit(self.trips().drop("lake_key").schema.toDDL()))
+        )
+
     def _read_evenly(self, drop: CsvDrop, deliveries: Sequence[Row]) -> DataFrame:
         """One task has to inflate a gzip file, but the rows of a huge one then go to all tasks."""
-        trips = drop.read(self.service.columns)
         huge = {file.source_file for file in deliveries if file.largest_piece > HUGE_FILE_BYTES}
         others = {file.source_file for file in deliveries} - huge
-        shared = _only(trips, huge).repartition(shuffle_partitions(self.spark))
-        return _only(trips, others).union(shared)
-
-    def _report(self, names: Sequence[str] | None) -> DataFrame:
-        return _only(self._published.finished(), names).drop("version")
+        return drop.read(others).union(drop.read(huge).repartition(shuffle_partitions(self.spark)))
+
+    def _report(self, asked: DataFrame, outcomes: Mapping[str, str | None]) -> DataFrame:
+        rows = ((name, FAILED if error else PUBLISHED, error) for name, error in outcomes.items())
+        tried = local_frame(self.spark, rows, schema(source_file=TEXT, status=TEXT, error=TEXT))
+        earlier = F.when(F.col("version").isNotNull(), UNCHANGED).otherwise(ABSENT)
+        return (
+            asked.join(tried, "source_file", "left")
+            .join(self._published.finished(), "source_file", "left")
+            .withColumn("status", F.coalesce("status", earlier))
+            .drop("version")
+            .fillna(0)
+        )
 
 
 def _lake_key() -> Column:

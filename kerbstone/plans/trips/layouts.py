@@ -16,7 +16,7 @@ from kerbstone.plans.trips.zones import ROUTE
 from kerbstone.schemas import DATE, FHV_TRIPS, LONG, schema
 from kerbstone.session import in_parallel
 from kerbstone.sources import files
-from kerbstone.sources.delimited import QUOTED
+from kerbstone.sources.delimited import reader_options
 from kerbstone.sources.warehouse import Warehouse
 
 EXTERNAL_TABLE = "fhv_external"
@@ -59,12 +59,15 @@ CLUSTERED = Layout("clustered", by_date=True, cluster_by=("affiliated_base_numbe
 LAYOUTS = (PLAIN, PARTITIONED, CLUSTERED)
 
 
-def load_from_lake(warehouse: Warehouse, pattern: str) -> DataFrame:
+def load_from_lake(warehouse: Warehouse, pattern: str, multi_line: bool = False) -> DataFrame:
     """Put an external table over the CSV files that match ``pattern``, and copy it to a plain one.
 
-    Returns the same figures from each of the two tables, to show that they agree.
+    Every line is a row, unless ``multi_line`` allows line breaks in quoted values. Returns the same
+    figures from each of the two tables, to show that they agree.
     """
-    external = warehouse.replace_external_table(EXTERNAL_TABLE, pattern, CSV_COLUMNS, "csv", QUOTED)
+    external = warehouse.replace_external_table(
+        EXTERNAL_TABLE, pattern, CSV_COLUMNS, "csv", reader_options(multi_line)
+    )
     plain = PLAIN.store(warehouse, cast_columns(external, dict.fromkeys(ROUTE, LONG)))
     figures = [
         F.count("*").alias("trips"),

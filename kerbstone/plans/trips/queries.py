@@ -26,7 +26,8 @@ MARCH_2019 = dt.date(2019, 3, 1), dt.date(2019, 3, 31)
 
 def trips_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many green trips start and end on 15 January 2019."""
-    return questions.count_within_day(_green(spark, data_dir), dt.date(2019, 1, 15))
+    day = dt.date(2019, 1, 15)
+    return questions.count_within_day(_green(spark, data_dir, day), day)
 
 
 def longest_distance_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def longest_distance_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_by_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many green trips carry two and three passengers on New Year's Day 2019."""
-    return questions.count_by_passengers(_green(spark, data_dir), dt.date(2019, 1, 1), [2, 3])
+    day = dt.date(2019, 1, 1)
+    return questions.count_by_passengers(_green(spark, data_dir, day), day, [2, 3])
 
 
 def largest_tip_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +236,8 @@ def _fhv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fhv_trips")
 
 
-def _green(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_common_times(read_table(spark, data_dir, "green_trips"), GREEN)
+def _green(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+    return with_common_times(read_table(spark, data_dir, "green_trips"), GREEN, day)
 
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kerbstone.functions.evaluation import computed_once
 from kerbstone.functions.numbers import INTEGER_PATTERN, PLAIN_NUMBER_PATTERN, parse_id
 from kerbstone.functions.text import is_blank, matches, split_fields
 from kerbstone.functions.times import parse_time
 from kerbstone.operators.ordering import SlicedGroups
 from kerbstone.plans.trips.reports import daily_report
-from kerbstone.schemas import FHV_TRIPS, LONG, TEXT, TIME, ZONES, schema
-from kerbstone.sources.delimited import read_csv
+from kerbstone.plans.trips.zones import read_zones
+from kerbstone.schemas import FHV_TRIPS, LONG, TIME
+from kerbstone.sources.delimited import read_body_lines
 from kerbstone.sources.exports import write_evenly
 
 SEPARATOR = ","
@@ -28,10 +30,12 @@ SLICE_BYTES = 1024 * 1024
 
 def read_trips(spark: SparkSession, folder: str) -> DataFrame:
     """One typed trip per data line of the files below ``folder``. A bad or absent field is null."""
-    texts = schema(**dict.fromkeys(FHV_TRIPS.names, TEXT))
-    rows = read_csv(spark, folder, texts, quoted=False, recursiveFileLookup="true")
+    line = F.col("line_text")
+    fields = computed_once(F.split(line, SEPARATOR, len(FHV_TRIPS) + 1)).alias("fields")
+    rows = read_body_lines(spark, folder).where(~is_blank(line)).select(fields)
+    texts = (F.nullif(F.get("fields", place), F.lit("")) for place in range(len(FHV_TRIPS)))
     return rows.select(
-        *(_parse(F.col(field.name), field.dataType).alias(field.name) for field in FHV_TRIPS)
+        *(_parse(text, field.dataType).alias(field.name) for text, field in zip(texts, FHV_TRIPS))
     )
 
 
@@ -45,7 +49,7 @@ def month_report(spark: SparkSession, folder: str, zones_csv: str, output: str)
     """Overwrite ``output`` with the typed trips as Parquet, and report on each day from it."""
     read_trips(spark, folder).write.mode("overwrite").parquet(output)
     trips = spark.read.schema(FHV_TRIPS).parquet(output)
-    return daily_report(trips, read_csv(spark, zones_csv, ZONES))
+    return daily_report(trips, read_zones(spark, zones_csv))
 
 
 def number_lines(lines: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:

@@ -1,5 +1,6 @@
 """The three trip services, whose files differ in the names and types of their columns."""
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -10,8 +11,9 @@ from pyspark.sql import types as T
 
 from kerbstone import schemas
 from kerbstone.functions.text import is_missing_text
-from kerbstone.functions.times import parse_time
+from kerbstone.functions.times import on_day, parse_time
 from kerbstone.schemas import DOUBLE, TEXT, TIME, schema
+from kerbstone.sources.drops import MALFORMED
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -39,7 +41,7 @@ class Service:
     @property
     def screened_columns(self) -> T.StructType:
         """The columns that :func:`screen` gives."""
-        added = dict.fromkeys(["source_file", *TIME_TEXTS, "status"], TEXT)
+        added = dict.fromkeys(["source_file", *TIME_TEXTS, MALFORMED, "status"], TEXT)
         return schema(self.columns, **dict.fromkeys(self.times, TIME), **added)
 
     def dataset_key(self, year: int, month: int) -> str:
@@ -64,8 +66,15 @@ def time_of(trips: DataFrame, name: str) -> Column:
     return parse_time(F.col(name)) if trips.schema[name].dataType == TEXT else F.col(name)
 
 
-def with_common_times(trips: DataFrame, service: Service) -> DataFrame:
-    """The trips with their times parsed and named ``pickup_datetime`` and ``dropoff_datetime``."""
+def with_common_times(trips: DataFrame, service: Service, day: dt.date | None = None) -> DataFrame:
+    """The trips with their times parsed and named ``pickup_datetime`` and ``dropoff_datetime``.
+
+    With ``day``, only those that start on it. Unlike a test on a parsed time, the one made here
+    reaches the scan and skips row groups.
+    """
+    if day is not None:
+        pickup, is_text = F.col(service.pickup), trips.schema[service.pickup].dataType == TEXT
+        trips = trips.where(pickup.startswith(f"{day} ") if is_text else on_day(pickup, day))
     parsed = trips.withColumns({name: time_of(trips, name) for name in service.times})
     return parsed.withColumnsRenamed(dict(zip(service.times, FHV.times)))
 
@@ -87,16 +96,21 @@ def screen(trips: DataFrame, service: Service, strict: bool = False) -> DataFram
     """Parse the times of a batch or stream of trips, and give each trip a ``status``.
 
     A missing time becomes null, as does NaN. A trip with any other time that does not parse is
-    ``quarantined`` and keeps both times as written in ``pickup_text`` and ``dropoff_text``. With
-    ``strict``, such a trip fails the job instead.
+    ``quarantined`` and keeps both times as written in ``pickup_text`` and ``dropoff_text``. So is a
+    ``malformed_line`` of a CSV file. With ``strict``, either fails the job instead.
     """
+    if MALFORMED not in trips.columns:
+        trips = trips.withColumn(MALFORMED, F.lit(None).cast(TEXT))
     parsed = {name: time_of(trips, name) for name in service.times}
     texts = [F.col(name).cast(TEXT) for name in service.times]
     bad_pickup, bad_dropoff = (
         time.isNull() & ~is_missing_text(text) for time, text in zip(parsed.values(), texts)
     )
-    is_bad = bad_pickup | bad_dropoff
-    complaint = F.format_string("Bad time in the trip from '%s' to '%s'", *texts)
+    is_bad = bad_pickup | bad_dropoff | F.col(MALFORMED).isNotNull()
+    complaint = F.coalesce(
+        F.concat(F.lit("Malformed line: "), MALFORMED),
+        F.format_string("Bad time in the trip from '%s' to '%s'", *texts),
+    )
     status = F.when(is_bad, F.raise_error(complaint) if strict else QUARANTINED).otherwise(ACCEPTED)
     kept_texts = {name: F.when(is_bad, text) for name, text in zip(TIME_TEXTS, texts)}
     return _without_nan(trips).withColumns({**parsed, **kept_texts, "status": status})
@@ -104,7 +118,7 @@ def screen(trips: DataFrame, service: Service, strict: bool = False) -> DataFram
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The screened trips that passed."""
-    return screened.where(F.col("status") == ACCEPTED).drop("status", *TIME_TEXTS)
+    return screened.where(F.col("status") == ACCEPTED).drop("status", *TIME_TEXTS, MALFORMED)
 
 
 def quarantined(screened: DataFrame) -> DataFrame:

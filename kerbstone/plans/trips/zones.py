@@ -1,9 +1,11 @@
 """Naming the two ends of a trip from the zone lookup."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import lookup_join
+from kerbstone.schemas import ZONES
+from kerbstone.sources.delimited import read_csv
 
 # The borough that the lookup gives to locations that could not be placed.
 UNKNOWN_BOROUGH = "Unknown"
@@ -13,6 +15,11 @@ ENDS = {**PICKUP, "dropoff": "do_location_id"}
 ROUTE = tuple(ENDS.values())
 
 
+def read_zones(spark: SparkSession, zones_csv: str) -> DataFrame:
+    """The zone lookup from CSV. It is small and every row matters, so a malformed one fails."""
+    return read_csv(spark, zones_csv, ZONES, multi_line=True)
+
+
 def is_known() -> Column:
     """Whether a zone lies in a real borough."""
     return F.col("borough") != UNKNOWN_BOROUGH

@@ -1,30 +1,30 @@
 """Headed CSV files, plain or compressed, and their raw lines."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
+from kerbstone.functions.quoting import column
 from kerbstone.functions.text import scanned_file_name
 from kerbstone.operators.cleaning import cast_columns
 from kerbstone.operators.ordering import SlicedGroups
 from kerbstone.operators.profiling import column_profile
 from kerbstone.schemas import TEXT, schema
-from kerbstone.sources import files
-from kerbstone.sources.inputs import BYTES_PER_BATCH
 
-# Quoted as in RFC 4180. A value may hold line breaks, so each file is read by one task. With a
-# null mark that never occurs, an empty field is null while a quoted empty field is empty text.
-QUOTED = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\uffff"}
+# Quoted as in RFC 4180, with one record per line. So plain files are read in splits, and a stray
+# quote spoils only its own line. With a null mark that never occurs, an empty field is null while
+# a quoted empty field is empty text.
+QUOTED = {"header": "true", "escape": '"', "nullValue": "\uffff"}
 
-# Quotes are ordinary characters and every line is a row, so large plain files are read in splits.
-UNQUOTED = {"header": "true", "quote": ""}
+# Values may hold line breaks. Each file is then read by one task, and a stray quote would swallow
+# the lines after it, so a malformed record fails the job.
+MULTI_LINE = {**QUOTED, "multiLine": "true", "mode": "FAILFAST", "columnPruning": "false"}
 
-# Files written this way read back unchanged with QUOTED.
+# Files written this way read back unchanged with MULTI_LINE.
 LOSSLESS = {
     "header": "true",
     "escape": '"',
@@ -34,29 +34,52 @@ LOSSLESS = {
 }
 
 
+def reader_options(multi_line: bool) -> dict[str, str]:
+    """Spark's options for headed, quoted CSV whose values may or may not hold line breaks."""
+    return MULTI_LINE if multi_line else QUOTED
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
     columns: T.StructType | None = None,
-    quoted: bool = True,
+    multi_line: bool = False,
     **options: str,
 ) -> DataFrame:
     """Read headed CSV. Further reader ``options``, such as ``sep``, are passed on to Spark.
 
     Declared ``columns`` go by position, and a field that does not fit its type becomes null.
-    Without them the types are inferred, which costs an extra pass.
+    Without them the types are inferred, which costs an extra pass. Every line gives a row, unless
+    ``multi_line`` allows line breaks in quoted values; a malformed record then fails the job.
     """
-    reader = spark.read.format("csv").options(**{**(QUOTED if quoted else UNQUOTED), **options})
+    reader = spark.read.format("csv").options(**{**reader_options(multi_line), **options})
     paths = paths if isinstance(paths, str) else list(paths)
     if columns is None:
         return reader.option("inferSchema", "true").load(paths)
-    return _typed(reader.schema(_integers_as_text(columns)).load(paths), columns)
+    texts = reader.schema(schema(**dict.fromkeys(columns.names, TEXT))).load(paths)
+    if multi_line:
+        texts = refuse_open_quotes(texts, options.get("sep", ","))
+    return cast_columns(texts, {field.name: field.dataType for field in columns})
+
 
+def refuse_open_quotes(texts: DataFrame, separator: str = ",") -> DataFrame:
+    """Fail where a stray quote in the last field has swallowed the rest of a multi-line file.
+
+    Only that stray quote leaves the number of fields right, so Spark's reader cannot notice it.
+    """
+    name, field = texts.columns[-1], rf"[^\n\Q{separator}\E]*+"
+    last_record = rf"\n{field}(?:\Q{separator}\E{field}){{{len(texts.columns) - 1}}}\n?\z"
+    is_open = column(name).contains(separator) & column(name).rlike(last_record)
+    complaint = F.concat(F.lit("A quote is never closed: "), F.left(column(name), F.lit(100)))
+    return texts.where(F.when(is_open, F.raise_error(complaint)).otherwise(True))
 
-def profile_csv(spark: SparkSession, paths: str | Sequence[str], **options: str) -> DataFrame:
+
+def profile_csv(
+    spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False, **options: str
+) -> DataFrame:
     """A first look at unknown CSV files: each column's inferred type and its missing values."""
-    profile = column_profile(read_csv(spark, paths, **options)).drop("missing_after")
-    return profile.withColumnRenamed("missing_before", "missing")
+    profile = column_profile(read_csv(spark, paths, None, multi_line, **options))
+    return profile.drop("missing_after").withColumnRenamed("missing_before", "missing")
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "append", **options: str) -> None:
@@ -73,59 +96,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "value",
     )
     by_split = SlicedGroups(lines, ["file_name"], ["arrival"], F.col("split"))
-    return by_split.with_sum_before(F.octet_length("value") + 1, "byte_offset").select(
-        "file_name", "byte_offset", F.regexp_replace("value", r"\r\z", "").alias("line_text")
-    )
-
-
-@dataclass(frozen=True)
-class CsvDrop:
-    """A folder that receives named CSV deliveries. Every row read gets its ``source_file``.
-
-    A delivery is either the file ``<name>``, or a folder ``source_file=<name>`` of headed pieces.
-    Gzip cannot be split, so pieces are the way to have many tasks read one large delivery. In
-    both layouts, a filter on ``source_file`` skips the other deliveries unopened.
-    """
-
-    spark: SparkSession
-    path: str
-
-    def versions(self) -> DataFrame:
-        """Each ``source_file``, its ``largest_piece`` and a ``version`` that redelivery changes."""
-        listing = self._named(files.list_files(self.spark, self.path, self._folder_columns))
-        largest = F.max("length").alias("largest_piece")
-        return listing.groupBy("source_file").agg(files.listing_version(), largest)
-
-    def read(self, columns: T.StructType) -> DataFrame:
-        """The rows of all deliveries."""
-        return self._load(self.spark.read, columns)
-
-    def stream(self, columns: T.StructType, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-        """The rows of deliveries as they arrive."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-        return self._load(reader, columns)
-
-    @cached_property
-    def _folder_columns(self) -> T.StructType:
-        names = files.children(self.spark, self.path)
-        in_pieces = any(name.startswith("source_file=") for name in names)
-        return schema(source_file=TEXT) if in_pieces else schema()
+    placed = by_split.with_sum_before(F.octet_length("value") + 1, "byte_offset")
+    return placed.select("file_name", "byte_offset", _line_text())
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, columns: T.StructType) -> DataFrame:
-        stored = schema(_integers_as_text(columns), self._folder_columns)
-        return _typed(self._named(reader.options(**QUOTED).schema(stored).csv(self.path)), columns)
 
-    def _named(self, rows: DataFrame) -> DataFrame:
-        if self._folder_columns:
-            return rows.fillna("", "source_file")
-        return rows.withColumn("source_file", scanned_file_name())
+def read_body_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``line_text``, every line but the first of each file below ``folder``, unshuffled."""
+    file = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    marked = lines.select("value", F.coalesce(file, F.lit(0)).alias("opened_file"))
+    return marked.mapInArrow(_without_first_lines, "value string").select(_line_text())
 
 
-def _integers_as_text(columns: T.StructType) -> T.StructType:
-    # Spark's CSV parser would turn an integer written as 264.0 into null.
-    integers = {field.name: TEXT for field in columns if isinstance(field.dataType, T.IntegralType)}
-    return schema(columns, **integers)
+def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task gets a split's lines in order, which SQL could see only after a shuffle."""
+    previous = 0
+    for batch in filter(len, batches):
+        opened = batch["opened_file"].to_numpy()
+        is_first = (opened != 0) & (opened != np.append(previous, opened[:-1]))
+        yield batch.select(["value"]).filter(~is_first)
+        previous = opened[-1]
 
 
-def _typed(rows: DataFrame, columns: T.StructType) -> DataFrame:
-    return cast_columns(rows, {field.name: field.dataType for field in columns})
+def _line_text() -> Column:
+    line = F.col("value")
+    cut = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
+    return cut.otherwise(line).alias("line_text")

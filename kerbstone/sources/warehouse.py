@@ -114,15 +114,22 @@ class Warehouse:
         return self.table(name)
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: Sequence[str], scope: Sequence[Sequence]
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        scope: Sequence[Sequence],
+        sort_by: Sequence[str] = (),
     ) -> None:
         """Write to many tables in one job. Each row names its table in ``warehouse_table``.
 
         ``scope`` lists what to replace in existing tables, as ``(table, *partition values)``. The
         rest of each table stays, so a write that is repeated adds nothing twice. Without
-        ``partition_by``, whole tables are replaced.
+        ``partition_by``, whole tables are replaced. Each partition's files follow ``sort_by``.
         """
         rows = rows.withColumn(TABLE_COLUMN, F.lower(TABLE_COLUMN))
+        if sort_by:
+            # Sorting last, by the folders first, spares the write a sort that would mix up ties.
+            rows = rows.orderBy(TABLE_COLUMN, *partition_by, *sort_by)
         scope = [(name.lower(), *values) for name, *values in scope]
         everything = Dataset(self.spark, self.location, rows.schema, [TABLE_COLUMN, *partition_by])
         everything.replace_partitions(rows, scope)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="kerbstone-")
+    elif folder.startswith("file:") and not is_local(spark):
+        warnings.warn(f"{folder} must be mounted on every machine", stacklevel=1)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

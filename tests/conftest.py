@@ -62,3 +62,12 @@ def no_broadcast(configure):
     """Treat every table as too large to broadcast."""
     configure("spark.kerbstone.broadcastLimitBytes", "-1")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def spilling(spark):
+    """Make every sort spill after a few hundred rows, as large ones do."""
+    settings = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    settings.set("spark.shuffle.spill.numElementsForceSpillThreshold", "500")
+    yield
+    settings.remove("spark.shuffle.spill.numElementsForceSpillThreshold")

@@ -116,6 +116,7 @@ def _csv_lines() -> list[dict]:
             "base,from,to,a,b,flag,other",
             *(f"B1,{time},{time},1,2,,NA" for time in AWKWARD_TIMES),
             *(f"B1,{times},{place},{place},," for place in ids),
+            *("\t", "B1" + "," * 21_000),
             *("", "   ", ",,,,,,", "B1", f'"B,1",{times},1,2,', f' "B1 ,{times},1,2,\\, x ,y'),
         ],
         "Odd.csv": ["whole,wide,mixed,empty,", f"-1,{'9' * 19},1,", "2,1.5,2021-07-01 10:00:00"],

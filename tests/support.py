@@ -50,6 +50,8 @@ def embedded_database(spark: SparkSession) -> Database:
 
 def data_folder(name: str) -> str:
     """A folder of input tables below ``TEST_DATA_DIR``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

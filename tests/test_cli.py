@@ -36,6 +36,14 @@ def test_housing_from_download_to_dashboard(run, spark, tmp_path):
     assert run(f"housing-report --warehouse @/w --database {name} --report trend --areas 1") == 0
     assert tuples(spark.table(f"{name}.housing_trend"), "mean_price", "mean_rent") == [(1000, 10)]
 
+    corrected = f"{LEASE_HEADER}\n{lease_line('1', 20)}"
+    content = zip_of({"MunicipalityWideRealEstateRents_20200331.csv": corrected})
+    (tmp_path / "84_20200331_csv_NA_01000.zip").write_bytes(content)
+    update = download.replace("download", "update") + " --refresh --prefix leases 84"
+    assert run(f"{update} --lake @/l --warehouse @/w --database {name}") == 0
+    ratios = spark.table(f"{name}_ratios.MunicipalityWideRealEstate")
+    assert tuples(ratios, "price_to_rent_ratio") == [(50,)]
+
 
 def test_green_trips_to_a_table_and_a_database(run, spark, tmp_path):
     write_month(tmp_path / "csv", GREEN, 1, [green_trip()])
@@ -49,6 +57,8 @@ def test_green_trips_to_a_table_and_a_database(run, spark, tmp_path):
     target = f"--url {database.url} --properties @/client --quarantine @/bad"
     assert run(f"trips-to-database --source @/csv --zones {zones} --service green {target}") == 0
     assert database.count("green_taxi_data") == 1
+    asked = "--whole-day 2019-01-15 --passenger-day 2019-01-01 --passengers 1 --pickup-zone Hill"
+    assert run(f"ask-database --url {database.url} --service green {asked}") == 0
 
 
 def test_bad_csv_lines_are_quarantined(run, spark, tmp_path):
@@ -59,8 +69,10 @@ def test_bad_csv_lines_are_quarantined(run, spark, tmp_path):
 
 
 def test_a_failed_model_check_sets_the_exit_code(run, spark, tmp_path):
-    write_month(tmp_path / "csv", FHV, 1, [{"pu_location_id": 1, "do_location_id": 2}])
-    assert run("trips-to-lake --source @/csv --lake @/lake --service fhv --year 2019") == 0
+    write_month(tmp_path / "fhv", FHV, 1, [{"pu_location_id": 1, "do_location_id": 2}])
+    year = "--lake @/lake --service fhv --year 2019"
+    assert run(f"trips-download --address @ --downloads @/csv {year} --months 1 2") == 1
+    assert run(f"trips-to-lake --source @/csv {year}") == 0
     name, inputs = unique_name("test"), f"--source @/lake/fhv --zones {write_zones(tmp_path)}"
     assert run(f"build-models {inputs} --warehouse @/w --database {name}") == 1
     assert spark.table(f"{name}.fact_trips").count() == 1

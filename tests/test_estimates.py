@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators.learning import fit_k_means, fit_least_squares
 from kerbstone.plans.housing import estimates
+from kerbstone.plans.housing import queries as queries_of_housing
 from kerbstone.plans.housing.datasets import KINDS
 from kerbstone.plans.housing.lake import lake_columns
 from kerbstone.plans.trips import queries
@@ -88,7 +89,18 @@ def test_segments_are_settled_and_beat_price_classes(spark, areas):
     )
     rows = tuples(estimates.market_segments(sales, leases), "price", "rent", "segment")
     assert [row[:2] for row in rows] == sorted(map(tuple, figures.tolist()))
+    assert_settled_and_tight(rows)
 
+
+def test_the_segments_of_the_input_tables_are_settled_and_tight(spark):
+    segments = queries_of_housing.market_segments(spark, data_folder("sf0.1"))
+    rows = tuples(segments, "price", "nis_code", "rent", "segment")
+    assert len({code for _, code, *_ in rows}) == len(rows) > 20
+    assert_settled_and_tight([(price, rent, segment) for price, _, rent, segment in rows])
+
+
+def assert_settled_and_tight(rows):
+    """Nearly all points are nearest their own mean, and scatter less than equal price classes."""
     points, segment = np.log([row[:2] for row in rows]), np.array([row[2] for row in rows])
     groups = [points[segment == number] for number in range(1, segment.max() + 1)]
     means = np.array([group.mean(axis=0) for group in groups])

@@ -24,7 +24,7 @@ def test_appended_csv_reads_back_unchanged(spark, tmp_path):
     values.append((None, None, None, None))
     delimited.write_csv(frame(spark, columns, values[:5]), str(tmp_path))
     delimited.write_csv(frame(spark, columns, values[5:]), str(tmp_path), compression="gzip")
-    assert_rows(delimited.read_csv(spark, str(tmp_path), columns), values)
+    assert_rows(delimited.read_csv(spark, str(tmp_path), columns, multi_line=True), values)
 
 
 def test_types_are_inferred_or_declared(spark, tmp_path):
@@ -49,12 +49,14 @@ def test_lines_get_their_offsets_however_a_file_is_split(spark, configure, tmp_p
     assert_rows(delimited.read_lines(spark, str(tmp_path)), expected)
 
 
-def test_a_filter_on_the_delivery_leaves_other_files_unopened(spark, tmp_path):
-    (tmp_path / "good one.csv.gz").write_bytes(gzip.compress(b"n\n1\n"))
-    # Made up for the test: reading this file would fail.
-    (tmp_path / "broken.csv.gz").write_bytes(b"not gzip")
-    rows = delimited.CsvDrop(spark, str(tmp_path)).read(schema(n=LONG))
-    assert_rows(rows.where("source_file = 'good one.csv.gz'"), [(1, "good one.csv.gz")])
+def test_only_the_first_line_of_each_file_is_a_header(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "200")
+    configure("spark.sql.files.openCostInBytes", "1")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    bodies = [[f"{size} {row}" for row in range(size)] + ["header"] for size in (0, 1, 2, 150)]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_text("\n".join(["header", *body]))
+    assert_rows(delimited.read_body_lines(spark, str(tmp_path)), zip(sum(bodies, [])))
 
 
 def test_even_files_replace_earlier_output(spark, tmp_path):
@@ -64,12 +66,15 @@ def test_even_files_replace_earlier_output(spark, tmp_path):
     assert sizes == [100] * 12
 
 
-def test_sorted_files_continue_one_another(spark, many_slices, tmp_path):
+@pytest.mark.parametrize("files_per_range", [exports.FILES_PER_RANGE, 2])
+def test_sorted_files_continue_one_another(spark, monkeypatch, tmp_path, files_per_range):
+    monkeypatch.setattr(exports, "FILES_PER_RANGE", files_per_range)
     key = F.when(F.col("id") >= 10, F.greatest(F.xxhash64("id") % 50, F.lit(0)))
     exports.write_sorted(spark.range(2000).withColumn("key", key), str(tmp_path), ["key"], 6)
     stored = pq.read_table([tmp_path / name for name in data_files(tmp_path)]).to_pylist()
     keys = [row["key"] for row in stored]
-    assert len(data_files(tmp_path)) == 6
+    folders = [f"sort_range={task // files_per_range:06}" for task in range(6)]
+    assert [name.partition("/")[0] for name in data_files(tmp_path)] == folders
     assert keys == [None] * 10 + sorted(keys[10:])
     numbered = tuples(exports.read_sorted(spark, str(tmp_path), "place"), "place", "id")
     assert numbered == [(place, row["id"]) for place, row in enumerate(stored, start=1)]
@@ -93,6 +98,33 @@ def test_a_second_fetch_gets_only_what_is_missing(spark, tmp_path):
     (source / "late.zip").write_bytes(b"")
     assert fetch() == [first, ("late.zip", "ok", 0, hashlib.sha256(b"").hexdigest())]
     assert (lake / "first.gz").read_bytes() == b"one"
+    fetch()
+    assert spark.read.parquet(f"{lake}/_receipts/entry=*").count() == 3
+
+
+def test_a_refresh_replaces_only_what_changed_and_is_intact(spark, tmp_path):
+    source, lake = tmp_path / "source", tmp_path / "lake"
+    source.mkdir()
+    later = {"a_same": b"good", "a_new": b"good news", "b_bad": b"<html>", "b_gone": None}
+    remote = {name: source / name.replace("a_", "A-", 1).replace("b_", "B-", 1) for name in later}
+    names = frame(spark, "name string", zip([*later, "c_unknown"]))
+
+    def fetch():
+        prefixes = {"a_": f"{source}/A-", "b_": f"{source}/B-"}
+        receipts = downloads.fetch_files(
+            names, prefixes, str(lake), refresh=True, is_intact=lambda file: file.read(4) == b"good"
+        )
+        return [status for _, status in tuples(receipts, "name", "status")]
+
+    for path in remote.values():
+        path.write_bytes(b"good")
+    assert fetch() == ["ok", "ok", "ok", "ok", "failed"]
+    before = data_files(lake)
+    for name, content in later.items():
+        remote[name].write_bytes(content) if content else remote[name].unlink()
+    assert fetch() == ["ok", "ok", "broken", "failed", "failed"]
+    assert [name for name, time in data_files(lake).items() if time != before[name]] == ["a_new"]
+    assert [(lake / name).read_bytes() for name in later] == [b"good", b"good news", *[b"good"] * 2]
 
 
 def test_a_name_cannot_leave_the_folder_or_hide():
@@ -106,6 +138,7 @@ class Response(io.BytesIO):
     def __init__(self, content, length=0):
         super().__init__(content)
         self.length = length
+        self.headers = {"ETag": "first"}
 
 
 def serve(monkeypatch, answers):
@@ -125,6 +158,15 @@ def test_passing_web_errors_are_retried(monkeypatch, tmp_path):
     assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"whole"]
 
 
+def test_a_web_file_of_the_known_version_is_not_transferred(monkeypatch, tmp_path):
+    answers = [Response(b""), Response(b"whole"), Response(b"")]
+    serve(monkeypatch, answers)
+    place = "https://example.invalid/a", str(tmp_path / "a")
+    copy = downloads.ensure_copy(*place, refresh=True)
+    assert downloads.ensure_copy(*place, copy, refresh=True) == copy
+    assert copy.source_version == "first" and not answers
+
+
 def test_a_missing_web_file_is_not_retried(monkeypatch, tmp_path):
     serve(monkeypatch, [404])
     with pytest.raises(downloads.RequestFailed, match="404"):

@@ -117,7 +117,7 @@ def test_lake_content(spark, odd_tables, releases):
     assert_rows(queries.archives_to_lake(spark, odd_tables), expected)
 
 
-def test_monthly_run(spark, odd_tables, releases):
+def expected_ratios(releases):
     groups = defaultdict(lambda: defaultdict(list))
     for _, name, date, _, line in kept_lines(releases):
         deal = line.get("ParcelNature"), line.get("TransactionType")
@@ -130,7 +130,11 @@ def test_monthly_run(spark, odd_tables, releases):
             ratio = fmean(prices) / fmean(rents) if fmean(rents) else None
             expected.append((*key, fmean(rents), sum(leases), fmean(prices), sum(parcels), ratio))
     assert expected
-    assert_rows(queries.monthly_run(spark, odd_tables), expected)
+    return expected
+
+
+def test_monthly_run(spark, odd_tables, releases):
+    assert_rows(queries.monthly_run(spark, odd_tables), expected_ratios(releases))
 
 
 def test_release_log(spark, odd_tables, releases):

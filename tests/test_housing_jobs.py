@@ -1,5 +1,7 @@
 """What the housing jobs store, and how they behave when run again."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,10 +11,16 @@ from kerbstone.plans.housing.incremental import MunicipalRatioTable
 from kerbstone.plans.housing.lake import HousingLake
 from kerbstone.plans.housing.landing import LandingTable
 from kerbstone.plans.housing.lines import usable_lines
-from kerbstone.plans.housing.monthly import run_month
+from kerbstone.plans.housing.monthly import run_from_source, run_month
 from kerbstone.plans.housing.ratios import build_ratio_tables, price_to_rent
-from kerbstone.plans.housing.tables import load_tables, read_tables, store_clustered
+from kerbstone.plans.housing.tables import (
+    load_tables,
+    read_tables,
+    store_clustered,
+    store_parsed_lines,
+)
 from kerbstone.schemas import ARCHIVE_RELEASES, DOUBLE
+from kerbstone.sources import archives
 from kerbstone.sources.ledger import Ledger
 from tests.odd_rows import LEASE_HEADER, SALES_HEADER, lease_line, sales_line, zip_of
 from tests.support import (
@@ -146,6 +154,57 @@ def test_tables_follow_the_lake_and_ratios_follow_the_chosen_levels(spark, tmp_p
     assert stored["price_to_rent_ratio"].to_pylist() == [100, 100, 500]
 
 
+def test_ratio_tables_stay_sorted_when_the_sort_spills(spark, spilling, tmp_path):
+    warehouse, levels = new_warehouse(spark, tmp_path), ("Municipality", "Regional")
+    codes = [str(row * 7919 % 3001) for row in range(3000)]
+    lines = [(level, 20200331, *area, 5, 1) for level in levels for area in enumerate(codes)]
+    for kind in KINDS:
+        store_parsed_lines(warehouse, kind, parsed(spark, kind, lines))
+    assert warehouse.section("leases").table("RegionalWideRealEstateRents_all").count() == 3000
+    assert build_ratio_tables(warehouse).count() == 6000
+    for level in levels:
+        folder = tmp_path / "ratios" / f"warehouse_table={level}WideRealEstate".lower()
+        stored = pq.read_table([folder / name for name in data_files(folder)])
+        assert stored["nis_code"].to_pylist() == sorted(codes)
+
+
+def test_a_corrected_archive_reaches_the_ratios_only_with_refresh(spark, tmp_path):
+    lake = HousingLake(spark, f"{tmp_path}/lake", csv_copy=False)
+    warehouse, names = new_warehouse(spark, tmp_path / "w"), set()
+    source = {"transactions": f"{tmp_path}/89", "leases": f"{tmp_path}/84"}
+
+    def serve(kind, territory, **medians):
+        name, _, content = release(kind, 20200331, territory, 1, **medians)
+        Path(source[kind.name] + name.removeprefix(kind.name)).write_bytes(content)
+        names.add(name)
+
+    def run(refresh):
+        listed = frame(spark, "name string", zip(names))
+        done = run_from_source(listed, source, f"{tmp_path}/zips", lake, warehouse, refresh)
+        ratios = tuples(done.ratios, "area_level", "price_to_rent_ratio")
+        return [status for (status,) in tuples(done.receipts, "status")], dict(ratios)
+
+    serve(SALES, "1", Municipality=1000, National=2000)
+    serve(LEASES, "1", Municipality=10, National=10)
+    first = ["ok", "ok"], {"Municipality": 100, "National": 200}
+    assert run(refresh=False) == first
+    leases = {name: time for name, time in data_files(tmp_path).items() if "/leases" in name}
+    serve(SALES, "1", Municipality=3000)
+    serve(LEASES, "1")
+    assert run(refresh=False) == first
+    assert run(refresh=True) == (["broken", "ok"], {"Municipality": 300})
+    assert leases and leases.items() < data_files(tmp_path).items()
+
+
+def test_an_older_release_is_opened_only_behind_a_broken_one(spark, tmp_path):
+    rows = [release(SALES, 20200331, "1", number, National=number) for number in (1, 2)]
+    rows += [release(SALES, 20200331, "2", 3, National=3), release(SALES, 20200331, "2", 4)]
+    releases = frame(spark, ARCHIVE_RELEASES, rows)
+    ledger = Ledger(spark, str(tmp_path), archives.INSPECTION, archives.RELEASE_KEY)
+    opened = archives.inspect_newest_first(releases, releases.select(archives.RELEASE_KEY), ledger)
+    assert [time.day for (time,) in tuples(opened, "published_at")] == [2, 3, 4]
+
+
 def test_the_ratio_table_merges_only_quarters_with_news(spark, tmp_path):
     def lines(kind, median, *dates):
         return parsed(spark, kind, [("Municipality", date, 0, "1", median, 1) for date in dates])

@@ -1,13 +1,15 @@
 """What the trip jobs store, and how they behave when run again."""
 
+import gzip
 from math import inf, nan
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from kerbstone.plans.trips import layouts, queries, questions, raw_csv
-from kerbstone.plans.trips.database import load_database, pickups_in_database
+from kerbstone.plans.trips.database import ask_questions, load_database, pickups_in_database
 from kerbstone.plans.trips.lake import TripLake
 from kerbstone.plans.trips.rides import append_months
 from kerbstone.plans.trips.services import FHV, GREEN, YELLOW
@@ -68,13 +70,45 @@ def test_a_huge_gzip_file_is_written_by_many_tasks(spark, tmp_path, monkeypatch)
 
 def test_files_of_similar_name_do_not_replace_each_other(spark, tmp_path):
     source, lake = tmp_path / "source", TripLake(spark, f"{tmp_path}/lake", GREEN)
-    write_month(source, GREEN, 1, [green_trip()])
+    packed = Path(write_month(source, GREEN, 1, [green_trip()]))
     lake.publish(str(source))
-    (source / "green_tripdata_2019-01.csv").write_text("vendor\n1\n")
+    packed.with_suffix("").write_bytes(gzip.decompress(packed.read_bytes()))
     lake.publish(str(source))
     assert lake.trips().count() == 2
 
 
+def test_every_line_after_a_stray_quote_is_written_or_quarantined(spark, tmp_path):
+    trips = [green_trip(store_and_fwd_flag=f"<{number}>") for number in range(1000)]
+    path = Path(write_month(tmp_path / "source", GREEN, 1, trips))
+    # The damage is made up for the test.
+    path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"<5>", b'"N')))
+    lake = TripLake(spark, f"{tmp_path}/lake", GREEN)
+    assert tuples(lake.publish(str(path.parent)), "rows_written", "rows_quarantined") == [(999, 1)]
+    assert ',"N,' in lake.quarantine().first().malformed_line
+
+
+def test_failed_months_stay_pending_and_stop_no_other(spark, tmp_path):
+    served, lake = tmp_path / "fhv", TripLake(spark, f"{tmp_path}/lake", FHV)
+    trips = [{"pu_location_id": number, "do_location_id": -1} for number in range(30_000)]
+    paths = {month: Path(write_month(served, FHV, month, trips)) for month in (1, 2, 3, 4)}
+    # Made up for the test: a file that is cut off, one that lacks columns, and an error page.
+    paths[2].write_bytes(paths[2].read_bytes()[:-2000])
+    paths[3].write_bytes(gzip.compress(b"pu_location_id\n1\n"))
+    paths[4].write_bytes(b"<html>Not now</html>")
+
+    def ingest():
+        report = lake.ingest_months(str(tmp_path), f"{tmp_path}/downloads", 2019, range(1, 6))
+        return [row[1:] for row in tuples(report, "file_month", "status", "rows_written")]
+
+    assert ingest() == [("published", 30_000)] + [("failed", 0)] * 4
+    assert lake.trips().count() == 30_000
+    january = data_files(lake.dataset.path)
+    for month in range(1, 6):
+        write_month(served, FHV, month, trips[:month])
+    assert ingest() == [("unchanged", 30_000)] + [("published", month) for month in range(2, 6)]
+    assert january.items() < data_files(lake.dataset.path).items()
+
+
 @pytest.mark.parametrize("service", [GREEN, YELLOW], ids=["green", "yellow"])
 def test_a_strict_load_fails_and_publishes_nothing(spark, tmp_path, service):
     trips = [{service.pickup: time} for time in ("2019-01-01 10:00:00", "soon")]
@@ -110,15 +144,39 @@ def test_the_database_holds_the_same_after_a_second_load(spark, tmp_path):
     source = write_month(tmp_path / "source", GREEN, 3, trips)
     database, zones = embedded_database(spark), write_zones(tmp_path)
     for _ in range(2):
-        summary = load_database(database, source, zones, f"{tmp_path}/bad")
+        summary = load_database(database, source, zones, f"{tmp_path}/bad", null_infinite=True)
     assert tuples(summary) == [
-        ("green_taxi_data", 2, 1, at("2019-03-10 02:30"), at("2019-03-31 12:00")),
-        ("taxi_zone_lookup", 3, 3, None, None),
+        ("green_taxi_data", 2, 1, at("2019-03-10 02:30"), at("2019-03-31 12:00"), 2),
+        ("taxi_zone_lookup", 3, 3, None, None, None),
     ]
     assert tuples(spark.read.parquet(f"{tmp_path}/bad"), "pickup_text") == [("soon",)]
     assert_rows(pickups_in_database(database, "green_taxi_data"), [(1, 2, 1, 2)])
 
 
+def test_the_database_answers_with_all_ties_and_an_exact_zone_name(spark, tmp_path):
+    trips = [
+        green_trip("2019-03-31 00:00:00", trip_distance=9, tip_amount=50),
+        green_trip("NA", trip_distance=9, tip_amount=2, pu_location_id=2, do_location_id=1),
+        green_trip(trip_distance=nan, tip_amount=70, pu_location_id=2, do_location_id=99),
+    ]
+    database, zones = embedded_database(spark), write_zones(tmp_path, "O'Hill_%")
+    source = write_month(tmp_path / "source", GREEN, 3, trips)
+    load_database(database, source, zones, f"{tmp_path}/bad")
+
+    def ask(zone):
+        return tuples(ask_questions(database, day("2019-03-31"), day("2019-01-01"), [1, 4], zone))
+
+    assert ask("O'Hill_%") == [
+        ("by_passengers", day("2019-01-01"), 1, None, 1, None),
+        ("by_passengers", day("2019-01-01"), 4, None, 0, None),
+        ("largest_tip", None, None, "Docks, East", None, 2),
+        ("longest_distance", None, None, None, None, 9),
+        ("longest_distance", day("2019-03-31"), None, None, None, 9),
+        ("within_day", day("2019-03-31"), None, None, 1, None),
+    ]
+    assert len(ask("%")) == 5
+
+
 def test_an_external_table_leaves_its_files_alone(spark, tmp_path):
     bases = ["B1", "b1", "", "NA", ' say, "hi" ', "B1"]
     write_month(tmp_path / "lake", FHV, 1, [{"affiliated_base_number": base} for base in bases])
@@ -198,6 +256,12 @@ def test_a_day_is_counted_alike_in_sql_and_reads_one_column(spark, odd_tables):
     assert tuples(direct) == tuples(in_sql) != [(0,)]
 
 
+@pytest.mark.parametrize("query", [queries.trips_within_day, queries.trips_by_passengers])
+def test_the_day_reaches_the_scan_of_unparsed_times(spark, configure, odd_tables, query):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    assert "StringStartsWith(lpep_pickup_datetime,2019-01-" in plan_of(query(spark, odd_tables))
+
+
 @pytest.mark.parametrize("query", [queries.load_audit, queries.approx_distinct_bases])
 def test_totals_come_from_the_same_scan_as_their_parts(spark, odd_tables, query):
     report = query(spark, odd_tables)
