@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.text import decode_utf8
 from kerbstone.operators.ordering import spread
-from kerbstone.schemas import LONG, schema
-from kerbstone.sources import files
 from kerbstone.sources.lake import Dataset
 from kerbstone.streaming.brokers import Broker, publish_rows
 from kerbstone.streaming.jobs import StreamJob, first_sightings, for_each_batch, upsert_to_folder
+from kerbstone.workspace import checkpointed
 
 TOPIC = "topic_0_tutorial"
 PLACE = ["msg_partition", "msg_offset"]
 USER = ["bucket", "user_id"]
-USER_BUCKETS = 16
 
 
 def publish_purchases(purchases: DataFrame, broker: Broker, topic: str = TOPIC) -> None:
@@ -43,48 +41,28 @@ def product_counts(messages: DataFrame, folder: str) -> StreamJob:
     return upsert_to_folder(counts, folder, group, ["purchase_date"])
 
 
-def latest_purchases(messages: DataFrame, folder: str, merge_share: float = 0.25) -> StreamJob:
-    """Keep each user's latest purchase, by time, then partition, then offset.
+def latest_purchases(messages: DataFrame, folder: str, buckets: int = 16) -> StreamJob:
+    """Keep in ``<folder>/table`` each user's latest purchase by time, partition and offset.
 
-    The stored rows are the only state. A purchase replaces one only if it is later, so late
-    messages and repeated batches do no harm.
-
-    Any batch has users from all over the table, and rewriting a large table for each would cost
-    far more than the batch. So a batch's rows wait in ``changes``, where the job's result already
-    sees them, and are upserted once they amount to ``merge_share`` of the table's rows.
+    Every batch is upserted into the ``buckets`` of users that it touches. The stored rows are the
+    only state. A purchase replaces one only if it is later, so late messages and repeated batches
+    do no harm. More buckets let a small batch rewrite less, but their number must never change for
+    an existing table.
     """
-    spark = messages.sparkSession
     purchases = messages.select(
         decode_utf8(F.col("msg_key")).alias("user_id"),
         decode_utf8(F.col("msg_value")).alias("product"),
         "produced_at",
         *PLACE,
-        F.pmod(F.xxhash64("msg_key"), F.lit(USER_BUCKETS)).alias("bucket"),
+        F.pmod(F.xxhash64("msg_key"), F.lit(buckets)).alias("bucket"),
     ).dropna(subset=["user_id", "product"])
-    table = Dataset(spark, f"{folder}/table", purchases.schema, ["bucket"])
-
-    def merges() -> int:
-        return files.last_number(spark, f"{folder}/merges", "done")
-
-    def waiting() -> Dataset:
-        path = f"{folder}/changes/merge={merges() + 1}"
-        return Dataset(spark, path, schema(purchases.schema, batch=LONG), ["batch"])
-
-    def with_changes(stored: DataFrame) -> DataFrame:
-        return _latest(stored.unionByName(waiting().read().drop("batch")))
-
-    def store(batch: DataFrame, number: int) -> None:
-        changes = waiting()
-        changes.replace_partitions(_latest(batch).withColumn("batch", F.lit(number)))
-        if changes.read().count() >= merge_share * table.read().count():
-            table.rewrite(changes.read(), lambda stored: spread(with_changes(stored), USER))
-            files.touch(spark, f"{folder}/merges/done={merges() + 1}")
+    table = Dataset(messages.sparkSession, f"{folder}/table", purchases.schema, ["bucket"])
 
-    def current() -> DataFrame:
-        is_behind = files.exists(spark, waiting().path)
-        return (with_changes(table.read()) if is_behind else table.read()).drop("bucket")
+    def upsert(batch: DataFrame, _number: int) -> None:
+        news = checkpointed(_latest(batch))
+        table.rewrite(news, lambda stored: spread(_latest(stored.unionByName(news)), USER))
 
-    return for_each_batch(purchases, store, folder, current)
+    return for_each_batch(purchases, upsert, folder, lambda: table.read().drop("bucket"))
 
 
 def _latest(purchases: DataFrame) -> DataFrame:

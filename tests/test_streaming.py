@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbstone.plans.trips.lake import TripLake
 from kerbstone.plans.trips.services import GREEN
 from kerbstone.schemas import MESSAGES, PURCHASES
-from kerbstone.sources.delimited import CsvDrop
+from kerbstone.sources.drops import CsvDrop
 from kerbstone.sources.inputs import read_table, stream_table
 from kerbstone.streaming import consumers, housing, purchases, sql, trips
 from kerbstone.streaming.brokers import FolderBroker, KafkaBroker, from_kafka_records
@@ -61,13 +61,31 @@ def test_product_counts(run_in_pieces, odd_tables, tmp_path, spark):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-@pytest.mark.parametrize(("merge_share", "merges"), [(0.25, 3), (100, 1)])
-def test_latest_purchases(run_in_pieces, odd_tables, tmp_path, merge_share, merges):
+def test_latest_purchases(run_in_pieces, odd_tables):
     def job(messages, folder):
-        return purchases.latest_purchases(purchase_topic(messages), folder, merge_share)
+        return purchases.latest_purchases(purchase_topic(messages), folder, buckets=3)
 
     assert_matches_sql(run_in_pieces(job, "topic_messages"), sql.LATEST_PURCHASES, odd_tables)
-    assert len(data_files(tmp_path / "job" / "merges")) == merges
+
+
+def test_a_tiny_batch_reaches_the_stored_table_and_only_its_bucket(spark, tmp_path):
+    broker, folder = FolderBroker(spark, f"{tmp_path}/topics"), tmp_path / "job"
+
+    def stored_after(bought):
+        if bought:
+            purchases.publish_purchases(frame(spark, PURCHASES, bought.items()), broker)
+        purchases.latest_purchases(broker.subscribe(purchases.TOPIC), str(folder), 4).drain()
+        return dict(tuples(spark.read.parquet(f"{folder}/table"), "user_id", "product"))
+
+    lamps = {f"user {number}": "lamp" for number in range(100)}
+    assert stored_after(lamps) == lamps
+    before = data_files(folder / "table")
+    assert stored_after({"user 7": "desk"}) == lamps | {"user 7": "desk"}
+    forget_last_commit(folder / "checkpoint")
+    assert stored_after({}) == lamps | {"user 7": "desk"}
+    assert spark.read.parquet(f"{folder}/table").count() == 100
+    changed = before.items() ^ data_files(folder / "table").items()
+    assert len({name.partition("/")[0] for name, _ in changed}) == 1
 
 
 def test_price_to_rent(run_in_pieces, odd_tables):
@@ -100,13 +118,13 @@ def test_arriving_csv_files_reach_the_lake_or_quarantine_once(spark, tmp_path):
     source, lake = tmp_path / "source", TripLake(spark, f"{tmp_path}/lake", GREEN)
 
     def drain():
-        arriving = CsvDrop(spark, str(source)).stream(GREEN.columns)
+        arriving = CsvDrop(spark, str(source), GREEN.columns).stream()
         trips.trips_to_lake(arriving, lake, f"{tmp_path}/checkpoint").drain()
 
     write_month(source, GREEN, 1, [green_trip(), green_trip(), green_trip("soon")])
     drain()
     forget_last_commit(tmp_path / "checkpoint")
-    write_month(source, GREEN, 2, [green_trip("NULL")])
+    write_month(source / "source_file=in pieces", GREEN, 2, [green_trip("NULL")])
     drain()
     assert tuples(lake.file_counts(), "rows_written", "rows_quarantined") == [(1, 0), (2, 1)]
     assert tuples(lake.quarantine(), "pickup_text") == [("soon",)]
