@@ -26,7 +26,7 @@ from kerbstone.llm.text_blocks import byte_strings, bytes_and_bounds
 UNIQUE = -1
 
 PASSAGES = (
-    "block bigint, origin bigint, position bigint, content binary, "
+    "block bigint, matches_elsewhere boolean, position bigint, content binary, "
     "first_repeat bigint, last_repeat bigint"
 )
 SORT_ENTRIES = "key binary, position bigint, sender bigint"
@@ -36,17 +36,17 @@ SLOT_BITS = 28
 def repeated_windows(passages: DataFrame, width: int, seed_bytes: int) -> DataFrame:
     """The passages with a window of ``width`` bytes that also starts at an earlier position.
 
-    A passage has its ``block``, the corpus ``position`` of its first byte, its bytes as ``content``
-    and any number as ``origin``. No window may be in two passages. The result has ``origin`` and
-    the positions ``first_repeat`` and ``last_repeat`` of the outermost such windows.
+    A passage has a ``block``, the corpus ``position`` of its first byte and its ``content``. It
+    ``matches_elsewhere`` unless its own block is known to hold all that it can match. No window may
+    be in two passages. The result has the positions ``first_repeat`` and ``last_repeat`` of the
+    outermost such windows.
     """
     for each_round in doubling_rounds(width, seed_bytes):
+        passages = stored(each_round.rerank(passages), "suffix_ranks")
         if passages.isEmpty():
-            passages = passages.sparkSession.createDataFrame([], PASSAGES).limit(0)
             break
-        passages = stored(each_round.rerank(passages), "suffix_ranks")
     repeating = passages.where(F.col("first_repeat") <= F.col("last_repeat"))
-    return repeating.select("origin", "first_repeat", "last_repeat")
+    return repeating.select("first_repeat", "last_repeat")
 
 
 @dataclass(frozen=True)
@@ -111,12 +111,12 @@ class _Block:
         self._is_window = places + current.window <= np.repeat(bounds[1:], lengths)
 
         if current.offset is None:
-            self._places = self._part_places()
+            self._places = np.flatnonzero(self._is_part())
             keys = sliding_window_view(content, current.width)[self._places]
         else:
             is_shared = content != UNIQUE
             self._is_window &= self._in_all_parts(is_shared & np.roll(is_shared, -current.offset))
-            self._places, ranks = self._part_places(), self._positions - content
+            self._places, ranks = np.flatnonzero(self._is_part()), self._positions - content
             pairs = np.stack([ranks[self._places], ranks[self._places + current.offset]], axis=1)
             keys = pairs.view(np.uint8)
         key_bounds = np.arange(len(keys) + 1) * keys.shape[1]
@@ -125,14 +125,22 @@ class _Block:
         self._firsts = np.full(len(self._keys), np.iinfo(np.int64).max)
         np.minimum.at(self._firsts, self._slots, self._positions[self._places])
 
+        # Where no other block can match, a key that is unique here settles its windows at once.
+        self._is_shared = np.bincount(self._slots) > 1
+        is_unsettled = np.repeat(self._passages["matches_elsewhere"].to_numpy(), lengths)
+        is_unsettled[self._places] |= self._is_shared[self._slots]
+        self._is_window &= self._in_all_parts(is_unsettled)
+
     def sort_entries(self) -> pa.Table:
-        """Each distinct key with its first position here, and the block and slot that send it."""
-        senders = self._passages["block"][0].as_py() << SLOT_BITS | np.arange(len(self._keys))
-        return pa.table({"key": self._keys, "position": self._firsts, "sender": senders})
+        """The distinct keys of unsettled windows, with their first position and their sender."""
+        slots = np.flatnonzero(np.bincount(self._slots[self._is_part()[self._places]]))
+        senders = self._passages["block"][0].as_py() << SLOT_BITS | slots
+        keys, firsts = self._keys.take(slots), self._firsts[slots]
+        return pa.table({"key": keys, "position": firsts, "sender": senders})
 
     def reranked(self, replies: pa.Table) -> pa.Table:
         """The passages with their new ranks, given those of the keys that other blocks have too."""
-        ranks, is_shared = self._firsts, np.bincount(self._slots) > 1
+        ranks, is_shared = self._firsts, self._is_shared
         ranks[replies["slot"].to_numpy()] = replies["rank"].to_numpy()
         is_shared[replies["slot"].to_numpy()] = True
         distances = np.full(len(self._positions), UNIQUE, "<i8")
@@ -142,7 +150,8 @@ class _Block:
         starts = self._bounds[:-1]
         is_open = self._is_window & self._in_all_parts(distances != UNIQUE)
         repeats = np.ma.array(self._positions, mask=~is_open | (distances == 0))
-        columns = {name: self._passages[name] for name in ("block", "origin", "position")}
+        unchanged = ("block", "matches_elsewhere", "position")
+        columns = {name: self._passages[name] for name in unchanged}
         columns["content"] = byte_strings(distances, 8 * self._bounds)
         columns["first_repeat"] = np.minimum.reduceat(repeats.filled(1 << 62), starts)
         columns["last_repeat"] = np.maximum.reduceat(repeats.filled(-1), starts)
@@ -151,6 +160,5 @@ class _Block:
     def _in_all_parts(self, mask: np.ndarray) -> np.ndarray:
         return np.all([np.roll(mask, -part) for part in self._round.parts], axis=0)
 
-    def _part_places(self) -> np.ndarray:
-        shifted = [np.roll(self._is_window, part) for part in self._round.parts]
-        return np.flatnonzero(np.any(shifted, axis=0))
+    def _is_part(self) -> np.ndarray:
+        return np.any([np.roll(self._is_window, part) for part in self._round.parts], axis=0)

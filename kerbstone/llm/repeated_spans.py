@@ -1,33 +1,32 @@
 """Removing text that repeats earlier text, by the suffix ranks of the corpus.
 
-A byte goes if a long enough *window* over it also starts earlier (Lee et al., "Deduplicating
+A byte goes if a long enough window over it also starts earlier (Lee et al., "Deduplicating
 Training Data Makes Language Models Better", 2022). That is so when the window's suffix shares its
 rank with an earlier one, and :mod:`kerbstone.llm.prefix_doubling` finds the ranks.
 
-A row per byte would be thirty times the corpus in each round. Two lossless steps shrink the sort:
+Sorting a row per byte would move thirty times the corpus in each round. So the texts are cut into
+:mod:`kerbstone.llm.passages`, and two kinds of suffix whose rank is already known stay out:
 
-- Each window has an *anchor*, the smallest hash of its substrings of a fixed length, which equal
-  windows share. A *passage* is a run of windows with the same anchor. If no other passage has that
-  anchor, its suffixes are unique from the start.
-- Passages that are equal byte for byte have equal ranks, so only the first of them is sorted.
+- Those of a passage whose anchor occurs nowhere else are unique.
+- Those of a passage that equals an earlier one byte for byte have the ranks of that original.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.frames import document_key, stored, text_bytes
+from kerbstone.llm import passages
+from kerbstone.llm.frames import DOCUMENT_KEY, document_key, stored, text_bytes
 from kerbstone.llm.prefix_doubling import repeated_windows
-from kerbstone.llm.text_blocks import TILE_BYTES, TextBlock, text_blocks, window_hashes
 from kerbstone.operators.joins import broadcast_if_small
 from kerbstone.operators.ordering import SlicedGroups
 
-BLOCK_BYTES = 1 << 20
+REMOVALS = f"document {DOCUMENT_KEY}, removed array<struct<start: bigint, end: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -37,18 +36,16 @@ class SuffixDedup:
     Earlier means in a document with a smaller id, or further left in the same one. Windows never
     cross documents, may overlap, and are all judged on the input.
 
-    No result depends on the other settings. Doubling starts from at most ``seed_bytes``. The
-    anchors are handled in so many ``passes``, which divides the scratch space that the sorts need.
-    A task holds about ``passages_per_block`` at a time.
+    No result depends on the other settings. Doubling starts from at most ``seed_bytes``, and a task
+    holds about ``passages_per_block`` at a time.
     """
 
     window_bytes: int = 100
     seed_bytes: int = 25
-    passes: int = 3
     passages_per_block: int = 4096
 
     def __post_init__(self) -> None:
-        if min(self.window_bytes, self.seed_bytes, self.passes, self.passages_per_block) < 1:
+        if min(self.window_bytes, self.seed_bytes, self.passages_per_block) < 1:
             raise ValueError("All settings must be positive")
 
     def remove_repeats(self, documents: DataFrame) -> DataFrame:
@@ -61,127 +58,91 @@ class SuffixDedup:
         document and get equal results, while different texts under one id are ordered by their
         hash. An empty table gives no row, and other columns are ignored.
         """
-        texts = documents.select(document_key(documents), text_bytes(documents["text"]).alias("text"))
-        spans = broadcast_if_small(stored(self._repeated_spans(texts), "repeated_spans"))
+        text = text_bytes(documents["text"]).alias("text")
+        texts = documents.select(document_key(documents), text)
+        candidates = self._candidates(texts.where(F.length("text") >= self.window_bytes))
+        originals = self._originals(candidates)
+        repeats = repeated_windows(self._contested(originals), self.window_bytes, self.seed_bytes)
+        removals = stored(self._removals(candidates, originals, repeats), "removals")
+
         removed = F.coalesce("removed", F.array())
-        return texts.join(spans, "document", "left").select(
+        return texts.join(broadcast_if_small(removals), "document", "left").select(
             "document.doc_id",
             F.length("text").cast("bigint").alias("n_bytes"),
             removed.alias("removed"),
             _without_spans(F.col("text"), removed).alias("kept"),
         )
 
-    def passages(self, text: Column) -> Column:
-        """The ``anchor`` and packed ``span`` of each passage of a binary text."""
-
-        @F.arrow_udf("array<struct<anchor: bigint, span: bigint>>")
-        def anchored_passages(texts: pa.Array) -> pa.Array:
-            blocks = text_blocks(texts, BLOCK_BYTES)
-            return pa.concat_arrays([_passages(block, self.window_bytes) for block in blocks])
-
-        return anchored_passages(text)
-
-    def _repeated_spans(self, texts: DataFrame) -> DataFrame:
-        candidates = self._candidates(texts)
-        originals = [self._originals(candidates, number) for number in range(self.passes)]
-        repeats = [
-            repeated_windows(self._contested(some), self.window_bytes, self.seed_bytes)
-            for some in originals
-        ]
-        position, first, last = F.col("position"), F.col("first_repeat"), F.col("last_repeat")
-        for parts, name, start, end in (
-            (originals, "originals", position, position + F.col("length")),
-            (repeats, "repeats", first, last + self.window_bytes),
-        ):
-            span = _span(start - F.col("origin"), end - F.col("origin"))
-            lists = reduce(DataFrame.union, parts).groupBy("origin")
-            candidates = candidates.join(lists.agg(F.collect_list(span).alias(name)), "origin", "left")
-
-        # Every window of a copied passage has the rank of the same window in the original.
-        copies = F.array_except(F.flatten("spans"), F.coalesce("originals", F.array()))
-        spans = F.sort_array(F.concat(copies, F.coalesce("repeats", F.array())))
-        listed = candidates.select("document", spans.alias("spans")).dropDuplicates(["document"])
-        return listed.select("document", _longest_runs(F.col("spans")).alias("removed"))
-
     def _candidates(self, texts: DataFrame) -> DataFrame:
-        """The texts with the ``spans`` of their passages that share an anchor, listed per pass.
-
-        ``origin`` is the position of a text's first byte if all were laid end to end.
-        """
-        texts = texts.where(F.length("text") >= self.window_bytes)
-        sizes = stored(texts.select("document", F.length("text").alias("size")).distinct(), "sizes")
-        origins = SlicedGroups(sizes, [], ["document"]).with_sum_before(F.col("size"), "origin")
-        texts = texts.join(broadcast_if_small(stored(origins.drop("size"), "origins")), "document")
-
-        passages = self.passages(F.col("text"))
-        anchors = texts.select("origin", F.inline_outer(passages)).groupBy("anchor")
-        anchors = anchors.agg(
-            F.count("*").alias("passages"), F.min("origin").alias("origin"), F.min("span").alias("span")
-        )
-        lone = anchors.where(F.col("passages") == 1).groupBy("origin")
-        lone = stored(lone.agg(F.collect_list("span").alias("lone")), "lone_passages")
-
-        def spans_in_pass(number: int) -> Column:
-            own = F.filter("passages", lambda each: F.pmod(each["anchor"], self.passes) == number)
-            return F.array_except(own["span"], F.coalesce("lone", F.array()))
-
-        cut = texts.join(lone, "origin", "left").withColumn("passages", passages)
-        spans = F.array(*map(spans_in_pass, range(self.passes))).alias("spans")
-        listed = cut.select("document", "origin", "text", F.explode(F.array(spans)).alias("spans"))
-        return stored(listed.where(F.size(F.flatten("spans")) > 0), "candidate_texts")
-
-    def _originals(self, candidates: DataFrame, pass_number: int) -> DataFrame:
-        """The first ``position`` of each distinct passage of a pass, with its ``anchor``."""
-        span = F.explode(F.col("spans")[pass_number]).alias("span")
-        start, end = _start(F.col("span")), _end(F.col("span"))
-        content = F.substring("text", (start + 1).cast("int"), (end - start).cast("int"))
-        copies = candidates.select("origin", "text", span).groupBy(content.alias("content"))
-        firsts = copies.agg(
-            F.min("origin").alias("origin"), F.min(F.col("origin") + start).alias("position")
-        )
-        anchor = self.passages(F.col("content"))[0]["anchor"].alias("anchor")
-        return stored(firsts.select("*", F.length("content").alias("length"), anchor), "originals")
+        """The distinct documents, laid end to end, with their passages that share an anchor."""
+        sizes = stored(texts.groupBy("document", F.length("text").alias("size")).count(), "sizes")
+        total_bytes, most_rows = sizes.agg(F.sum("size"), F.max("count")).first()
+        summed = SlicedGroups(sizes, [], ["document"]).with_sum_before(F.col("size"), "before")
+        origin = passages.origin_after(F.col("before")).alias("origin")
+        origins = stored(summed.select("document", "count", origin), "origins")
+        placed, is_single = texts.join(broadcast_if_small(origins), "document"), F.col("count") == 1
+        if most_rows != 1:
+            placed = placed.where(is_single).union(placed.where(~is_single).distinct())
+        shared = passages.with_shared_passages(placed, total_bytes or 0, self.window_bytes)
+        return stored(shared, "candidate_texts")
+
+    def _originals(self, candidates: DataFrame) -> DataFrame:
+        """The first ``position`` of each distinct passage, with its ``content`` and ``anchor``."""
+        start, end = F.col("start"), F.col("end")
+        content = F.substring("text", start + 1, end - start).alias("content")
+        copies = candidates.select("origin", "text", F.inline("spans")).groupBy(content)
+        firsts = copies.agg(F.min(F.col("origin") + start).alias("position"))
+        anchor = passages.anchor_of(F.col("content"), self.window_bytes)
+        return stored(firsts.withColumn("anchor", anchor), "original_passages")
 
     def _contested(self, originals: DataFrame) -> DataFrame:
-        """The distinct passages that share an anchor, each with a ``block``.
+        """The distinct passages that share an anchor, in blocks for the doubling.
 
-        Passages with one anchor have most keys in common and go to the same block, unless they are
-        so many that they must be salted.
+        Only passages with one anchor can match. They go to the same block, unless they are so many
+        that they must be salted.
         """
         rivals = originals.groupBy("anchor").count().where(F.col("count") > 1)
         rivals = stored(rivals, "contested_anchors")
-        total = rivals.agg(F.sum("count")).first()[0] or 1
-        salts = F.ceil(F.col("count") * 8 / self.passages_per_block)
+        blocks = ceil((rivals.agg(F.sum("count")).first()[0] or 1) / self.passages_per_block)
+        salts = F.ceil(F.col("count") * 2 / self.passages_per_block)
         salted = F.xxhash64("anchor", F.pmod(F.xxhash64("position"), salts))
-        block = F.pmod(salted, F.lit(ceil(total / self.passages_per_block))).alias("block")
-        contested = originals.join(broadcast_if_small(rivals), "anchor")
-        return contested.select(block, "origin", "position", "content")
-
-
-def _span(start: Column, end: Column) -> Column:
-    """Two places in a text as one number, of which Spark subtracts sets in linear time."""
-    return F.shiftleft(start, 32).bitwiseOR(end)
-
-
-def _start(span: Column) -> Column:
-    return F.shiftright(span, 32)
-
-
-def _end(span: Column) -> Column:
-    return span.bitwiseAND(0xFFFFFFFF)
-
-
-def _longest_runs(spans: Column) -> Column:
-    """Unite touching spans, which are sorted by their starts and their ends alike."""
-
-    def are_apart(left: Column, right: Column) -> Column:
-        return F.coalesce(_end(left) < _start(right), F.lit(True))
+        return originals.join(broadcast_if_small(rivals), "anchor").select(
+            F.pmod(salted, F.lit(blocks)).alias("block"),
+            (salts > 1).alias("matches_elsewhere"),
+            "position",
+            "content",
+        )
 
-    opening = F.filter(spans, lambda span, at: are_apart(F.get(spans, at - 1), span))
-    closing = F.filter(spans, lambda span, at: are_apart(span, F.get(spans, at + 1)))
-    return F.zip_with(
-        opening, closing, lambda a, b: F.struct(_start(a).alias("start"), _end(b).alias("end"))
-    )
+    def _removals(
+        self, candidates: DataFrame, originals: DataFrame, repeats: DataFrame
+    ) -> DataFrame:
+        """Each ``document`` with the longest runs of its copied passages and repeated windows."""
+        end = (F.col("last_repeat") + self.window_bytes).alias("end")
+        marks = repeats.select(F.col("first_repeat").alias("position"), end)
+        marks = marks.unionByName(originals.select("position"), allowMissingColumns=True)
+        shards = candidates.select("document", "origin", "spans", passages.shard_of("origin"))
+        marked = marks.select("*", passages.shard_of("position")).groupBy("shard")
+        return shards.groupBy("shard").cogroup(marked).applyInArrow(_longest_runs, REMOVALS)
+
+
+def _longest_runs(shard: pa.Table, marks: pa.Table) -> pa.Table:
+    """A mark with an ``end`` is a repeated span, and one without is the start of an original."""
+    shard = shard.sort_by("origin")
+    origins, spans = shard["origin"].to_numpy(), shard["spans"].combine_chunks()
+    owners = origins[spans.value_parent_indices()]
+    starts, ends = (owners + places.to_numpy() for places in spans.flatten().flatten())
+    is_original = pc.is_null(marks["end"])
+    is_copy = ~np.isin(starts, marks["position"].filter(is_original), True, kind="sort")
+    repeats = marks.drop_null()
+
+    # No span lies inside another, so starts and ends sort alike.
+    starts = np.sort(np.append(starts[is_copy], repeats["position"]))
+    ends = np.sort(np.append(ends[is_copy], repeats["end"]))
+    rows = np.searchsorted(origins, starts, "right") - 1
+    opens = (starts > np.roll(ends, 1)) | (np.diff(rows, prepend=-1) != 0)
+    rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
+    keys = shard.select(["document"])
+    return passages.with_spans(keys, "removed", rows, starts - origins[rows], ends - origins[rows])
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
@@ -195,38 +156,3 @@ def _without_spans(text: Column, spans: Column) -> Column:
         return pa.array(map(cut, texts.to_pylist(), lists.to_pylist()), pa.binary())
 
     return remaining_bytes(text, spans)
-
-
-def _passages(block: TextBlock, window: int) -> pa.ListArray:
-    """Cut a block into passages, and clip them to the windows that lie within one text."""
-    firsts, places, anchors = _anchor_runs(block.data, window)
-    ends = np.append(firsts, len(block.data) - window + 1)[1:] + window - 1
-    texts = block.text_at(places)
-    starts = np.maximum(firsts - block.bounds[texts], 0)
-    ends = np.minimum(ends, block.bounds[texts + 1]) - block.bounds[texts]
-    fits = ends - starts >= window
-    fields = [anchors[fits].view(np.int64), (starts << 32 | ends)[fits]]
-    bounds = np.searchsorted(texts[fits], np.arange(len(block.bounds))).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["anchor", "span"]))
-
-
-def _anchor_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """For each run of windows with one anchor: its first window, the anchor's place and its hash."""
-    anchor_bytes = (window + 1) // 2
-    choices = window - anchor_bytes + 1
-    # With its place in the low bits of each hash, a minimum also tells where the leftmost one is.
-    tile_places = np.arange(TILE_BYTES + window, dtype=np.uint64)
-    low_bits = np.uint64((1 << len(tile_places).bit_length()) - 1)
-    runs = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
-    for start in range(0, len(data) - window + 1, TILE_BYTES):
-        hashes = window_hashes(data[start : start + TILE_BYTES + window - 1], anchor_bytes)
-        least, covered = hashes & ~low_bits | tile_places[: len(hashes)], 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        firsts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-        places = (least[firsts] & low_bits).view(np.int64)
-        runs.append((start + firsts, start + places, hashes[places]))
-    firsts, places, anchors = map(np.concatenate, zip(*runs))
-    is_new = np.diff(places, prepend=-1) != 0
-    return firsts[is_new], places[is_new], anchors[is_new]

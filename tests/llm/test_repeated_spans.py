@@ -3,7 +3,7 @@ from hashlib import sha256
 
 import pytest
 
-from kerbstone.llm import queries
+from kerbstone.llm import passages, queries
 from kerbstone.llm.prefix_doubling import doubling_rounds, repeated_windows
 from kerbstone.llm.repeated_spans import SuffixDedup
 from tests.llm.brute_force import without_repeats
@@ -30,7 +30,8 @@ def patchwork(seed, alphabet, count, longest):
         for _ in range(chance.randrange(6)):
             source, length = chance.choice([*texts, text]), chance.randrange(longest)
             start = chance.randint(0, len(source))
-            text += source[start : start + length] + "".join(chance.choices(alphabet, k=length // 3))
+            text += source[start : start + length]
+            text += "".join(chance.choices(alphabet, k=length // 3))
         texts.append(text)
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts))
 
@@ -58,18 +59,22 @@ def test_odd_rows_and_matches_around_the_threshold(spark, no_broadcast):
         (None, source),
         *odd_documents(),
     ]
-    assert_like_brute_force(spark, SuffixDedup(passes=1), rows)
+    assert_like_brute_force(spark, SuffixDedup(), rows)
 
 
 @pytest.mark.parametrize("window, seed_bytes, alphabet", [(100, 25, "abcdé "), (13, 1, "ab")])
-def test_overlapping_matches_across_many_salted_blocks(spark, window, seed_bytes, alphabet):
-    method = SuffixDedup(window, seed_bytes, passes=2, passages_per_block=16)
+def test_overlapping_matches_across_many_shards_and_salted_blocks(
+    spark, monkeypatch, window, seed_bytes, alphabet
+):
+    monkeypatch.setattr(passages, "SHARD_BYTES", 500)
+    monkeypatch.setattr(passages, "PASSAGES_PER_BUCKET", 200)
+    method = SuffixDedup(window, seed_bytes, passages_per_block=16)
     assert_like_brute_force(spark, method, patchwork(window, alphabet, 150, 3 * window))
 
 
 def test_a_corpus_without_repeats_or_rows(spark):
-    assert_like_brute_force(spark, SuffixDedup(passes=1), [(1, prose(1, 99)), (2, prose(2, 99))])
-    assert SuffixDedup(passes=1).remove_repeats(documents(spark, [])).isEmpty()
+    assert_like_brute_force(spark, SuffixDedup(), [(1, prose(1, 99)), (2, prose(2, 99))])
+    assert SuffixDedup().remove_repeats(documents(spark, [])).isEmpty()
 
 
 def test_widths_double_up_to_the_window():
@@ -78,7 +83,7 @@ def test_widths_double_up_to_the_window():
 
 
 def test_doubling_alone_finds_repeats_between_blocks(spark):
-    passages = [(0, 1, 0, b"abcdefgh"), (1, 2, 100, b"xbcdefgx"), (2, 3, 200, b"cdxxbcde")]
-    columns = "block bigint, origin bigint, position bigint, content binary"
-    repeats = repeated_windows(frame(spark, columns, passages), 5, 1)
-    assert tuples(repeats) == [(2, 101, 102), (3, 203, 203)]
+    texts = [b"abcdefgh", b"xbcdefgx", b"cdxxbcde"]
+    rows = [(block, True, 100 * block, text) for block, text in enumerate(texts)]
+    columns = "block bigint, matches_elsewhere boolean, position bigint, content binary"
+    assert tuples(repeated_windows(frame(spark, columns, rows), 5, 1)) == [(101, 102), (203, 203)]
