@@ -24,6 +24,8 @@ from kerbstone.llm.html_tree import Element, Page
 
 # A further part of the article has at least this share of the main part's density sum.
 MIN_PART_SHARE = 0.25
+# Beside the main part, these belong to the article however short they are.
+PROSE = html_tree.HEADINGS | {"blockquote", "p", "pre"}
 # A list or section with more than this share of its characters in links is a menu.
 MAX_LINK_SHARE = 0.7
 
@@ -55,7 +57,8 @@ def article_of(html: str) -> str:
     landmarks = _landmarks(page)
     readable = _readable(page, landmarks)
     measures = _measure(page, readable)
-    roots = set(_article_roots(page, measures, landmarks))
+    scope = _scope(measures, landmarks or page.elements[:1])
+    roots = set(_article_roots(page, measures, scope))
     chosen = set()
     for element in page.elements:
         is_inside = element in roots or element.parent in chosen
@@ -125,28 +128,39 @@ def _measure(page: Page, readable: set[Element]) -> dict[Element, _Measures]:
     return measures
 
 
+def _scope(measures: dict[Element, _Measures], regions: list[Element]) -> Element:
+    """The densest of ``regions``, or less if a page's only headline stands above enough text."""
+
+    def peak_sum(element: Element) -> float:
+        return measures[measures[element].peak].density_sum
+
+    region = max(regions, key=peak_sum)
+    headlines = [element for element, own in measures.items() if element.tag == "h1" and own.chars]
+    for element in _path(headlines[0] if len(headlines) == 1 else None):
+        is_enough = peak_sum(element) >= MIN_PART_SHARE * peak_sum(region)
+        if element.tag == "article" or (element.tag in html_tree.SECTIONS and is_enough):
+            return element if region in _path(element) else region
+    return region
+
+
 def _article_roots(
-    page: Page, measures: dict[Element, _Measures], landmarks: list[Element]
+    page: Page, measures: dict[Element, _Measures], scope: Element
 ) -> Iterator[Element]:
-    """The subtree with the largest density sum, and others that pass the body-path threshold."""
-    scopes = landmarks or page.elements[:1]
-    peaks = (measures[scope].peak for scope in scopes)
-    path = list(_path(max(peaks, key=lambda peak: measures[peak].density_sum)))
+    """The subtree with the largest density sum, and its siblings that pass the threshold."""
+    path = list(_path(measures[scope].peak))
     articles = [element for element in path if element.tag == "article"]
     main = articles[0] if articles else next(at for at in path if at.tag in html_tree.SECTIONS)
     yield main
 
     threshold = min(measures[element].density for element in _path(main))
     least_sum = MIN_PART_SHARE * measures[path[0]].density_sum
-    in_scope, on_path, dense = _within(page, set(articles or scopes)), set(path), {None}
+    may_continue = not articles and scope in _path(main.parent)
     for element, own in measures.items():
-        if element.parent in dense and own.density >= threshold:
-            dense.add(element)
-            is_part = element is own.peak and own.density_sum >= least_sum
-            if is_part and element in in_scope and element not in on_path:
+        if element.parent is main.parent:
+            is_dense = own.density >= threshold and measures[own.peak].density_sum >= least_sum
+            is_prose = element.tag in PROSE and main.parent.tag != "body"
+            if element.tag == "h1" or (may_continue and (is_dense or is_prose)):
                 yield element
-        if element.tag == "h1" and element.parent is main.parent:
-            yield element
 
 
 def _landmarks(page: Page) -> list[Element]:

@@ -38,7 +38,7 @@ STRETCH_BYTES = 4 << 20
 ENTRIES_PER_BATCH = 10_000
 
 INDEX_ENDINGS = (".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")
-DAMAGE = (ValueError, KeyError, zlib.error)
+DAMAGE = (KeyError, TypeError, ValueError, zlib.error)
 
 ENTRIES = schema(path=TEXT, offset=LONG, length=LONG, url=TEXT, problem=TEXT)
 RECORDS = schema(

@@ -54,6 +54,13 @@ def test_declared_furniture_goes_however_long_it_is(page):
     assert article_of(page) == "\n\n".join(["Title", *STORY])
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_the_headline_tells_an_article_from_longer_unmarked_comments(tag):
+    comments = f"<div><b>Reader</b><p>{prose(8, 100)}</div>" * 8
+    page = f"<main><{tag}><h1>Title</h1>{PARAGRAPHS}</{tag}><div>{comments}</div></main>"
+    assert article_of(page) == "\n\n".join(["Title", *STORY])
+
+
 def test_all_blocks_of_an_article_stay():
     page = (
         f"<article><h2 id=related-work>R&amp;D</h2><p>un<b>brok</b>en\n  <a href=x>link</a><br>"
