@@ -59,8 +59,10 @@ class CsvDrop:
         return listing.groupBy(_source_file()).agg(files.listing_version(), largest)
 
     def problems(self, names: Iterable[str]) -> dict[str, str]:
-        """For those named deliveries whose header is unreadable or lacks a column, the reason."""
-        found = {}
+        """For those of ``names`` that are no delivery with a usable header, the reason."""
+        names = set(names)
+        strays = names - {name for name, _ in self._deliveries}
+        found = dict.fromkeys(strays, f"It lies neither in {self.path} nor in a folder of pieces")
         for name, path in self._chosen(names):
             try:
                 self._header(path)
@@ -95,20 +97,25 @@ class CsvDrop:
         folder = files.qualified(self.spark, self.path)
         in_pieces = files.labelled_children(self.spark, folder, "source_file")
         names = filter(files.is_visible, files.children(self.spark, folder))
-        return [
+        entries = [
             *(("" if name == NO_NAME else name, path) for name, path in in_pieces.items()),
             *((name, f"{folder}/{name}") for name in names if not name.startswith("source_file=")),
         ]
+        return [(name, path) for name, path in entries if self._first_piece(path)]
 
     def _chosen(self, names: Iterable[str] | None) -> list[tuple[str, str]]:
         wanted = None if names is None else set(names)
         return [each for each in self._deliveries if wanted is None or each[0] in wanted]
 
+    def _first_piece(self, path: str | None) -> str | None:
+        while path and files.is_folder(self.spark, path):
+            name = files.any_data_file(self.spark, path)
+            path = name and f"{path}/{name}"
+        return path
+
     def _header(self, path: str) -> tuple[str, ...]:
         if path not in self._headers:
-            piece = path
-            if files.is_folder(self.spark, path):
-                piece = f"{path}/{files.any_data_file(self.spark, path)}"
+            piece = self._first_piece(path)
             start = files.first_bytes(self.spark, piece, HEADER_BYTES).removeprefix(codecs.BOM_UTF8)
             line = re.match(r"[\r\n]*([^\r\n]*)", start.decode(errors="replace"))[1]
             header = tuple(next(csv.reader([line])))

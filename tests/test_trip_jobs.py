@@ -87,6 +87,17 @@ def test_every_line_after_a_stray_quote_is_written_or_quarantined(spark, tmp_pat
     assert ',"N,' in lake.quarantine().first().malformed_line
 
 
+def test_a_mixed_folder_loads_every_month_or_says_why_not(spark, tmp_path):
+    source, lake = tmp_path / "source", TripLake(spark, f"{tmp_path}/lake", FHV)
+    write_month(source, FHV, 1, [{}] * 5)
+    write_month(source / "source_file=fhv_tripdata_2019-02.csv.gz", FHV, 2, [{}] * 7)
+    write_month(source / "misplaced", FHV, 3, [{}])
+    (source / "source_file=fhv_tripdata_2019-04.csv.gz").mkdir()
+    report = lake.publish_months(str(source), 2019, [1, 2, 3, 4])
+    expected = [(1, "published", 5), (2, "published", 7), (3, "failed", 0), (4, "absent", 0)]
+    assert tuples(report, "file_month", "status", "rows_written") == expected
+
+
 def test_failed_months_stay_pending_and_stop_no_other(spark, tmp_path):
     served, lake = tmp_path / "fhv", TripLake(spark, f"{tmp_path}/lake", FHV)
     trips = [{"pu_location_id": number, "do_location_id": -1} for number in range(30_000)]
