@@ -28,17 +28,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
-    vocabulary = Vocabulary.load()
-    text = F.coalesce("text", F.lit(""))
-    encoded = read_table(spark, data_dir, "documents").select(
-        "doc_id", "text", vocabulary.encode(text).alias("token_ids")
-    )
-    return encoded.select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (vocabulary.decode(F.col("token_ids")) == text).alias("round_trip"),
-    )
+    checked = Vocabulary.load().encode_and_check(F.col("text")).alias("checked")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", checked)
+    n_tokens = F.size("checked.token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "checked.token_ids", n_tokens, "checked.round_trip")
 
 
 def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:

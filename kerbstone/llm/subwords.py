@@ -86,31 +86,51 @@ class Vocabulary:
             for texts in batches:
                 yield from segmenter.encode(texts)
 
-        marked = F.when(text != "", F.concat(F.lit(" " if self.marks_start else ""), text))
-        return encode_pieces(text_bytes(marked))
+        return encode_pieces(self._marked(text))
 
     def decode(self, token_ids: Column) -> Column:
         """The text that ``token_ids`` spell; null for null. Ids that are no text add nothing."""
-        spellings = {number: piece.encode() for piece, number in self.ids.items()}
-        spellings |= {number: bytes([byte]) for byte, number in enumerate(self.byte_ids)}
-        blank = max(spellings) + 1
-        table = pa.array([spellings.get(number, b"") for number in range(blank + 1)])
+        spellings = self._spellings()
 
         @F.arrow_udf("binary")
         def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                for rows in row_ranges(batch.offsets.to_numpy(), BLOCK_TOKENS):
-                    lists = batch[rows]
-                    numbers = lists.flatten().fill_null(blank).to_numpy().view(np.uint32)
-                    bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-                    pieces = pa.ListArray.from_arrays(bounds, table.take(numbers.clip(0, blank)))
-                    yield pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
+            for lists in batches:
+                for rows in row_ranges(lists.offsets.to_numpy(), BLOCK_TOKENS):
+                    yield _spelled(lists[rows], spellings)
 
         text = decode_pieces(token_ids.cast("array<int>")).cast("string")
         if not self.marks_start:
             return text
         return F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text)
 
+    def encode_and_check(self, text: Column) -> Column:
+        """:meth:`encode` as ``token_ids``, and as ``round_trip`` whether they decode to the text.
+
+        Both happen in one Python worker, so the ids do not travel there a second time.
+        """
+        spellings = self._spellings()
+
+        @F.arrow_udf("struct<token_ids: array<int>, round_trip: boolean>")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            segmenter = Segmenter(self)
+            for texts in batches:
+                done = 0
+                for ids in segmenter.encode(texts):
+                    is_same = pc.equal(_spelled(ids, spellings), texts.slice(done, len(ids)))
+                    yield pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trip"])
+                    done += len(ids)
+
+        return encode_and_decode(self._marked(text))
+
+    def _marked(self, text: Column) -> Column:
+        return text_bytes(F.when(text != "", F.concat(F.lit(" " * self.marks_start), text)))
+
+    def _spellings(self) -> pa.BinaryArray:
+        """The bytes of each id, and last an empty entry for all higher ids."""
+        spellings = {number: piece.encode() for piece, number in self.ids.items()}
+        spellings |= {number: bytes([byte]) for byte, number in enumerate(self.byte_ids)}
+        return pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)])
+
 
 def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens`` for each row, repeated or without an id too.
@@ -236,6 +256,14 @@ class _Remembered(dict):
         return self.setdefault(key, self._compute(key))
 
 
+def _spelled(lists: pa.ListArray, spellings: pa.BinaryArray) -> pa.BinaryArray:
+    blank = len(spellings) - 1
+    numbers = lists.flatten().fill_null(blank).to_numpy().view(np.uint32).clip(0, blank)
+    bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+    pieces = pa.ListArray.from_arrays(bounds, spellings.take(numbers))
+    return pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
+
+
 def _ranks_alternatives(model: SentencePieceProcessor) -> bool:
     """Whether the model is a unigram model, the only kind that knows a second-best encoding."""
     try:
