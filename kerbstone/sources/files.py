@@ -123,14 +123,14 @@ def as_pattern(path: str) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str, marker: str) -> Iterator[str]:
+def staging_folder(spark: SparkSession, parent: str, *markers: str) -> Iterator[str]:
     """A new folder in ``parent`` that is removed when the block succeeds, and kept when it fails.
 
-    The file ``marker`` goes first, so a folder that still has it is never half removed.
+    The files ``markers`` go first, so a folder that still has them is never half removed.
     """
     folder = f"{parent}/{unique_name('staged')}"
     yield folder
-    for made_here in (f"{folder}/{marker}", folder):
+    for made_here in (*(f"{folder}/{marker}" for marker in markers), folder):
         system, location = _resolve(spark, made_here)
         system.delete(location, True)
 
