@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.frames import stored, without
+from kerbstone.llm.frames import scratch_tables, stored, without
 from kerbstone.llm.word_index import WordIndex, words
 from kerbstone.operators.joins import broadcast_if_small
 
@@ -39,17 +39,13 @@ def contamination_report(
     results. An item without an id hits words but is not listed. An empty benchmark hits nothing,
     an empty corpus gives no row, and other columns are ignored.
     """
-    index = WordIndex.build(documents)
-    is_exact, item = F.col("gaps") == 0, F.col("item_id").cast("string")
-    found = benchmark_matches(index, benchmark, window_words, max_gaps).groupBy("document")
-    found = found.agg(
-        _covered(F.collect_set(F.when(is_exact, F.struct("start", "end")))).alias("n_hit"),
-        F.sort_array(F.collect_set(F.when(is_exact, item))).alias("items"),
-        F.sort_array(F.collect_set(item)).alias("all_items"),
-    )
-    found = broadcast_if_small(stored(found, "contaminated"))
+    with scratch_tables(documents.sparkSession) as keep:
+        index = WordIndex.build(documents)
+        matches = benchmark_matches(index, benchmark, window_words, max_gaps)
+        found = broadcast_if_small(keep(_per_document(matches), "contaminated"))
+        lengths = keep(index.documents(), "word_counts")
     none = F.array().cast("array<string>")
-    return index.documents().join(found, "document", "left").select(
+    return lengths.join(found, "document", "left").select(
         "document.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -65,8 +61,19 @@ def drop_contaminated(
 
     Null texts, null ids and repeated rows stay like any other clean row.
     """
-    matches = benchmark_matches(WordIndex.build(documents), benchmark, window_words, max_gaps)
-    return without(documents, matches.select("document").distinct())
+    with scratch_tables(documents.sparkSession) as keep:
+        matches = benchmark_matches(WordIndex.build(documents), benchmark, window_words, max_gaps)
+        contaminated = keep(matches.select("document").distinct(), "contaminated")
+    return without(documents, contaminated)
+
+
+def _per_document(matches: DataFrame) -> DataFrame:
+    is_exact, item = F.col("gaps") == 0, F.col("item_id").cast("string")
+    return matches.groupBy("document").agg(
+        _covered(F.collect_set(F.when(is_exact, F.struct("start", "end")))).alias("n_hit"),
+        F.sort_array(F.collect_set(F.when(is_exact, item))).alias("items"),
+        F.sort_array(F.collect_set(item)).alias("all_items"),
+    )
 
 
 def _covered(spans: Column) -> Column:

@@ -4,28 +4,52 @@ The operators decide on small rows that stand for the documents, so that texts a
 once more: when the list of documents to remove is too large to broadcast.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import broadcast_if_small
 from kerbstone.session import default_settings
-from kerbstone.workspace import new_folder
+from kerbstone.sources import files
+from kerbstone.workspace import shared_folder, unique_name
 
 DOCUMENT_KEY = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
 # Once a table is stored, the shuffles that led to it are never read again.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The property of the calling thread that names its present folder of scratch tables.
+SCRATCH_FOLDER = "kerbstone.scratchFolder"
+
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, parent: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and read them back."""
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = f"{parent or _present_folder(spark)}/{unique_name(purpose)}"
     with default_settings(spark, FREE_SHUFFLES):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove what is :func:`stored` in the block once it succeeds.
+
+    The block gets a function that stores its results to last.
+    """
+    context, outside = spark.sparkContext, _present_folder(spark)
+    earlier = context.getLocalProperty(SCRATCH_FOLDER)
+    with files.staging_folder(spark, outside) as folder:
+        context.setLocalProperty(SCRATCH_FOLDER, folder)
+        try:
+            yield partial(stored, parent=outside)
+        finally:
+            context.setLocalProperty(SCRATCH_FOLDER, earlier)
+
+
 def document_key(documents: DataFrame) -> Column:
     """A short ``document`` value that differs between rows unless id and text both agree.
 
@@ -56,8 +80,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``documents``, unchanged, whose key is no ``document`` of ``unwanted``."""
-    return _matching(documents, stored(unwanted.select("document"), "unwanted"), "left_anti")
+    """The rows of ``documents``, unchanged, whose key is not in the stored table ``unwanted``."""
+    return _matching(documents, unwanted, "left_anti")
 
 
 def only_leaders(documents: DataFrame, members: DataFrame) -> DataFrame:
@@ -76,6 +100,10 @@ def only_leaders(documents: DataFrame, members: DataFrame) -> DataFrame:
     return single_leaders.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
+def _present_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(SCRATCH_FOLDER) or shared_folder(spark)
+
+
 def _matching(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     keys = broadcast_if_small(listed.select("document"))
     return documents.join(keys, document_key(documents) == keys["document"], how)

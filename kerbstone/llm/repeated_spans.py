@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm import passages
-from kerbstone.llm.frames import DOCUMENT_KEY, document_key, stored, text_bytes
+from kerbstone.llm.frames import DOCUMENT_KEY, document_key, scratch_tables, stored, text_bytes
 from kerbstone.llm.prefix_doubling import repeated_windows
 from kerbstone.operators.joins import broadcast_if_small
 from kerbstone.operators.ordering import SlicedGroups
@@ -60,10 +60,12 @@ class SuffixDedup:
         """
         text = text_bytes(documents["text"]).alias("text")
         texts = documents.select(document_key(documents), text)
-        candidates = self._candidates(texts.where(F.length("text") >= self.window_bytes))
-        originals = self._originals(candidates)
-        repeats = repeated_windows(self._contested(originals), self.window_bytes, self.seed_bytes)
-        removals = stored(self._removals(candidates, originals, repeats), "removals")
+        with scratch_tables(documents.sparkSession) as keep:
+            candidates = self._candidates(texts.where(F.length("text") >= self.window_bytes))
+            originals = self._originals(candidates)
+            contested = self._contested(originals)
+            repeats = repeated_windows(contested, self.window_bytes, self.seed_bytes)
+            removals = keep(self._removals(candidates, originals, repeats), "removals")
 
         removed = F.coalesce("removed", F.array())
         return texts.join(broadcast_if_small(removals), "document", "left").select(

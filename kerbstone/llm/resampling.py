@@ -88,7 +88,8 @@ class ImportanceModel:
 
         Repeated rows stay or go together, so fewer remain if place ``k`` falls among them.
         """
-        return without(documents, self.draw_order(documents, seed).where(F.col("draw") >= k))
+        undrawn = self.draw_order(documents, seed).where(F.col("draw") >= k)
+        return without(documents, stored(undrawn.select("document"), "undrawn"))
 
 
 def ngram_buckets(block: TextBlock, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.llm.abuse_grammar import Grammar, tokens
-from kerbstone.llm.frames import labelled_texts, stored, text_bytes
+from kerbstone.llm.frames import labelled_texts, scratch_tables, stored, text_bytes
 from kerbstone.llm.text_blocks import scrambled
 from kerbstone.operators.joins import broadcast_if_small
 
@@ -56,12 +56,13 @@ class ToxicityModel:
         both kinds, the result is the default model.
         """
         labelled = labelled_texts(documents, labels)
-        examples = _distinct_examples(labelled)
-        total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if toxic in (0, total):
-            return cls()
-        learned = _independent(examples, _telling_words(examples, toxic / total))
-        strongest = learned.orderBy(F.desc("toxic"), "word").limit(max_insults).collect()
+        with scratch_tables(documents.sparkSession):
+            examples = _distinct_examples(labelled)
+            total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+            if toxic in (0, total):
+                return cls()
+            learned = _independent(examples, _telling_words(examples, toxic / total))
+            strongest = learned.orderBy(F.desc("toxic"), "word").limit(max_insults).collect()
         insults = {**cls().insults, **{row["word"]: row["precision"] for row in strongest}}
         return cls(insults)._calibrated(labelled)
 

@@ -54,7 +54,7 @@ def words(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class WordIndex:
-    """An index over its Parquet ``rows``, which can be kept and searched again later."""
+    """An index over its ``rows``. Write them as Parquet to search the corpus again later."""
 
     rows: DataFrame
 
