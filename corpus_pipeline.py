@@ -6,6 +6,8 @@ unchanged. A null text counts as empty, a row without an id stays unless a copy
 rows leave the second stage once, and an empty table passes through empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.llm import decontamination, subwords
@@ -14,6 +16,7 @@ from kerbstone.llm.frames import stored
 from kerbstone.llm.queries import toxicity_model
 from kerbstone.llm.simhash import SimHash
 from kerbstone.llm.tables import read_table
+from kerbstone.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
