@@ -7,7 +7,7 @@ Lineage is cut by checkpoints in the shared folder.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.joins import fits_broadcast
+from kerbstone.operators.joins import fits_broadcast, join_groups
 from kerbstone.workspace import checkpointed
 
 STEPS_PER_CHECKPOINT = 5
@@ -23,9 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
     while True:
-        links = checkpointed(_small_star(_large_star(links)))
-        if _only_stars(links):
+        links = checkpointed(links)
+        nodes = checkpointed(_neighbourhoods(links))
+        # Only stars are left once every node with a smaller neighbour has no other link.
+        if nodes.where(F.col("smallest").isNotNull() & (F.col("links") > 1)).isEmpty():
             break
+        links = _small_star(_large_star(links, nodes))
     leaves = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = leaves.select(F.col("component").alias("node"), "component").distinct()
     return leaves.union(centres)
@@ -64,10 +67,17 @@ def stationary_scores(
         jump -= drift
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its number of ``links`` and its ``smallest`` smaller neighbour, if any."""
+    ends = links.select("low", F.explode(F.array("low", "high")).alias("node"))
+    smallest = F.min(F.nullif("low", "node")).alias("smallest")
+    return ends.groupBy("node").agg(smallest, F.count("*").alias("links"))
+
+
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    smallest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    joined = links.join(smallest, F.col("low") == F.col("node"), "left")
+    inner_nodes = nodes.where(F.col("links") > 1).withColumnRenamed("node", "low")
+    joined = join_groups(links, inner_nodes, ["low"], "links", "left")
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
@@ -79,13 +89,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.select(leaf.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
-
-
 def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of a source's score that moves to each target in one step."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))

@@ -1,12 +1,13 @@
 """Joins of a large table to lookups."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbstone.functions.quoting import column
+from kerbstone.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.kerbstone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -28,6 +29,31 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a stored frame of their ``groups``, whose column ``size`` counts the rows.
+
+    Groups that measure small are broadcast. Otherwise each group with more than a task's share of
+    the rows is salted. There are fewer such groups than tasks, so their list is always broadcast.
+    """
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), list(keys), how)
+    share = (groups.agg(F.sum(size)).first()[0] or 0) // shuffle_partitions(rows.sparkSession) + 1
+    key_hash = F.xxhash64(*keys).alias("_hash")
+    hot = groups.where(F.col(size) > share).groupBy(key_hash)
+    hot = F.broadcast(hot.agg(F.ceil(F.max(size) / share).alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(hot, "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+
+    replicas = salted(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = salted(rows, F.spark_partition_id() % salts)
+    return dealt.join(replicas, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, roles: Mapping[str, str], how: str = "inner"
 ) -> DataFrame:

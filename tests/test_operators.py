@@ -61,6 +61,15 @@ def test_a_large_lookup_is_shuffled_instead(spark, no_broadcast):
     assert tuples(joined, "from_name", "to_name") == names
 
 
+def test_a_hot_group_is_joined_by_several_tasks(spark, no_broadcast, many_slices):
+    rows = spark.range(4000, numPartitions=8).withColumn("key", F.least("id", F.lit(10)))
+    groups = frame(spark, "key long, size long", [(10, 3990), (9, 1)])
+    joined = joins.join_groups(rows, groups, ["key"], "size", "left")
+    assert tuples(joined, "size") == [(None,)] * 9 + [(1,)] + [(3990,)] * 3990
+    hot_tasks = joined.select(F.when(F.col("size") > 1, F.spark_partition_id()))
+    assert len(set(tuples(hot_tasks)) - {(None,)}) > 1
+
+
 def test_all_ties_hold_the_maximum(spark):
     values = [("a", 2.0), ("a", 2.0), ("a", nan), (None, 1.0), (None, 0.0), ("b", None)]
     rows = frame(spark, "team string, score double", values)
