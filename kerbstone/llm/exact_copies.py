@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.llm.frames import document_key, only_leaders, stored, text_bytes
 from kerbstone.llm.text_blocks import TILE_BYTES, TextBlock, count_up, text_blocks, window_hashes
-from kerbstone.operators.joins import broadcast_if_small
+from kerbstone.operators.joins import broadcast_if_small, join_groups
 
 BLOCK_BYTES = 1 << 20
 CUT_WINDOW_BYTES = 16
@@ -50,7 +50,7 @@ class ChunkRecipes:
             F.min("document").alias("leader"), F.count("*").alias("group_size")
         )
         shared = stored(counted.where(F.col("group_size") > 1), "shared_recipes")
-        return recipes.join(broadcast_if_small(shared), "recipe", "left").select(
+        return join_groups(recipes, shared, ["recipe"], "group_size", "left").select(
             "document",
             F.coalesce("leader", "document").alias("leader"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm import passages
 from kerbstone.llm.frames import DOCUMENT_KEY, document_key, scratch_tables, stored, text_bytes
 from kerbstone.llm.prefix_doubling import repeated_windows
-from kerbstone.operators.joins import broadcast_if_small
+from kerbstone.operators.joins import broadcast_if_small, join_groups
 from kerbstone.operators.ordering import SlicedGroups
 
 REMOVALS = f"document {DOCUMENT_KEY}, removed array<struct<start: bigint, end: bigint>>"
@@ -108,7 +108,7 @@ class SuffixDedup:
         blocks = ceil((rivals.agg(F.sum("count")).first()[0] or 1) / self.passages_per_block)
         salts = F.ceil(F.col("count") * 2 / self.passages_per_block)
         salted = F.xxhash64("anchor", F.pmod(F.xxhash64("position"), salts))
-        return originals.join(broadcast_if_small(rivals), "anchor").select(
+        return join_groups(originals, rivals, ["anchor"], "count").select(
             F.pmod(salted, F.lit(blocks)).alias("block"),
             (salts > 1).alias("matches_elsewhere"),
             "position",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.llm.frames import document_key, only_leaders, stored, text_bytes
 from kerbstone.operators.graphs import connected_components
-from kerbstone.operators.joins import broadcast_if_small
+from kerbstone.operators.joins import join_groups
 
 BITS = 64
 HASH_SEED = 42
@@ -69,8 +69,8 @@ class SimHash:
         )
         distinct = stored(counted, "distinct_fingerprints")
         components = connected_components(self.links(distinct.select("fingerprint")))
-        leaders = broadcast_if_small(_leaders(distinct, components))
-        return prints.join(leaders, "fingerprint", "left").select(
+        leaders = _leaders(distinct, components)
+        return join_groups(prints, leaders, ["fingerprint"], "rows", "left").select(
             "document", "fingerprint", F.coalesce("leader", "document").alias("leader")
         )
 
@@ -84,7 +84,7 @@ class SimHash:
         entries = fingerprints.select("fingerprint", F.posexplode(keys).alias("choice", "key"))
         bucket = ["choice", "key"]
         shared = stored(entries.groupBy(bucket).count().where(F.col("count") > 1), "buckets")
-        members = stored(entries.join(broadcast_if_small(shared), bucket), "bucket_members")
+        members = stored(join_groups(entries, shared, bucket, "count"), "bucket_members")
         is_crowded = F.col("count") > self.pairwise_limit
 
         few = members.where(~is_crowded)
@@ -122,11 +122,13 @@ def _leaders(distinct: DataFrame, components: DataFrame) -> DataFrame:
     nodes = components.withColumnRenamed("node", "fingerprint")
     placed = distinct.join(nodes, "fingerprint", "left")
     in_group = placed.where(F.col("component").isNotNull() | (F.col("rows") > 1))
-    component = F.coalesce("component", "fingerprint").alias("component")
-    members = stored(in_group.select("fingerprint", "leader", component), "grouped_fingerprints")
-    firsts = stored(members.groupBy("component").agg(F.min("leader").alias("leader")), "firsts")
-    led = members.drop("leader").join(broadcast_if_small(firsts), "component")
-    return stored(led.select("fingerprint", "leader"), "leaders")
+    members = in_group.withColumn("component", F.coalesce("component", "fingerprint"))
+    members = stored(members, "grouped_fingerprints")
+    firsts = members.groupBy("component").agg(
+        F.min("leader").alias("leader"), F.count("*").alias("members")
+    )
+    led = join_groups(members.drop("leader"), stored(firsts, "firsts"), ["component"], "members")
+    return stored(led.select("fingerprint", "leader", "rows"), "leaders")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

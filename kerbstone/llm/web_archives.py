@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from kerbstone.llm import warc_records, zip_directory
 from kerbstone.llm.frames import stored, text_bytes
-from kerbstone.operators.joins import broadcast_if_small
+from kerbstone.operators.joins import broadcast_if_small, join_groups
 from kerbstone.schemas import BINARY, LONG, TEXT, schema
 from kerbstone.session import shuffle_partitions
 from kerbstone.sources import files
@@ -78,10 +78,10 @@ def write_packages(
     keyed = pages.select(
         page.alias("page"), payload.alias("payload"), F.sha2(payload, 256).alias("content")
     )
-    large = keyed.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    originals = large.agg(F.max("page").alias("original"), F.count("*").alias("pages"))
-    originals = stored(originals.where(F.col("pages") > 1).drop("pages"), "shared_payloads")
-    planned = keyed.join(broadcast_if_small(originals), "content", "left").select(
+    original = F.max(F.when(F.length("payload") >= min_revisit_bytes, F.col("page")))
+    counted = keyed.groupBy("content").agg(original.alias("original"), F.count("*").alias("pages"))
+    shared = stored(counted.where(F.col("pages") > 1), "shared_payloads")
+    planned = join_groups(keyed, shared, ["content"], "pages", "left").select(
         "page", "payload", F.nullif("original", "page").alias("original")
     )
 
@@ -134,21 +134,20 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     Adds that record's id as ``original_page_id``. ``records`` is read three times.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    wanted = records.where(is_revisit).select(F.col("refers_to").alias("record_id")).distinct()
-    wanted = broadcast_if_small(stored(wanted, "revisited_ids"))
-    originals = records.join(wanted, "record_id", "left_semi").dropDuplicates(["record_id"])
-    originals = originals.select(
+    wanted = records.where(is_revisit).groupBy(F.col("refers_to").alias("source_id")).count()
+    offered = records.select(
         F.col("record_id").alias("source_id"), F.struct("page_id", *columns).alias("original")
     )
+    originals = offered.join(broadcast_if_small(stored(wanted, "revisited_ids")), "source_id")
+    originals = stored(originals.dropDuplicates(["source_id"]), "revisited")
     # Other records join by their own id, which spreads them evenly where a null key would not.
     source_id = F.when(is_revisit, F.col("refers_to")).otherwise(F.col("record_id"))
-    joined = records.withColumn("source_id", source_id).join(
-        broadcast_if_small(stored(originals, "revisited")), "source_id", "left"
-    )
+    keyed = records.withColumn("source_id", source_id)
+    joined = join_groups(keyed, originals, ["source_id"], "count", "left")
     original = F.when(is_revisit, F.col("original"))
     filled = {name: F.when(is_revisit, original[name]).otherwise(F.col(name)) for name in columns}
     resolved = joined.withColumns({**filled, "original_page_id": original["page_id"]})
-    return resolved.drop("source_id", "original")
+    return resolved.select(*records.columns, "original_page_id")
 
 
 def _write_package(path: str, rows: Iterable[dict], date: str) -> None:
