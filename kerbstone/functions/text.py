@@ -72,7 +72,8 @@ def decode_utf8(data: Column) -> Column:
 
 def percent_decode(text: Column) -> Column:
     """Undo the ``%XX`` escapes of a URI path. Plus signs and malformed escapes stay as they are."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
 def scanned_file_name() -> Column:

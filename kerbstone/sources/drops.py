@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbstone.functions.evaluation import computed_once
-from kerbstone.functions.quoting import column
 from kerbstone.functions.text import is_blank, matches, percent_decode, scanned_file_name
 from kerbstone.operators.cleaning import cast_columns
 from kerbstone.schemas import TEXT, schema
 from kerbstone.session import local_frame
 from kerbstone.sources import files
-from kerbstone.sources.delimited import MULTI_LINE, refuse_open_quotes
+from kerbstone.sources.delimited import MULTI_LINE, QUOTED, refuse_open_quotes
 from kerbstone.sources.inputs import BYTES_PER_BATCH
 
 MALFORMED = "malformed_line"
@@ -28,7 +27,9 @@ HEADER_BYTES = 64 * 1024
 NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 # A field is quoted, with its own quotes doubled, or does not start with a quote.
-FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
+FIELD = r'(?>[^",][^,]*+|"(?:[^"]++|"")*+"|)'
+# What does not count in a header name.
+FILLER = "[^a-z0-9]*+"
 
 
 class CsvDrop:
@@ -130,49 +131,50 @@ class CsvDrop:
         if not self._multi_line:
             return self._parsed(reader.text(paths), header)
         reader = reader.options(**MULTI_LINE, enforceSchema="false")
-        texts = refuse_open_quotes(reader.csv(paths, schema(**dict.fromkeys(header, TEXT))))
-        return self._typed(texts, header, [column(name) for name in header], F.lit(None))
+        texts = refuse_open_quotes(reader.csv(paths, _all_text(header)))
+        return self._typed(texts.select("*", _source_file(), F.lit(None).alias(MALFORMED)), header)
 
     def _parsed(self, lines: DataFrame, header: Sequence[str]) -> DataFrame:
-        line, fields, keys = F.col("value"), F.col("fields"), F.lit(list(map(_key, header)))
-        split = lines.where(~is_blank(line)).withColumn("fields", computed_once(_fields(line)))
-
-        as_keys = F.transform(fields, lambda name: F.regexp_replace(F.lower(name), r"[\W_]", ""))
-        lacking = F.array_except(F.lit(list(map(_key, self.columns.names))), as_keys)
-        mentions_column = line.rlike("(?i)" + r"[\W_]*".join(_key(self.columns.names[0])))
-        is_header = mentions_column & F.size(lacking).eqNullSafe(0)
-        complaint = F.format_string(f"Expected {len(header)} columns in another order: %s", line)
-        is_data = F.when(~is_header, True).when(as_keys == keys, False)
-        records = split.where(is_data.otherwise(F.raise_error(complaint)))
-
-        fits = F.size(fields).eqNullSafe(len(header))
-        texts = [F.when(fits, fields[place]) for place in range(len(header))]
-        return self._typed(records, header, texts, F.when(~fits, line))
-
-    def _typed(
-        self, rows: DataFrame, header: Sequence[str], texts: Sequence[Column], malformed: Column
-    ) -> DataFrame:
-        keys = list(map(_key, header))
-        named = (texts[keys.index(_key(name))].alias(name) for name in self.columns.names)
-        chosen = rows.select(*named, _source_file(), malformed.cast(TEXT).alias(MALFORMED))
+        line = F.col("value")
+        has_names = "".join(f"(?=.*?{_spelling(name)})" for name in self.columns.names)
+        is_header = line.rlike(rf"(?i)\A{has_names}")
+        is_expected = matches(line, f"(?i){FILLER}{_spelling(''.join(header))}")
+        complaint = F.concat(F.lit("This header differs from the expected one: "), line)
+        is_data = F.when(~is_header, ~is_blank(line)).when(is_expected, False)
+
+        # Spark's parser guesses at stray quotes and fails on very wide lines, so it sees neither.
+        is_record = matches(line, ",".join([FIELD] * len(header)))
+        record = F.from_csv(F.when(is_record, line), _all_text(_places(header)).toDDL(), QUOTED)
+        records = lines.where(is_data.otherwise(F.raise_error(complaint))).select(
+            line, computed_once(record).alias("record"), _source_file()
+        )
+        malformed = F.when(F.isnull("record"), line).alias(MALFORMED)
+        return self._typed(records.select("record.*", "source_file", malformed), header)
+
+    def _typed(self, texts: DataFrame, header: Sequence[str]) -> DataFrame:
+        place_of = dict(zip(map(_key, header), _places(header)))
+        named = (F.col(place_of[_key(name)]).alias(name) for name in self.columns.names)
+        placed = texts.toDF(*_places(header), "source_file", MALFORMED)
+        chosen = placed.select(*named, "source_file", F.col(MALFORMED).cast(TEXT))
         return cast_columns(chosen, {field.name: field.dataType for field in self.columns})
 
 
 def _key(name: str) -> str:
-    return re.sub(r"[^a-z0-9]", "", name.lower())
+    return re.sub(FILLER, "", name.lower())
 
 
-def _fields(line: Column) -> Column:
-    """A line's values, where only a quoted field can be empty text; null if a quote is stray."""
+def _spelling(name: str) -> str:
+    """A pattern for the letters and digits of ``name``, with anything else after each."""
+    return "".join(character + FILLER for character in _key(name))
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).when(field != "", field)
 
-    ended = F.concat(line, F.lit(","))
-    quoted = F.regexp_extract_all(ended, F.lit(f"({FIELD}),"), 1)
-    written = F.when(~line.contains('"'), F.split(line, ","))
-    return F.transform(written.when(matches(ended, f"(?:(?:{FIELD}),)++"), quoted), unquoted)
+def _places(header: Sequence[str]) -> list[str]:
+    """Names for the fields that, unlike those of a header, cannot clash."""
+    return [f"field_{place}" for place in range(len(header))]
+
+
+def _all_text(header: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, TEXT) for name in header])
 
 
 def _source_file() -> Column:
