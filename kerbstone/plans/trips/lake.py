@@ -57,7 +57,7 @@ class TripLake:
         return accepted(self.dataset.read())
 
     def quarantine(self) -> DataFrame:
-        """The trips set aside for a bad time, with their times as written."""
+        """The malformed lines, and the trips with a bad time with their times as written."""
         return quarantined(self.dataset.read())
 
     def prepare(self, trips: DataFrame, strict: bool = False) -> DataFrame:
@@ -145,7 +145,11 @@ class TripLake:
         return local_frame(self.spark, rows, columns)
 
     def _publish(
-        self, source: str, names: Sequence[str] | None, strict=False, multi_line=False
+        self,
+        source: str,
+        names: Sequence[str] | None,
+        strict: bool = False,
+        multi_line: bool = False,
     ) -> dict[str, str | None]:
         """Publish what is new or changed, and return each of those files with its error or None."""
         drop = CsvDrop(self.spark, source, self.service.columns, multi_line)
@@ -189,7 +193,7 @@ class TripLake:
         """One task has to inflate a gzip file, but the rows of a huge one then go to all tasks."""
         huge = {file.source_file for file in deliveries if file.largest_piece > HUGE_FILE_BYTES}
         others = {file.source_file for file in deliveries} - huge
-        return drop.read(others).union(drop.read(huge).repartition(shuffle_partitions(self.spark)))
+        return drop.read(others).union(drop.read(huge, shuffle_partitions(self.spark)))
 
     def _report(self, asked: DataFrame, outcomes: Mapping[str, str | None]) -> DataFrame:
         rows = ((name, FAILED if error else PUBLISHED, error) for name, error in outcomes.items())

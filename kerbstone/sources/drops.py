@@ -71,12 +71,16 @@ class CsvDrop:
                 found[name] = str(error)
         return found
 
-    def read(self, names: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the named deliveries, or of all. Raises the first of :meth:`problems`."""
+    def read(self, names: Iterable[str] | None = None, tasks: int | None = None) -> DataFrame:
+        """The rows of the named deliveries, or of all. Raises the first of :meth:`problems`.
+
+        With ``tasks``, the text is dealt to that many before it is parsed, so that the one task of
+        a huge gzip file does little more than inflate it.
+        """
         by_header = defaultdict(list)
         for _, path in self._chosen(names):
             by_header[self._header(path)].append(files.as_pattern(path))
-        parts = [self._read_alike(paths, header) for header, paths in by_header.items()]
+        parts = [self._read_alike(paths, header, tasks) for header, paths in by_header.items()]
         if not parts:
             added = dict.fromkeys(["source_file", MALFORMED], TEXT)
             return local_frame(self.spark, [], schema(self.columns, **added))
@@ -89,7 +93,8 @@ class CsvDrop:
         declared fails the stream.
         """
         reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-        return self._parsed(reader.text(self.path, recursiveFileLookup=True), self.columns.names)
+        lines = reader.text(self.path, recursiveFileLookup=True).select("*", _source_file())
+        return self._parsed(lines, self.columns.names)
 
     @cached_property
     def _deliveries(self) -> list[tuple[str, str]]:
@@ -126,13 +131,18 @@ class CsvDrop:
             self._headers[path] = header
         return self._headers[path]
 
-    def _read_alike(self, paths: list[str], header: Sequence[str]) -> DataFrame:
+    def _read_alike(self, paths: list[str], header: Sequence[str], tasks: int | None) -> DataFrame:
         reader = self.spark.read.option("recursiveFileLookup", "true")
-        if not self._multi_line:
-            return self._parsed(reader.text(paths), header)
-        reader = reader.options(**MULTI_LINE, enforceSchema="false")
-        texts = refuse_open_quotes(reader.csv(paths, _all_text(header)))
-        return self._typed(texts.select("*", _source_file(), F.lit(None).alias(MALFORMED)), header)
+        if self._multi_line:
+            reader = reader.options(**MULTI_LINE, enforceSchema="false")
+            rows = refuse_open_quotes(reader.csv(paths, _all_text(header)))
+        else:
+            rows = reader.text(paths)
+        rows = rows.select("*", _source_file())
+        rows = rows.repartition(tasks) if tasks else rows
+        if self._multi_line:
+            return self._typed(rows.select("*", F.lit(None)), header)
+        return self._parsed(rows, header)
 
     def _parsed(self, lines: DataFrame, header: Sequence[str]) -> DataFrame:
         line = F.col("value")
@@ -145,13 +155,13 @@ class CsvDrop:
         # Spark's parser guesses at stray quotes and fails on very wide lines, so it sees neither.
         is_record = matches(line, ",".join([FIELD] * len(header)))
         record = F.from_csv(F.when(is_record, line), _all_text(_places(header)).toDDL(), QUOTED)
-        records = lines.where(is_data.otherwise(F.raise_error(complaint))).select(
-            line, computed_once(record).alias("record"), _source_file()
-        )
+        records = lines.where(is_data.otherwise(F.raise_error(complaint)))
+        records = records.withColumn("record", computed_once(record))
         malformed = F.when(F.isnull("record"), line).alias(MALFORMED)
         return self._typed(records.select("record.*", "source_file", malformed), header)
 
     def _typed(self, texts: DataFrame, header: Sequence[str]) -> DataFrame:
+        """The declared columns from the header's fields, the source file and the malformed line."""
         place_of = dict(zip(map(_key, header), _places(header)))
         named = (F.col(place_of[_key(name)]).alias(name) for name in self.columns.names)
         placed = texts.toDF(*_places(header), "source_file", MALFORMED)
