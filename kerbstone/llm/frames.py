@@ -18,8 +18,12 @@ from kerbstone.workspace import shared_folder, unique_name
 
 DOCUMENT_KEY = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
-# Once a table is stored, the shuffles that led to it are never read again.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+JOB_SETTINGS = {
+    # Once a table is stored, the shuffles that led to it are never read again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker needs several times its batch, and keeps that memory for later jobs.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 # The property of the calling thread that names its present folder of scratch tables.
 SCRATCH_FOLDER = "kerbstone.scratchFolder"
@@ -29,7 +33,7 @@ def stored(rows: DataFrame, purpose: str, parent: str | None = None) -> DataFram
     """Write ``rows`` to the shared folder, where they outlive any executor, and read them back."""
     spark = rows.sparkSession
     folder = f"{parent or _present_folder(spark)}/{unique_name(purpose)}"
-    with default_settings(spark, FREE_SHUFFLES):
+    with default_settings(spark, JOB_SETTINGS):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 

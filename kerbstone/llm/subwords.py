@@ -166,18 +166,16 @@ class Segmenter:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text. All share one trie, but are cut and put together block by block."""
-        blocks = [self._words(block) for block in text_blocks(texts, BLOCK_BYTES)]
-        words = pa.chunked_array([block.values for block in blocks], pa.binary())
-        coded = words.dictionary_encode().combine_chunks()
-        order = pc.sort_indices(coded.dictionary).to_numpy()
-        distinct = coded.dictionary.take(order)
-        segmented = self.segment(word.as_py().decode(errors="surrogateescape") for word in distinct)
-        packed = (pa.array(some, ID_LISTS) for some in batched(segmented, WORDS_AT_ONCE))
-        word_ids = pa.chunked_array(packed, ID_LISTS).combine_chunks().take(np.argsort(order))
-        codes = coded.indices
-        for block in blocks:
-            ids, codes = word_ids.take(codes[: len(block.values)]), codes[len(block.values) :]
-            yield pa.ListArray.from_arrays(ids.offsets.take(block.offsets), ids.values)
+        distinct, numbers = self._distinct_words(texts)
+        order = pc.sort_indices(distinct).to_numpy()
+        in_order = (word.as_py().decode(errors="surrogateescape") for word in distinct.take(order))
+        packed = (pa.array(ids, ID_LISTS) for ids in batched(self.segment(in_order), WORDS_AT_ONCE))
+        word_ids = pa.chunked_array(packed, ID_LISTS).combine_chunks()
+        places = np.argsort(order)[numbers]
+        # Cutting the blocks a second time is cheap, and holding all their words is not.
+        for bounds, words in map(self._words, text_blocks(texts, BLOCK_BYTES)):
+            ids, places = word_ids.take(places[words.indices]), places[len(words.dictionary) :]
+            yield pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
     def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word. Only what a word adds to the one before it is scored."""
@@ -213,10 +211,19 @@ class Segmenter:
                 node = node[2]
             yield ids[::-1]
 
-    def _words(self, block: TextBlock) -> pa.ListArray:
+    def _words(self, block: TextBlock) -> tuple[pa.Array, pa.DictionaryArray]:
+        """Where each text's words start, and the words."""
         is_start = block.first_bytes()
         is_start[1:] |= self._can_cut.ravel()[overlapping(block.data, 2)]
-        return block.split(np.flatnonzero(is_start))
+        texts = block.split(np.flatnonzero(is_start))
+        return texts.offsets, texts.values.dictionary_encode()
+
+    def _distinct_words(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The distinct words, and the number among them of each block's distinct words in turn."""
+        per_block = [self._words(block)[1].dictionary for block in text_blocks(texts, BLOCK_BYTES)]
+        coded = pa.concat_arrays(per_block).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        return coded.dictionary, coded.indices
 
     def _step(self, grown: str) -> tuple[str, list[tuple[str, int, float]]]:
         """The longest ending of ``grown`` that begins a piece, and the pieces that end it."""
