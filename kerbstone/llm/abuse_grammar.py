@@ -7,12 +7,14 @@ composition and add up over a clause.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 TOKEN = re.compile(r"\w+(?:['’]\w+)*|[.!?;,:\n\"“”„«»]")
+ASCII_WORDS = bytes(byte if bytes([byte]).isalnum() else ord(" ") for byte in range(256))
 
 # The words of each class, in English, German, French and Spanish.
 WORD_CLASSES = {
@@ -157,13 +159,14 @@ class Grammar:
             spellings = words.split() + words.replace("'", "’").split()
             self._lexicon |= dict.fromkeys(spellings, (symbol, 1.0))
         self._lexicon["\n"] = ("line_end", 1.0)
-        self._triggers = {
-            word for word, (symbol, _) in self._lexicon.items() if symbol in ("insult", "harm")
-        }
+        self._triggers = defaultdict(list)
+        for word, (symbol, _) in self._lexicon.items():
+            if symbol in ("insult", "harm"):
+                self._triggers[max(_ascii_runs(word), key=len)].append(word)
 
     def clauses(self, text: str) -> Iterator[Clause]:
         """The clauses of ``text`` in which the grammar finds abuse or a threat."""
-        if self._triggers.isdisjoint(tokens(text)):
+        if not self._has_trigger(text.casefold()):
             return
         state, start, total = 0, 0, 0.0
         for token in TOKEN.finditer(text + "\n"):
@@ -176,7 +179,17 @@ class Grammar:
                     yield Clause(start, token.start(), total)
                 start, total = token.end(), 0.0
 
+    def _has_trigger(self, folded: str) -> bool:
+        """Whether a word that findings need may occur. Most texts are thus never tokenised."""
+        runs = self._triggers.keys() & _ascii_runs(folded)
+        return any(word in folded for run in runs for word in self._triggers[run])
+
 
 def tokens(text: str) -> list[str]:
     """The words and the punctuation that the grammar reads, without case."""
     return TOKEN.findall(text.casefold())
+
+
+def _ascii_runs(text: str) -> list[bytes]:
+    """The runs of ASCII letters and digits, and an empty one for words that have none."""
+    return [b"", *text.encode().translate(ASCII_WORDS).split()]

@@ -45,6 +45,11 @@ def test_clauses_have_places_and_multiplied_weights():
     assert [clause.weight for clause in clauses] == pytest.approx([0.8 * 1.25 * 2, 0.8 * 0.1])
 
 
+@pytest.mark.parametrize("text", ["so—TWIT…", "Ну, ДУРАК", "Großmaul"])
+def test_insults_are_found_in_any_script_case_and_punctuation(text):
+    assert list(Grammar({"twit": 1, "дурак": 1, "grossmaul": 1}).clauses(text))
+
+
 def test_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark, no_broadcast):
     clean = [prose(seed, 60, 300) for seed in range(300)]
     toxic = [f"{prose(seed, 60, 300)} blorg {prose(-seed, 5, 300)}" for seed in range(300, 330)]
