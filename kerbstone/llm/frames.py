@@ -77,8 +77,9 @@ def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Other labels are ignored, and 1 wins where a document has both.
     """
-    valid = labels.where(F.col("label").isin(0, 1))
-    marks = stored(valid.groupBy("doc_id").agg(F.max("label").alias("label")), "labels")
+    label = F.col("label").try_cast("int")
+    valid = labels.where(label.isin(0, 1))
+    marks = stored(valid.groupBy("doc_id").agg(F.max(label).alias("label")), "labels")
     texts = documents.select("doc_id", "text")
     return texts.join(broadcast_if_small(marks), "doc_id").select("text", "label")
 

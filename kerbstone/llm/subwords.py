@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from kerbstone.llm.frames import text_bytes
-from kerbstone.llm.text_blocks import TextBlock, overlapping, row_ranges, text_blocks
+from kerbstone.llm.text_blocks import TextBlock, byte_strings, overlapping, row_ranges, text_blocks
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 BLOCK_BYTES = 1 << 20
+TRIE_BYTES = 32 << 20
 BLOCK_TOKENS = 1 << 18
 WORDS_AT_ONCE = 1 << 12
 MAX_REMEMBERED = 1 << 18
@@ -82,9 +83,7 @@ class Vocabulary:
 
         @F.arrow_udf("array<int>")
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            segmenter = Segmenter(self)
-            for texts in batches:
-                yield from segmenter.encode(texts)
+            return (ids for _, ids in Segmenter(self).encode(batches))
 
         return encode_pieces(self._marked(text))
 
@@ -112,13 +111,9 @@ class Vocabulary:
 
         @F.arrow_udf("struct<token_ids: array<int>, round_trip: boolean>")
         def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            segmenter = Segmenter(self)
-            for texts in batches:
-                done = 0
-                for ids in segmenter.encode(texts):
-                    is_same = pc.equal(_spelled(ids, spellings), texts.slice(done, len(ids)))
-                    yield pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trip"])
-                    done += len(ids)
+            for block, ids in Segmenter(self).encode(batches):
+                is_same = pc.equal(_spelled(ids, spellings), byte_strings(block.data, block.bounds))
+                yield pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trip"])
 
         return encode_and_decode(self._marked(text))
 
@@ -164,18 +159,18 @@ class Segmenter:
         for first, second in {pair for piece in pieces for pair in pairwise(piece.encode())}:
             self._can_cut[second, first] = False
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        """The ids of each text. All share one trie, but are cut and put together block by block."""
-        distinct, numbers = self._distinct_words(texts)
-        order = pc.sort_indices(distinct).to_numpy()
-        in_order = (word.as_py().decode(errors="surrogateescape") for word in distinct.take(order))
-        packed = (pa.array(ids, ID_LISTS) for ids in batched(self.segment(in_order), WORDS_AT_ONCE))
-        word_ids = pa.chunked_array(packed, ID_LISTS).combine_chunks()
-        places = np.argsort(order)[numbers]
-        # Cutting the blocks a second time is cheap, and holding all their words is not.
-        for bounds, words in map(self._words, text_blocks(texts, BLOCK_BYTES)):
-            ids, places = word_ids.take(places[words.indices]), places[len(words.dictionary) :]
-            yield pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[tuple[TextBlock, pa.ListArray]]:
+        """Each block of binary texts with their ids. About ``TRIE_BYTES`` of text share a trie."""
+        waiting, size = [], 0
+        for texts in batches:
+            for block in text_blocks(texts, BLOCK_BYTES):
+                waiting.append(block)
+                size += len(block.data) + block.bounds.nbytes
+                if size >= TRIE_BYTES:
+                    yield from zip(waiting, self._encode_together(waiting))
+                    waiting, size = [], 0
+        if waiting:
+            yield from zip(waiting, self._encode_together(waiting))
 
     def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word. Only what a word adds to the one before it is scored."""
@@ -211,6 +206,18 @@ class Segmenter:
                 node = node[2]
             yield ids[::-1]
 
+    def _encode_together(self, blocks: Sequence[TextBlock]) -> Iterator[pa.ListArray]:
+        distinct, numbers = self._distinct_words(blocks)
+        order = pc.sort_indices(distinct).to_numpy()
+        in_order = (word.as_py().decode(errors="surrogateescape") for word in distinct.take(order))
+        packed = (pa.array(ids, ID_LISTS) for ids in batched(self.segment(in_order), WORDS_AT_ONCE))
+        word_ids = pa.chunked_array(packed, ID_LISTS).combine_chunks()
+        places = np.argsort(order)[numbers]
+        # Cutting the blocks a second time is cheap, and holding all their words is not.
+        for bounds, words in map(self._words, blocks):
+            ids, places = word_ids.take(places[words.indices]), places[len(words.dictionary) :]
+            yield pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
     def _words(self, block: TextBlock) -> tuple[pa.Array, pa.DictionaryArray]:
         """Where each text's words start, and the words."""
         is_start = block.first_bytes()
@@ -218,9 +225,9 @@ class Segmenter:
         texts = block.split(np.flatnonzero(is_start))
         return texts.offsets, texts.values.dictionary_encode()
 
-    def _distinct_words(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    def _distinct_words(self, blocks: Sequence[TextBlock]) -> tuple[pa.Array, pa.Array]:
         """The distinct words, and the number among them of each block's distinct words in turn."""
-        per_block = [self._words(block)[1].dictionary for block in text_blocks(texts, BLOCK_BYTES)]
+        per_block = [self._words(block)[1].dictionary for block in blocks]
         coded = pa.concat_arrays(per_block).dictionary_encode()
         pa.default_memory_pool().release_unused()
         return coded.dictionary, coded.indices

@@ -29,7 +29,9 @@ def test_the_query_gives_the_librarys_ids_and_the_texts_back(spark, odd_corpus,
     assert_rows(queries.subword_round_trip(spark, odd_corpus), expected)
 
 
-def test_odd_rows_and_glued_pieces_get_the_librarys_ids(spark, library, vocabulary):
+def test_odd_rows_and_glued_pieces_get_the_librarys_ids(spark, monkeypatch, library, vocabulary):
+    monkeypatch.setattr("kerbstone.llm.subwords.BLOCK_BYTES", 1000)
+    monkeypatch.setattr("kerbstone.llm.subwords.TRIE_BYTES", 5000)
     chance, pieces = random.Random(1), [*vocabulary.ids, *[" ", "\n", "\r", "𓀀"] * 2000]
     rows = [(number, "".join(chance.choices(pieces, k=60))) for number in range(300)]
     rows += [(-number, " " * number + "x") for number in range(70)]
