@@ -1,10 +1,10 @@
 """Suffix ranks by distributed prefix doubling, as far as a given width.
 
-Each round ranks the prefixes of one width. Spark sorts their positions by key, and equal keys get
-one rank: the first corpus position with that key. In the first round the key is a few bytes of
+Each step ranks the prefixes of one width. Spark sorts their positions by key, and equal keys get
+one rank: the first corpus position with that key. In the first step the key is a few bytes of
 text. Later it is the pair of ranks at a position and at a growing offset from it, which doubles the
 width. A suffix leaves once it is unique (Dementiev et al., "Better External Memory Suffix Array
-Construction", 2008), and the rounds end when all have or the width is reached.
+Construction", 2008), and the steps end when all have or the width is reached.
 
 The text comes as *passages*, dealt into blocks of bounded size. A block sends each of its keys to
 the sort only once, so a string that fills a third of the corpus costs one row per block.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm.frames import stored
 from kerbstone.llm.text_blocks import byte_strings, bytes_and_bounds
 
-# Between rounds, a passage holds for each byte how far before it its rank lies, or this mark.
+# Between steps, a passage holds for each byte how far before it its rank lies, or this mark.
 # Those distances repeat along a match, and so compress far better than ranks would.
 UNIQUE = -1
 
@@ -41,8 +41,8 @@ def repeated_windows(passages: DataFrame, width: int, seed_bytes: int) -> DataFr
     be in two passages. The result has the positions ``first_repeat`` and ``last_repeat`` of the
     outermost such windows.
     """
-    for each_round in doubling_rounds(width, seed_bytes):
-        passages = stored(each_round.rerank(passages), "suffix_ranks")
+    for step in doubling_steps(width, seed_bytes):
+        passages = stored(step.rerank(passages), "suffix_ranks")
         if passages.isEmpty():
             break
     repeating = passages.where(F.col("first_repeat") <= F.col("last_repeat"))
@@ -50,7 +50,7 @@ def repeated_windows(passages: DataFrame, width: int, seed_bytes: int) -> DataFr
 
 
 @dataclass(frozen=True)
-class Round:
+class Step:
     """Ranks the prefixes of ``width`` bytes at ``parts``, the offsets that cover a ``window``.
 
     Their keys are the previous ranks at the same position and ``offset`` further, or else the text.
@@ -85,22 +85,22 @@ class Round:
         return blocks.cogroup(news.groupBy("block")).applyInArrow(apply_ranks, PASSAGES)
 
 
-def doubling_rounds(window: int, seed_bytes: int) -> list[Round]:
-    """Rounds whose widths double from at most ``seed_bytes`` to exactly ``window``."""
-    rounds, width, parts = [], window, {0}
+def doubling_steps(window: int, seed_bytes: int) -> list[Step]:
+    """Steps whose widths double from at most ``seed_bytes`` to exactly ``window``."""
+    steps, width, parts = [], window, {0}
     while width > seed_bytes:
         offset = width // 2
-        rounds.append(Round(window, width, tuple(sorted(parts)), offset))
+        steps.append(Step(window, width, tuple(sorted(parts)), offset))
         width, parts = width - offset, parts | {part + offset for part in parts}
-    return [Round(window, width, tuple(sorted(parts)), None), *reversed(rounds)]
+    return [Step(window, width, tuple(sorted(parts)), None), *reversed(steps)]
 
 
 class _Block:
-    """The passages of a block laid end to end, and the distinct keys that a round needs of them."""
+    """The passages of a block laid end to end, and the distinct keys that a step needs of them."""
 
-    def __init__(self, passages: pa.Table, current: Round) -> None:
+    def __init__(self, passages: pa.Table, current: Step) -> None:
         # A fixed order gives a key the same slot when it is sent and when its rank comes back.
-        self._passages, self._round = passages.sort_by("position"), current
+        self._passages, self._step = passages.sort_by("position"), current
         content, bounds = bytes_and_bounds(self._passages["content"].combine_chunks())
         if current.offset is not None:
             content, bounds = content.view("<i8"), bounds // 8
@@ -158,7 +158,7 @@ class _Block:
         return pa.table(columns).filter(np.logical_or.reduceat(is_open, starts))
 
     def _in_all_parts(self, mask: np.ndarray) -> np.ndarray:
-        return np.all([np.roll(mask, -part) for part in self._round.parts], axis=0)
+        return np.all([np.roll(mask, -part) for part in self._step.parts], axis=0)
 
     def _is_part(self) -> np.ndarray:
-        return np.any([np.roll(self._is_window, part) for part in self._round.parts], axis=0)
+        return np.any([np.roll(self._is_window, part) for part in self._step.parts], axis=0)

@@ -4,7 +4,7 @@ A byte goes if a long enough window over it also starts earlier (Lee et al., "De
 Training Data Makes Language Models Better", 2022). That is so when the window's suffix shares its
 rank with an earlier one, and :mod:`kerbstone.llm.prefix_doubling` finds the ranks.
 
-Sorting a row per byte would move thirty times the corpus in each round. So the texts are cut into
+Sorting a row per byte would move thirty times the corpus in each step. So the texts are cut into
 :mod:`kerbstone.llm.passages`, and two kinds of suffix whose rank is already known stay out:
 
 - Those of a passage whose anchor occurs nowhere else are unique.

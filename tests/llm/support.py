@@ -38,7 +38,7 @@ def odd_documents(long_words: int = 60_000) -> list[tuple]:
         (904, prose(902, 40)),
         (905, prose(903, 40)),
         (905, prose(904, 40)),
-        (906, "nul\x00 İstanbul ẞ 😀 no break\r\n"),
+        (906, "nul\x00 İstanbul ẞ 😀 no\u00a0break\r\n"),
         (2**62, prose(905, long_words)),
     ]
 

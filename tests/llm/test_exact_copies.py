@@ -18,7 +18,7 @@ ROWS = [
     (6, f"{SECOND} {FIRST}"),
     (7, f"{FIRST} {SECOND} "),
     (8, f" {FIRST} {SECOND}"),
-    (9, f"{FIRST} {SECOND}"),
+    (9, f"{FIRST}\u00a0{SECOND}"),
     (10, f"{FIRST.upper()} {SECOND}"),
     *((number, "a" * (40_000 + number % 2)) for number in range(20, 24)),
     *((number, f"short {number % 9}") for number in range(30, 60)),

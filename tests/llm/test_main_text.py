@@ -82,9 +82,9 @@ def test_odd_pages(spark):
         (None, ""),
         ("", ""),
         (f"<nav><ul>{LINKS}</ul></nav><footer>Only furniture</footer>", ""),
-        ("﻿bare text", "bare text"),
+        ("\ufeffbare text", "bare text"),
         ("</p></div>stray<![odd]></b>", "stray"),
-        (f"<p>&#{'9' * 5000};</p>", "�"),
+        (f"<p>&#{'9' * 5000};</p>", "\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>line</p>" * 50_000, "\n\n".join(["line"] * 50_000)),
     ]

@@ -4,7 +4,7 @@ from hashlib import sha256
 import pytest
 
 from kerbstone.llm import passages, queries
-from kerbstone.llm.prefix_doubling import doubling_rounds, repeated_windows
+from kerbstone.llm.prefix_doubling import doubling_steps, repeated_windows
 from kerbstone.llm.repeated_spans import SuffixDedup
 from tests.llm.brute_force import without_repeats
 from tests.llm.support import documents, odd_documents, prose, table_rows
@@ -78,8 +78,8 @@ def test_a_corpus_without_repeats_or_rows(spark):
 
 
 def test_widths_double_up_to_the_window():
-    assert [each.width for each in doubling_rounds(100, 25)] == [25, 50, 100]
-    assert [each.width for each in doubling_rounds(13, 1)] == [1, 2, 4, 7, 13]
+    assert [each.width for each in doubling_steps(100, 25)] == [25, 50, 100]
+    assert [each.width for each in doubling_steps(13, 1)] == [1, 2, 4, 7, 13]
 
 
 def test_doubling_alone_finds_repeats_between_blocks(spark):

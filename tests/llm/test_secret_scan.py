@@ -54,7 +54,7 @@ def test_the_query_equals_plain_matching_and_runs_no_python(spark, odd_corpus):
 
 def test_odd_rows_and_tangled_secrets(spark, no_broadcast):
     chance = random.Random(1)
-    parts = ["ToKen", "api_key", "APIKEY", "passwd", "toKen", "=", ": ", "'", " ", "😀", "İ"]
+    parts = ["ToKen", "api_key", "APIKEY", "passwd", "to\u212aen", "=", ": ", "'", " ", "😀", "İ"]
     parts += ["AKIA", "ABCDEF123456", "0123456789abcdef", "short", "\n", "=", "="]
     rows = [(number * 37, "".join(chance.choices(parts, k=40))) for number in range(-200, 200)]
     rows += [(10_000 + pad, "x" * pad + " secret=12345678") for pad in range(1015, 1030)]
