@@ -1,26 +1,32 @@
 """Exact duplicates, found by comparing recipes of content-defined chunks.
 
-Each text is cut where its own content says so. Distinct chunks are shuffled once, to prove byte for
-byte that a chunk's identifier names no other chunk. From then on a document is its *recipe*, the
-list of its chunks' identifiers, at about a hundredth of its size.
+Each text is cut where its own content says so. From then on a document is its *recipe*, the list of
+its chunks' identifiers, at about a hundredth of its size. Texts with different lists differ. Only
+where lists agree are chunks shuffled, to prove byte for byte that an identifier names one chunk.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.frames import document_key, only_leaders, stored, text_bytes
-from kerbstone.llm.text_blocks import TILE_BYTES, TextBlock, count_up, text_blocks, window_hashes
+from kerbstone.llm.frames import document_key, only_leaders, possibly_listed, stored, text_bytes
+from kerbstone.llm.text_blocks import TextBlock, count_up, overlapping, scrambled, text_blocks
 from kerbstone.operators.joins import broadcast_if_small, join_groups
 
 BLOCK_BYTES = 1 << 20
 CUT_WINDOW_BYTES = 16
+SIEVE_SPACING = 16
+SIEVE_MIXER = np.uint8(157)
+DIGEST_SEED = 42
 AS_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+CHUNKED_FIELDS = {"chunks": "array<binary>", "text_sha256": "string", "digests": "array<bigint>"}
 
 
 @dataclass(frozen=True)
@@ -64,50 +70,70 @@ class ChunkRecipes:
     def recipes(self, documents: DataFrame) -> DataFrame:
         """Each row's ``document`` key, ``text_sha256`` and ``recipe``.
 
-        A recipe lists the ``digests`` of the chunks. Where different chunks share a digest, its
-        ``variants`` add which of them stands at that place.
+        A recipe lists the ``digests`` of the chunks. Where that list is shared and a digest names
+        different chunks, its ``variants`` add which of them stands at that place. So recipes are
+        equal exactly if the texts are.
         """
-        chunked = self.chunked(documents["text"]).alias("chunked")
-        texts = documents.select(document_key(documents), chunked).select("document", "chunked.*")
-        chunks = texts.select("document", F.posexplode_outer("chunks").alias("place", "chunk"))
-        chunks = chunks.withColumn("digest", self._digest(F.col("chunk")))
+        digested = self._chunked_rows(documents, ["text_sha256", "digests"])
+        recipes, parts = stored(digested, "recipes"), ["digests"]
+
+        chunks = self._chunks(possibly_listed(documents, _sharing_digests(recipes)))
         contents = F.sort_array(F.collect_set("chunk")).alias("contents")
         dictionary = chunks.groupBy("digest").agg(contents)
         clashes = stored(dictionary.where(F.size("contents") > 1), "clashing_chunks")
-
-        digests = F.transform("chunks", lambda chunk: self._digest(chunk)).alias("digests")
-        recipes, parts = texts.select("document", "text_sha256", digests), ["digests"]
         if not clashes.isEmpty():
             variants = broadcast_if_small(_variants(chunks, clashes))
-            recipes, parts = recipes.join(variants, "document", "left"), ["digests", "variants"]
-        recipe = F.struct(*parts).alias("recipe")
-        return stored(recipes.select("document", "text_sha256", recipe), "recipes")
+            recipes = stored(recipes.join(variants, "document", "left"), "recipes_with_variants")
+            parts = ["digests", "variants"]
+        return recipes.select("document", "text_sha256", F.struct(*parts).alias("recipe"))
 
-    def chunked(self, text: Column) -> Column:
-        """The ``chunks`` of the normalised text, and its ``text_sha256``."""
+    def chunked(self, text: Column, fields: Sequence[str] = ("chunks", "text_sha256")) -> Column:
+        """The ``chunks`` of the normalised text, its ``text_sha256``, or the chunks' ``digests``.
 
-        @F.arrow_udf("struct<chunks: array<binary>, text_sha256: string>")
+        Only the chosen ``fields`` leave the Python worker.
+        """
+        layout = ", ".join(f"{name}: {CHUNKED_FIELDS[name]}" for name in fields)
+
+        @F.arrow_udf(f"struct<{layout}>")
         def content_defined_chunks(texts: pa.Array) -> pa.Array:
-            chunks, hashes = [], []
-            for block in map(_with_single_spaces, text_blocks(texts, BLOCK_BYTES)):
-                chunks.append(block.split(self._chunk_starts(block)))
-                spans = pairwise(block.bounds.tolist())
-                hashes += [sha256(block.data[start:end]).hexdigest() for start, end in spans]
-            fields = [pa.concat_arrays(chunks), pa.array(hashes)]
-            return pa.StructArray.from_arrays(fields, ["chunks", "text_sha256"])
+            blocks = map(_with_single_spaces, text_blocks(texts, BLOCK_BYTES))
+            described = (self._describe(block).select(fields) for block in blocks)
+            return pa.concat_arrays([batch.to_struct_array() for batch in described])
 
         return content_defined_chunks(text_bytes(text))
 
-    def _digest(self, chunk: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(chunk), 64 - self.digest_bits)
+    def _chunked_rows(self, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+        chunked = self.chunked(documents["text"], fields).alias("chunked")
+        return documents.select(document_key(documents), chunked).select("document", "chunked.*")
+
+    def _chunks(self, documents: DataFrame) -> DataFrame:
+        """Each ``chunk`` with its ``digest``, its ``document`` and its ``place`` there."""
+        texts = self._chunked_rows(documents, ["chunks", "digests"])
+        each = F.posexplode_outer("chunks").alias("place", "chunk")
+        digest = F.get("digests", F.col("place")).alias("digest")
+        return texts.select("*", each).select("document", "place", "chunk", digest)
+
+    def _describe(self, block: TextBlock) -> pa.RecordBatch:
+        starts, data = self._chunk_starts(block), memoryview(block.data)
+        chunks = block.split(starts)
+        pieces = (data[start:end] for start, end in pairwise([*starts.tolist(), len(data)]))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(DIGEST_SEED)), np.uint64)
+        digests = (hashes >> np.uint64(64 - self.digest_bits)).view(np.int64)
+        texts = (data[start:end] for start, end in pairwise(block.bounds.tolist()))
+        return pa.record_batch(
+            {
+                "chunks": chunks,
+                "text_sha256": [sha256(text).hexdigest() for text in texts],
+                "digests": pa.ListArray.from_arrays(chunks.offsets, digests),
+            }
+        )
 
     def _chunk_starts(self, block: TextBlock) -> np.ndarray:
         """Cut where the next bytes hash to a small value, unless another such place is close."""
         is_mark = block.first_bytes()
-        limit = np.uint64(2**64 // self.chunk_bytes)
-        for start in range(0, len(block.data), TILE_BYTES):
-            tile = block.data[start : start + TILE_BYTES + CUT_WINDOW_BYTES - 1]
-            is_mark[start + np.flatnonzero(window_hashes(tile, CUT_WINDOW_BYTES) < limit)] = True
+        for start in range(0, len(block.data), BLOCK_BYTES):
+            part = block.data[start : start + BLOCK_BYTES + CUT_WINDOW_BYTES - 1]
+            is_mark[start + _small_hash_places(part, self.chunk_bytes)] = True
         marks = np.flatnonzero(is_mark)
         texts = block.text_at(marks)
         within_text = marks + CUT_WINDOW_BYTES <= block.bounds[texts + 1]
@@ -119,6 +145,29 @@ class ChunkRecipes:
         return cuts[owners] + numbers * longest
 
 
+def _small_hash_places(data: np.ndarray, spacing: int) -> np.ndarray:
+    """About one place in ``spacing``, chosen by the window of bytes that starts there.
+
+    A one-byte hash sieves out most places first, at a fraction of the cost of the full hash.
+    """
+    count, sieve = max(len(data) - CUT_WINDOW_BYTES + 1, 0), min(spacing, SIEVE_SPACING)
+    rough = np.zeros(count, np.uint8)
+    for offset in range(0, CUT_WINDOW_BYTES, 3):
+        rough += data[offset : offset + count]
+        rough *= SIEVE_MIXER
+    places, words = np.flatnonzero(rough < 256 // sieve), overlapping(data, 8)
+    hashes = scrambled(scrambled(words[places]) + words[places + CUT_WINDOW_BYTES - 8])
+    return places[hashes <= np.uint64((2**64 - 1) * sieve // spacing)]
+
+
+def _sharing_digests(recipes: DataFrame) -> DataFrame:
+    """Each ``document`` whose list of ``digests`` hashes like that of another row."""
+    hashed = recipes.select("document", F.xxhash64("digests").alias("list_hash"))
+    shared = stored(hashed.groupBy("list_hash").count().where(F.col("count") > 1), "shared_lists")
+    sharing = join_groups(hashed, shared, ["list_hash"], "count")
+    return stored(sharing.select("document"), "possible_copies")
+
+
 def _variants(chunks: DataFrame, clashes: DataFrame) -> DataFrame:
     """For each ``document`` with an ambiguous digest, the places and what stands there."""
     number = F.array_position("contents", F.col("chunk")).alias("number")

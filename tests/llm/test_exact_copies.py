@@ -67,3 +67,18 @@ def test_one_unchanged_row_of_each_text_stays(spark):
     distinct = {single_spaced(text) for _, text in ROWS}
     assert sorted(single_spaced(text) for _, text in rows) == sorted(distinct)
     assert {4, -7} <= {doc_id for doc_id, _ in rows}
+
+
+def test_only_texts_with_a_possible_copy_are_cut_a_second_time(spark):
+    cut = spark.sparkContext.accumulator(0)
+
+    class Counting(ChunkRecipes):
+        def _chunk_starts(self, block):
+            cut.add(len(block.bounds) - 1)
+            return super()._chunk_starts(block)
+
+    singles = [(number, f"{FIRST} {prose(number, 300)}") for number in range(10, 40)]
+    copies = [(1, SECOND), (2, SECOND.replace(" ", "\n"))]
+    kept = Counting().drop_copies(documents(spark, singles + copies))
+    assert_rows(kept.select("doc_id", "text"), [copies[0], *singles])
+    assert cut.value == len(singles) + 2 * len(copies)

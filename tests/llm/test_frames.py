@@ -1,7 +1,22 @@
 from pathlib import Path
 
-from kerbstone.llm.frames import scratch_tables, stored
+import pytest
+from pyspark.sql import functions as F
+
+from kerbstone.llm.frames import document_key, only_leaders, scratch_tables, stored, without
+from kerbstone.operators.joins import BROADCAST_LIMIT_SETTING
 from kerbstone.sources.task_files import locate
+from tests.llm.support import documents, odd_documents
+from tests.support import assert_rows, plan_of
+
+NUMBERED = [(number, f"text {number}") for number in range(100)]
+
+
+@pytest.fixture
+def only_hashes_broadcast(configure):
+    """Leave room for the hashes of about a hundred keys, but not for the keys."""
+    configure(BROADCAST_LIMIT_SETTING, "3000")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 def test_scratch_tables_go_and_kept_ones_stay(spark):
@@ -10,3 +25,19 @@ def test_scratch_tables_go_and_kept_ones_stay(spark):
         lasting = keep(passing, "lasting")
     assert not Path(locate(passing.inputFiles()[0])[1]).exists()
     assert lasting.count() == stored(lasting, "later").count() == 3
+
+
+def test_unlisted_texts_pass_a_long_list_without_a_shuffle(spark, only_hashes_broadcast):
+    unwanted = documents(spark, [*NUMBERED, (None, "unwanted")])
+    listed = stored(unwanted.select(document_key(unwanted)), "unwanted")
+    others = [(0, "another text"), *odd_documents()]
+    kept = without(stored(unwanted.union(documents(spark, others)), "corpus"), listed)
+    assert_rows(kept.select("doc_id", "text"), others)
+    plan = plan_of(kept).splitlines()
+    assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in plan)
+
+
+def test_a_long_list_of_repeated_leaders_keeps_each_once(spark, only_hashes_broadcast):
+    corpus = documents(spark, [*NUMBERED, *NUMBERED, (None, None)])
+    members = corpus.select(document_key(corpus)).withColumn("leader", F.col("document"))
+    assert_rows(only_leaders(corpus, members).select("doc_id", "text"), [*NUMBERED, (None, None)])
