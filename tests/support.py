@@ -3,8 +3,9 @@
 import datetime as dt
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -48,6 +49,20 @@ def embedded_database(spark: SparkSession) -> Database:
     return Database(spark, f"jdbc:derby:memory:{unique_name('test')};create=true", connections=4)
 
 
+def rows_handled(database: Database, query: str) -> int:
+    """Run SQL in an embedded database, and count the rows that the steps of its plan saw."""
+    java = database.spark._jvm.java
+    with closing(java.sql.DriverManager.getConnection(database.url)) as connection:
+        statement = connection.createStatement()
+        statement.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+        with closing(statement.executeQuery(query)) as rows:
+            while rows.next():
+                pass
+        report = statement.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+        report.next()
+        return sum(map(int, re.findall(r"Rows seen[a-z ]* = (\d+)", report.getString(1))))
+
+
 def data_folder(name: str) -> str:
     """A folder of input tables below ``TEST_DATA_DIR``."""
     if not os.environ.get("TEST_DATA_DIR"):

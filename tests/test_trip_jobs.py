@@ -14,6 +14,7 @@ from kerbstone.plans.trips.lake import TripLake
 from kerbstone.plans.trips.rides import append_months
 from kerbstone.plans.trips.services import FHV, GREEN, YELLOW
 from kerbstone.schemas import FHV_TRIPS, ZONES
+from kerbstone.sources.database import Database
 from kerbstone.sources.inputs import read_table
 from kerbstone.sources.ledger import Ledger
 from tests.support import (
@@ -25,6 +26,7 @@ from tests.support import (
     frame,
     new_warehouse,
     plan_of,
+    rows_handled,
     scan_metric,
     stopping_at,
     tuples,
@@ -188,6 +190,28 @@ def test_the_database_answers_with_all_ties_and_an_exact_zone_name(spark, tmp_pa
     assert len(ask("%")) == 5
 
 
+def test_the_database_works_in_proportion_to_its_trips(spark, tmp_path, monkeypatch):
+    zones, read_query = write_zones(tmp_path), Database.read_query
+
+    def work(size):
+        trips = [green_trip(pu_location_id=2, tip_amount=n, trip_distance=n) for n in range(size)]
+        database, handled = embedded_database(spark), []
+        source = write_month(tmp_path / f"source{size}", GREEN, 1, trips)
+        load_database(database, source, zones, f"{tmp_path}/bad")
+
+        def measured(self, query):
+            handled.append(rows_handled(self, query))
+            return read_query(self, query)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Database, "read_query", measured)
+            answers = ask_questions(database, day("2019-03-31"), day("2019-01-01"), [1], "Hill")
+        assert ("largest_tip", None, None, "Hill", None, size - 1) in tuples(answers)
+        return sum(handled)
+
+    assert 400 <= work(400) < 5 * work(100)
+
+
 def test_an_external_table_leaves_its_files_alone(spark, tmp_path):
     bases = ["B1", "b1", "", "NA", ' say, "hi" ', "B1"]
     write_month(tmp_path / "lake", FHV, 1, [{"affiliated_base_number": base} for base in bases])
